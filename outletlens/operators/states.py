@@ -91,8 +91,9 @@ def fill_from_group(df: DataFrame, firsts: DataFrame, group: list[str], state: s
     lookup = firsts.select(*group, F.col(state).alias("_group_state"))
     joined = df.join(lookup, group, "left")
     take = ~is_known(F.col(state)) & F.col("_group_state").isNotNull()
-    out = joined.withColumn(state, F.when(take, F.col("_group_state")).otherwise(
+    out = joined.withColumn("_take", take)
+    out = out.withColumn(state, F.when(F.col("_take"), F.col("_group_state")).otherwise(
         F.coalesce(F.nullif(F.col(state), F.lit("")), F.lit(UNKNOWN))))
     if filled:
-        out = out.withColumn(filled, take)
-    return out.drop("_group_state")
+        out = out.withColumn(filled, F.col("_take"))
+    return out.drop("_group_state", "_take")
