@@ -13,6 +13,7 @@ _WS_CODES = (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, 8192, 8193,
 WS_CHARS_SQL = " || ".join(f"chr({c})" for c in _WS_CODES)
 WS_CLASS = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
 NOT_WORD = r"[^\p{L}\p{N}_]"
+WORD_CLASS = r"[\p{L}\p{N}_]"
 PIN_SQL = (r"nullif(regexp_extract(COL, '(?:^|" + NOT_WORD + r")(\p{Nd}{6})(?:" + NOT_WORD
            + r"|$)', 1), '')")
 
@@ -26,17 +27,21 @@ matched AS (
   SELECT s.*, coalesce(t.term, 'Unknown') AS state_match
   FROM sightings s
   LEFT JOIN (
-    SELECT s2.seq, min(t2.priority) AS p
-    FROM sightings s2 JOIN state_terms t2
-      ON contains(lower(s2.address), lower(t2.term)) AND regexp_matches(s2.address, '(?i)(?:^|""" + NOT_WORD + r""")' || regexp_escape(t2.term) || '(?:""" \
-    + NOT_WORD + r"""|$)')
-    GROUP BY s2.seq) m ON m.seq = s.seq
+    -- a term occurs as a whole phrase when some occurrence (split point) has no word
+    -- character right before and right after it
+    SELECT seq, min(priority) AS p FROM (
+      SELECT s2.seq, t2.priority, string_split(lower(s2.address), lower(t2.term)) AS parts
+      FROM sightings s2 JOIN state_terms t2 ON contains(lower(s2.address), lower(t2.term)))
+    WHERE list_bool_or(list_transform(range(1, len(parts)), lambda k:
+            NOT regexp_matches(right(parts[k], 1), '""" + WORD_CLASS + r"""')
+            AND NOT regexp_matches(left(parts[k + 1], 1), '""" + WORD_CLASS + r"""')))
+    GROUP BY seq) m ON m.seq = s.seq
   LEFT JOIN state_terms t ON t.priority = m.p
 )"""
 
 GAZETTEER_CTE = r"""
 first_reply AS (
-  SELECT query, arg_min(http_status, response_seq) AS http_status, arg_min(body, response_seq) AS body,
+  SELECT query, arg_min_null(http_status, response_seq) AS http_status, arg_min_null(body, response_seq) AS body,
          min(response_seq) AS response_seq
   FROM geocoder_replies GROUP BY query
 ),
@@ -91,7 +96,7 @@ SELECT seq, address, state_match AS state FROM matched
 FIRST_KNOWN_STATE_BY_CITY_SQL = f"""
 WITH sightings AS (SELECT * FROM dealer_sightings), {MATCHED_CTE}
 SELECT source, run_date, search_city,
-       arg_min(state_match, seq) FILTER (WHERE state_match <> 'Unknown') AS state,
+       arg_min_null(state_match, seq) FILTER (WHERE state_match <> 'Unknown') AS state,
        min(seq) FILTER (WHERE state_match <> 'Unknown') AS first_seq,
        count(*) AS rows
 FROM matched GROUP BY source, run_date, search_city
@@ -101,7 +106,7 @@ HAVING min(seq) FILTER (WHERE state_match <> 'Unknown') IS NOT NULL
 FILL_STATE_FROM_CITY_SQL = f"""
 WITH sightings AS (SELECT * FROM dealer_sightings), {MATCHED_CTE},
 firsts AS (
-  SELECT source, run_date, search_city, arg_min(state_match, seq) AS first_state
+  SELECT source, run_date, search_city, arg_min_null(state_match, seq) AS first_state
   FROM matched WHERE state_match <> 'Unknown' GROUP BY source, run_date, search_city)
 SELECT m.seq, m.search_city,
   CASE WHEN m.state_match <> 'Unknown' THEN m.state_match ELSE coalesce(f.first_state, 'Unknown') END AS state,
@@ -144,7 +149,7 @@ sightings AS (
   HAVING name IS NOT NULL AND name <> ''),
 {MATCHED_CTE},
 firsts AS (
-  SELECT source, run_date, search_city, arg_min(state_match, seq) AS s2
+  SELECT source, run_date, search_city, arg_min_null(state_match, seq) AS s2
   FROM matched WHERE state_match <> 'Unknown' GROUP BY source, run_date, search_city),
 {GAZETTEER_CTE},
 known AS (SELECT query, state FROM gazetteer WHERE state <> 'Unknown'),
@@ -240,8 +245,8 @@ WHERE s.menu = 'state'"""
 
 CLAIM_PLACES_SQL = """
 SELECT run_date, place, min(visit_seq) FILTER (WHERE ok) AS visit_seq,
-       arg_min(state, visit_seq) FILTER (WHERE ok) AS state,
-       arg_min(city, visit_seq) FILTER (WHERE ok) AS city, count(*) AS visits
+       arg_min_null(state, visit_seq) FILTER (WHERE ok) AS state,
+       arg_min_null(city, visit_seq) FILTER (WHERE ok) AS city, count(*) AS visits
 FROM place_visits GROUP BY run_date, place HAVING bool_or(ok)
 """
 
@@ -263,7 +268,7 @@ SELECT source, run_date, seed_id, kept_attempt, attempts_seen FROM per_search"""
 
 RESUME_PENDING_SEEDS_SQL = f"""WITH {ATTEMPTS_CTE},
 cities AS (
-  SELECT source, run_date, seed_id, arg_min(city, capture_seq) AS city FROM page_captures
+  SELECT source, run_date, seed_id, arg_min_null(city, capture_seq) AS city FROM page_captures
   WHERE page_kind = 'dealers' GROUP BY source, run_date, seed_id)
 SELECT p.source, p.run_date, p.seed_id, c.city, p.max_attempt + 1 AS next_attempt
 FROM per_search p JOIN cities c USING (source, run_date, seed_id)
@@ -303,16 +308,16 @@ SELECT capture_seq, source, page_kind, reason IS NULL AS usable, reason FROM (
 REPS_CTE = """
 reps AS (
   SELECT source, run_date, showroom_name, address,
-    arg_max(phone, (row_no, row_id)) AS phone, arg_max(email, (row_no, row_id)) AS email,
-    arg_max(city, (row_no, row_id)) AS city, arg_max(district, (row_no, row_id)) AS district,
-    arg_max(state, (row_no, row_id)) AS state
+    arg_max_null(phone, (row_no, row_id)) AS phone, arg_max_null(email, (row_no, row_id)) AS email,
+    arg_max_null(city, (row_no, row_id)) AS city, arg_max_null(district, (row_no, row_id)) AS district,
+    arg_max_null(state, (row_no, row_id)) AS state
   FROM directory_exports GROUP BY source, run_date, showroom_name, address)"""
 
 MERGE_RUN_INTO_MASTER_SQL = """
 SELECT source, showroom_name, address,
-  arg_max(phone, (run_date, row_id)) AS phone, arg_max(email, (run_date, row_id)) AS email,
-  arg_max(city, (run_date, row_id)) AS city, arg_max(district, (run_date, row_id)) AS district,
-  arg_max(state, (run_date, row_id)) AS state, min(run_date) AS first_run, max(run_date) AS last_run,
+  arg_max_null(phone, (run_date, row_id)) AS phone, arg_max_null(email, (run_date, row_id)) AS email,
+  arg_max_null(city, (run_date, row_id)) AS city, arg_max_null(district, (run_date, row_id)) AS district,
+  arg_max_null(state, (run_date, row_id)) AS state, min(run_date) AS first_run, max(run_date) AS last_run,
   count(DISTINCT run_date) AS runs
 FROM directory_exports GROUP BY source, showroom_name, address
 """
