@@ -312,19 +312,26 @@ def geocode_cascade(spark, root):
 
 
 def pending_lookups(spark, root):
-    s = _sightings(spark, root, ["seq", "address"])
-    direct = geocode.geocode_state(s, spark.createDataFrame([], "query string, state string"))
-    staged = cascade_rows(spark, root)
+    """Lookup keys the directory jobs need that have no stored reply yet.
+
+    A record needs its direct key (PIN or address + ', India'); a record the cascade leaves
+    open after the address and same-city stages also needs its city key, and its bare PIN
+    when the city key gives no known state. The cascade's stage depends only on a record's
+    contents and its city's first resolved row, so it runs over the non-blank records
+    themselves and ``needed_by`` counts records, each once per key."""
+    s = _sightings(spark, root)
     replies = tb.geocoder_replies(spark, root)
     gaz = geocode.decode_geocoder_replies(replies)
+    direct = s.select("seq", geocode.lookup_key(F.col("address")).alias("query"))
+    staged = geocode.geocode_cascade(dedup.drop_blank_names(s), tb.state_terms(spark, root), gaz,
+                                     group=["source", "run_date"], city="search_city")
     open_rows = staged.where(F.col("stage").isin("city_lookup", "pin_lookup", "unknown"))
     city_key = F.concat(F.col("search_city"), F.lit(geocode.KEY_SUFFIX))
-    city_state = gaz.where(states.is_known(F.col("state"))).select(F.col("query").alias("_ck"))
-    pin_needed = open_rows.join(city_state, city_key == F.col("_ck"), "left_anti")
-    keys = (direct.select(F.col("lookup_key").alias("query"))
-            .unionByName(open_rows.select(city_key.alias("query")))
-            .unionByName(pin_needed.select(T.extract_postal_code(F.col("address")).alias("query"))))
-    return geocode.pending_lookups(keys.where(F.col("query").isNotNull()), replies)
+    pin_rows = open_rows.where(F.col("stage") != "city_lookup")
+    keys = (direct
+            .unionByName(open_rows.select("seq", city_key.alias("query")))
+            .unionByName(pin_rows.select("seq", T.extract_postal_code(F.col("address")).alias("query"))))
+    return geocode.pending_lookups(keys.where(F.col("query").isNotNull()).distinct().select("query"), replies)
 
 
 # reports -----------------------------------------------------------------------------------

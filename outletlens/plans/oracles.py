@@ -141,12 +141,17 @@ SELECT k.seq, k.lookup_key, coalesce(g.city, 'Unknown') AS city, coalesce(g.dist
 FROM keyed k LEFT JOIN gazetteer g ON g.query = k.lookup_key
 """
 
-CASCADE_CTE = f"""
-sightings AS (
+DISTINCT_NAMED_SQL = """
   SELECT min(seq) AS seq, source, run_date, name, address, phone, email, search_city, search_state
   FROM dealer_sightings
   GROUP BY source, run_date, name, address, phone, email, search_city, search_state
-  HAVING name IS NOT NULL AND name <> ''),
+  HAVING name IS NOT NULL AND name <> ''"""
+
+
+def _cascade_cte(rows_sql: str) -> str:
+    """The state cascade over the rows ``rows_sql`` selects, as CTEs ending in ``cascade``."""
+    return f"""
+sightings AS ({rows_sql}),
 {MATCHED_CTE},
 firsts AS (
   SELECT source, run_date, search_city, arg_min_null(state_match, seq) AS s2
@@ -170,6 +175,9 @@ cascade AS (
   LEFT JOIN known c ON c.query = m.search_city || ', India'
   LEFT JOIN known p ON p.query = {_pin('m.address')})"""
 
+
+CASCADE_CTE = _cascade_cte(DISTINCT_NAMED_SQL)
+
 GEOCODE_CASCADE_SQL = f"WITH {CASCADE_CTE}\nSELECT seq, search_city, state, stage FROM cascade"
 
 STATE_RESOLUTION_BREAKDOWN_SQL = f"""WITH {CASCADE_CTE}
@@ -371,6 +379,19 @@ SELECT search_city, address_a, address_b, CAST(similarity AS DOUBLE) AS similari
 WHERE similarity >= 0.8 - 1e-12
 """
 
+PENDING_LOOKUPS_SQL = f"""WITH {_cascade_cte("SELECT * FROM dealer_sightings WHERE name IS NOT NULL AND name <> ''")},
+needs AS (
+  SELECT seq, CASE WHEN {_pin('address')} IS NOT NULL THEN {_pin('address')} || ', India'
+                   ELSE address || ', India' END AS query FROM dealer_sightings
+  UNION
+  SELECT seq, search_city || ', India' FROM cascade WHERE stage IN ('city_lookup', 'pin_lookup', 'unknown')
+  UNION
+  SELECT seq, {_pin('address')} FROM cascade WHERE stage IN ('pin_lookup', 'unknown'))
+SELECT query, count(*) AS needed_by FROM needs
+WHERE query IS NOT NULL AND query NOT IN (SELECT query FROM geocoder_replies)
+GROUP BY query"""
+
+
 #: Query name to its reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "distinct_sightings": DISTINCT_SIGHTINGS_SQL,
@@ -405,4 +426,5 @@ ORACLE_SQL: dict[str, str] = {
     "export_changes_between_runs": EXPORT_CHANGES_BETWEEN_RUNS_SQL,
     "dealer_history": DEALER_HISTORY_SQL,
     "near_duplicate_addresses": NEAR_DUPLICATE_ADDRESSES_SQL,
+    "pending_lookups": PENDING_LOOKUPS_SQL,
 }
