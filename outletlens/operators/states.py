@@ -34,9 +34,21 @@ def load_terms(terms: DataFrame, limit: int = MAX_INLINE_TERMS) -> list[str] | N
     return [r["term"] for r in rows if r["term"] is not None]
 
 
-def state_from_terms(address: Column, term_list: list[str], unknown: str = UNKNOWN) -> Column:
-    """The first term (in list order) found in ``address`` as a whole phrase, else ``unknown``."""
-    hits = [F.when(address.rlike(phrase_pattern(t)), F.lit(t)) for t in term_list]
+def state_from_terms(address: Column, term_list: list[str], unknown: str = UNKNOWN,
+                     lowered: Column | None = None) -> Column:
+    """The first term (in list order) found in ``address`` as a whole phrase, else ``unknown``.
+
+    ``lowered`` (``lower(address)``, computed once per row) enables a cheap exact prefilter:
+    for an ASCII address (byte length equal to character length) and an ASCII term, a
+    case-insensitive match needs ``lowered`` to contain the lower-cased term, so the regular
+    expression runs only for candidates. Other addresses and terms always run it."""
+    ascii_address = F.octet_length(address) == F.length(address)
+    hits = []
+    for t in term_list:
+        match = address.rlike(phrase_pattern(t))
+        if lowered is not None and t.isascii():
+            match = (~ascii_address | lowered.contains(F.lit(t.lower()))) & match
+        hits.append(F.when(match, F.lit(t)))
     return F.coalesce(*hits, F.lit(unknown))
 
 
@@ -63,7 +75,10 @@ def match_state_terms(df: DataFrame, terms: DataFrame, address: str = "address",
     ``key`` must identify rows; it is used only when the vocabulary is too large to inline."""
     term_list = load_terms(terms, max_inline)
     if term_list is not None:
-        return df.withColumn(out, state_from_terms(F.col(address), term_list))
+        lowered = "_lowered_" + out
+        return (df.withColumn(lowered, F.lower(F.col(address)))
+                .withColumn(out, state_from_terms(F.col(address), term_list, lowered=F.col(lowered)))
+                .drop(lowered))
     return _match_by_join(df, terms, address, key, out)
 
 
