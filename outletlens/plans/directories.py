@@ -37,6 +37,7 @@ class DirectoryRun:
     header: dict
     prefix: str
     reports: dict = field(default_factory=dict)
+    sources: tuple = ()
 
     def table(self) -> DataFrame:
         """The directory without its ordering column."""
@@ -91,7 +92,7 @@ def directory_inferred_state(captures: DataFrame, terms: DataFrame, replies: Dat
     directory = resolved.select("run_date", "seq", F.col("name").alias("showroom_name"), "address", "city", "state")
     return DirectoryRun(directory, {"showroom_name": "Showroom Name", "address": "Address", "city": "City",
                                     "state": "State"}, f"{source}_showrooms",
-                        {"exhausted_searches": _exhausted(parsed, failed, limit), "stages": resolved})
+                        {"exhausted_searches": _exhausted(parsed, failed, limit), "stages": resolved}, sources=(source,))
 
 
 # geocoded (carousel profiles and the sharded optional profile) ---------------------------------
@@ -109,7 +110,7 @@ def directory_geocoded_state(captures: DataFrame, replies: DataFrame, source: st
                                "phone", "state")
     return DirectoryRun(directory, {"showroom_name": "Showroom Name", "address": "Address", "email": "Email",
                                     "phone": "Phone", "state": "State"}, f"{source}_showrooms",
-                        {"exhausted_searches": _exhausted(parsed, failed, limit)})
+                        {"exhausted_searches": _exhausted(parsed, failed, limit)}, sources=(source,))
 
 
 def _admin_rows(captures: DataFrame, source: str, limit: int, failed: Column, drop_blank: bool,
@@ -133,7 +134,8 @@ def directory_geocoded_admin_areas(captures: DataFrame, replies: DataFrame) -> D
                                "phone", "email", "city", "district", "state")
     return DirectoryRun(directory, {"showroom_name": "Showroom Name", "address": "Address", "phone": "Phone",
                                     "email": "Email", "city": "City", "district": "District",
-                                    "state": "State"}, "{source}_showrooms")
+                                    "state": "State"}, "{source}_showrooms",
+                        sources=("carousel_v1", "optional_shard"))
 
 
 # located by search context ---------------------------------------------------------------------
@@ -150,7 +152,7 @@ def directory_paged_context(captures: DataFrame, source: str = "paged") -> Direc
                       .groupBy("run_date").agg(F.count_distinct("state").alias("states_visited")))
     return DirectoryRun(directory, {"name": "Name", "address": "Address", "phone": "Phone", "city": "City",
                                     "state": "State"}, f"{source}_dealers",
-                        {"states_visited": states_visited})
+                        {"states_visited": states_visited}, sources=(source,))
 
 
 def directory_complete_cards_context(captures: DataFrame, source: str = "complete", limit: int = 3) -> DirectoryRun:
@@ -165,7 +167,7 @@ def directory_complete_cards_context(captures: DataFrame, source: str = "complet
     directory = rows.select("run_date", record_seq().alias("seq"), F.col("name").alias("showroom_name"),
                             "address", "phone", "city", "state")
     return DirectoryRun(directory, {"showroom_name": "Showroom Name", "address": "Address", "phone": "Phone",
-                                    "city": "City", "state": "State"}, f"{source}_showrooms")
+                                    "city": "City", "state": "State"}, f"{source}_showrooms", sources=(source,))
 
 
 def _context_directory(captures: DataFrame, source: str, keys: list[str], header: dict,
@@ -182,7 +184,7 @@ def _context_directory(captures: DataFrame, source: str, keys: list[str], header
                              *[k for k in keys if k != "name"])
     return DirectoryRun(directory, header, f"{source}_showrooms",
                         {"failed_captures": _failed_captures(parsed),
-                         "exhausted_searches": _exhausted(parsed, failed, limit)})
+                         "exhausted_searches": _exhausted(parsed, failed, limit)}, sources=(source,))
 
 
 def directory_strict_context(captures: DataFrame, source: str = "strict") -> DirectoryRun:
@@ -239,4 +241,44 @@ def directory_claimed_places(captures: DataFrame, source: str = "optional", limi
     return DirectoryRun(directory, {"showroom_name": "Showroom Name", "address": "Address", "phone": "Phone",
                                     "mail": "Mail", "city": "City", "state": "State"}, f"{source}_showrooms",
                         {"claimed_places": owners,
-                         "exhausted_searches": _exhausted(parsed, failed, limit)})
+                         "exhausted_searches": _exhausted(parsed, failed, limit)}, sources=(source,))
+
+
+# publishing ---------------------------------------------------------------------------------
+
+def _file_prefix(run: DirectoryRun) -> Column:
+    if "{source}" in run.prefix:
+        head, tail = run.prefix.split("{source}", 1)
+        return F.concat(F.lit(head), F.col("source"), F.lit(tail))
+    return F.lit(run.prefix)
+
+
+def publish(run: DirectoryRun, captures: DataFrame, out_dir: str) -> list[str]:
+    """Write ``run`` as one dated CSV per run date (and profile) under ``out_dir/files`` and
+    its reports as Parquet under ``out_dir/reports/<name>``; return the file names written.
+
+    Rows are in first-seen order. A rerun of a day replaces only that day's file (dynamic
+    partition overwrite). Every run date with dealer pages of the run's profiles gets a file,
+    a header-only one when the run produced no rows. The directory is persisted while it
+    is written so that finding the empty runs does not parse the pages again."""
+    from outletlens.sinks import csv as sink
+
+    spark = run.directory.sparkSession
+    files = f"{out_dir}/files"
+    prefix = _file_prefix(run)
+    directory = run.directory.persist()
+    try:
+        sink.write_dated_csv(directory, files, prefix, run.header)
+        written = directory.select(sink.dated_file_name(prefix).alias("file_name")).distinct()
+        pages = captures.where(F.col("source").isin(list(run.sources)) & (F.col("page_kind") == "dealers"))
+        expected = pages.select(sink.dated_file_name(prefix).alias("file_name")).distinct()
+        # one name per run date and profile: a short list
+        empty = sorted(r["file_name"] for r in expected.join(written, "file_name", "left_anti").collect())
+        names = sorted(r["file_name"] for r in written.collect())
+    finally:
+        directory.unpersist()
+    for name in empty:
+        sink.write_header_only(spark, f"{files}/file_name={name}", run.header)
+    for name, report in run.reports.items():
+        report.write.mode("overwrite").parquet(f"{out_dir}/reports/{name}")
+    return sorted(names + empty)
