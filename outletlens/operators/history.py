@@ -84,3 +84,39 @@ def dealer_history(exports: DataFrame) -> DataFrame:
     starts = marked.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(vals))
     return (starts.withColumn("valid_to", F.lead("run_date").over(w))
             .select("source", *KEY, F.col("run_date").alias("valid_from"), "valid_to", *VALUES))
+
+
+def _versions(spark, master_dir: str) -> list[int]:
+    """Version numbers present under ``master_dir`` (folders ``version=<n>``)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(master_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version=") and name[8:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[8:]))
+    return sorted(out)
+
+
+def read_master(spark, master_dir: str) -> DataFrame | None:
+    """The latest complete version of the master directory, or None before the first run."""
+    versions = _versions(spark, master_dir)
+    return spark.read.parquet(f"{master_dir}/version={versions[-1]}") if versions else None
+
+
+def apply_run(spark, master_dir: str, run_exports: DataFrame) -> str:
+    """Fold one run's export rows into the master directory and write it as the next version.
+
+    The master is never rewritten while it is read: each application writes
+    ``version=<n+1>`` from ``version=<n>`` plus the run, and readers take the newest
+    complete version. Applying the same run again gives the same master."""
+    versions = _versions(spark, master_dir)
+    current = read_master(spark, master_dir)
+    merged = merge_into_master(run_exports, current)
+    target = f"{master_dir}/version={(versions[-1] + 1) if versions else 1}"
+    merged.write.mode("errorifexists").parquet(target)
+    return target
