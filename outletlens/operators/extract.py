@@ -94,20 +94,22 @@ def extract_cards(captures: DataFrame, layout_name: str) -> DataFrame:
 
 # seed pages -------------------------------------------------------------------------------
 
-def extract_list_items(captures: DataFrame) -> DataFrame:
-    """Ordered labels of each captured city list: ``capture_seq, pos, label``."""
+def extract_list_items(captures: DataFrame, layout: str = "city_list") -> DataFrame:
+    """Ordered labels of each captured list: ``capture_seq, pos, label`` (see
+    :data:`~outletlens.operators.layouts.LIST_LAYOUTS`)."""
     item = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("label", T.StringType())])
     extra = [T.StructField("items", T.ArrayType(item))]
-    parsed = _map_pages(captures.select("capture_seq", "html"), extra, lambda h: (L.read_city_list(h),))
+    parsed = _map_pages(captures.select("capture_seq", "html"), extra, lambda h: (L.read_list(h, layout),))
     return parsed.select("capture_seq", F.inline("items"))
 
 
-def extract_menu_options(captures: DataFrame) -> DataFrame:
-    """Entries of the first dropdown of each page: ``capture_seq, menu, pos, value, label``."""
+def extract_menu_options(captures: DataFrame, layout: str = "select", name: str | None = None) -> DataFrame:
+    """Entries of a dropdown of each page: ``capture_seq, menu, pos, value, label``; by default
+    the first ``select`` (see :func:`~outletlens.operators.layouts.read_menu`)."""
     item = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("value", T.StringType()),
                          T.StructField("label", T.StringType())])
     extra = [T.StructField("menu", T.StringType()), T.StructField("items", T.ArrayType(item))]
-    parsed = _map_pages(captures.select("capture_seq", "html"), extra, L.read_menu)
+    parsed = _map_pages(captures.select("capture_seq", "html"), extra, lambda h: L.read_menu(h, layout, name))
     return parsed.select("capture_seq", "menu", F.inline("items"))
 
 

@@ -294,28 +294,93 @@ CARD_LAYOUTS = {
 
 # seed pages ------------------------------------------------------------------------------
 
-def read_city_list(html):
-    """Items of the first ``ul#all_cityname``: ``[{pos, label}]`` with whitespace collapsed."""
+def _by_id(tag: str, ident: str):
+    return lambda e: e.tag == tag and e.get("id") == ident
+
+
+#: Ordered list layouts: (container, item); a None container means the whole page.
+LIST_LAYOUTS = {
+    # city names listed on the locator's landing page
+    "city_list": (_by_id("ul", "all_cityname"), tag_is("li")),
+    # results of a search box
+    "search_results": (tag_class("div", "gs_ta_results"), tag_is("li")),
+    # autocomplete suggestions of a place search
+    "suggestions": (None, tag_class(None, "latlong-leaflet-autocomplete-li")),
+}
+
+
+def read_list(html, layout: str = "city_list"):
+    """Items of a page's list, ``[{pos, label}]``, labels with whitespace collapsed; empty
+    labels and repeats stay. No container (or no HTML) gives no items."""
     if html is None:
         return []
+    container_pred, item_pred = LIST_LAYOUTS[layout]
     root = parse_html(html)
-    ul = root.find(lambda e: e.tag == "ul" and e.get("id") == "all_cityname")
-    if ul is None:
+    container = root if container_pred is None else root.find(container_pred)
+    if container is None:
         return []
-    return [{"pos": i, "label": collapse(li.text())} for i, li in enumerate(ul.find_all(tag_is("li")))]
+    return [{"pos": i, "label": collapse(node.text())} for i, node in enumerate(container.find_all(item_pred))]
 
 
-def read_menu(html):
-    """``(menu id, [{pos, value, label}])`` of the first ``select``; ``(None, [])`` without one."""
+def read_city_list(html):
+    """Items of the first ``ul#all_cityname``: ``[{pos, label}]`` with whitespace collapsed."""
+    return read_list(html, "city_list")
+
+
+def _option_entries(nodes, value_attr):
+    return [{"pos": i, "value": (node.get(value_attr, "") if value_attr else ""), "label": collapse(node.text())}
+            for i, node in enumerate(nodes)]
+
+
+def _labelled_items(root: Element, name: str):
+    """Entries of a dropdown drawn as a labelled widget: every ``div`` whose class is exactly
+    ``item`` inside any ``div`` sibling that follows the first ``label`` having a text node
+    equal to ``name`` (later siblings included, as a following-sibling axis selects them)."""
+    label = root.find(lambda e: e.tag == "label" and any(isinstance(c, str) and c == name for c in e.children))
+    if label is None:
+        return None
+    siblings = label.parent.children
+    after = siblings[siblings.index(label) + 1:]
+    items = []
+    for node in after:
+        if isinstance(node, Element) and node.tag == "div":
+            items.extend(node.find_all(tag_class_is("div", "item")))
+    return items
+
+
+def read_menu(html, layout: str = "select", name: str | None = None):
+    """``(menu, [{pos, value, label}])`` of a page's dropdown; ``(None, [])`` without one.
+
+    Layouts: ``select`` the first ``select`` (``name`` picks one by id), its ``option``
+    entries with their ``value``; ``listbox`` the ``li`` entries of ``ul[role=listbox]``
+    valued by ``data-value``; ``menu`` the ``div`` entries whose class contains ``option``
+    inside ``.css-1nmdiq5-menu``; ``labelled`` the ``div.item`` entries after the ``label``
+    whose text is ``name``. Labels have whitespace collapsed; a missing value is ''."""
     if html is None:
         return None, []
     root = parse_html(html)
-    select = root.find(tag_is("select"))
-    if select is None:
-        return None, []
-    items = [{"pos": i, "value": opt.get("value", ""), "label": collapse(opt.text())}
-             for i, opt in enumerate(select.find_all(tag_is("option")))]
-    return select.get("id"), items
+    if layout == "select":
+        pred = tag_is("select") if name is None else _by_id("select", name)
+        select = root.find(pred)
+        if select is None:
+            return None, []
+        return select.get("id"), _option_entries(select.find_all(tag_is("option")), "value")
+    if layout == "listbox":
+        box = root.find(lambda e: e.tag == "ul" and e.get("role") == "listbox")
+        if box is None:
+            return None, []
+        items = box.find_all(lambda e: e.tag == "li" and "data-value" in e.attrs)
+        return box.get("id"), _option_entries(items, "data-value")
+    if layout == "menu":
+        box = root.find(tag_class(None, "css-1nmdiq5-menu"))
+        if box is None:
+            return None, []
+        items = box.find_all(lambda e: e.tag == "div" and "option" in (e.get("class") or ""))
+        return box.get("id"), _option_entries(items, None)
+    if layout == "labelled":
+        items = _labelled_items(root, name)
+        return (name, _option_entries(items, None)) if items is not None else (None, [])
+    raise ValueError(f"unknown menu layout {layout!r}")
 
 
 def read_city_tree(html):

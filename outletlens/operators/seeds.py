@@ -69,6 +69,16 @@ def expand_seeds(options: DataFrame) -> DataFrame:
         "source", "run_date", "state_pos", "state", "city_pos", "city")
 
 
+def expand_places(seeds: DataFrame, places: DataFrame, on: list[str] | None = None) -> DataFrame:
+    """Seeds extended with each city's suggested places, in seed then place order.
+
+    ``places`` holds ``place_pos, place`` per city (the suggestion lists read from pages,
+    joined on ``on``, by default the city label). A city without suggestions gives no rows,
+    as a search is made per place."""
+    on = on or ["city"]
+    return seeds.join(places.select(*on, "place_pos", "place"), on)
+
+
 def city_tree(raw: DataFrame) -> DataFrame:
     """Extracted tree rows with count and region annotations removed from city labels."""
     return raw.select("capture_seq", "state_pos", "state", "city_pos",

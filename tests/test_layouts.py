@@ -179,3 +179,36 @@ def test_spark_extraction_matches_layout(spark):
     assert [(r.capture_seq, r.card_pos, r.name) for r in cards.collect()] == [(1, 0, "A"), (1, 1, "B")]
     assert "html" not in parsed.columns
     assert cards.where(F.col("name") == "A").count() == 1
+
+
+def test_other_list_and_menu_layouts():
+    from outletlens.operators.layouts import read_list
+    assert [i["label"] for i in read_list('<div class="gs_ta_results"><ul><li> A </li><li>B</li></ul></div>',
+                                          "search_results")] == ["A", "B"]
+    page = '<ul><li class="latlong-leaflet-autocomplete-li">Ward  1</li><li class="x">no</li></ul>'
+    assert [i["label"] for i in read_list(page, "suggestions")] == ["Ward 1"]
+    assert read_list("<p></p>", "search_results") == []
+    picked = read_menu('<select id="a"><option>x</option></select><select id="city"><option value="1">C'
+                       '</option></select>', "select", "city")
+    assert picked == ("city", [{"pos": 0, "value": "1", "label": "C"}])
+    listbox = read_menu('<ul role="listbox" id="st"><li data-value="">Select</li><li>skip</li>'
+                        '<li data-value="g"> Goa </li></ul>', "listbox")
+    assert listbox == ("st", [{"pos": 0, "value": "", "label": "Select"}, {"pos": 1, "value": "g", "label": "Goa"}])
+    menu = read_menu('<div class="css-1nmdiq5-menu"><div class="x-option-1">A</div><div class="y">B</div></div>',
+                     "menu")
+    assert menu == (None, [{"pos": 0, "value": "", "label": "A"}])
+    labelled = read_menu('<form><label>State</label><div class="dropdown"><div class="item"> Goa </div>'
+                         '<div class="item active">x</div></div><label>City</label><div><div class="item">P'
+                         '</div></div></form>', "labelled", "State")
+    # every div sibling after the label counts, so the next widget's items follow
+    assert labelled == ("State", [{"pos": 0, "value": "", "label": "Goa"}, {"pos": 1, "value": "", "label": "P"}])
+    assert read_menu('<label> State </label><div><div class="item">Goa</div></div>', "labelled", "State") == (None, [])
+
+
+def test_expand_places(spark):
+    from outletlens.operators.seeds import expand_places
+    seeds = spark.createDataFrame([(0, "S", 0, "C1"), (0, "S", 1, "C2")],
+                                  "state_pos int, state string, city_pos int, city string")
+    places = spark.createDataFrame([("C1", 0, "Ward 1"), ("C1", 1, "Ward 2")], "city string, place_pos int, place string")
+    out = expand_places(seeds, places).orderBy("state_pos", "city_pos", "place_pos")
+    assert [(r.city, r.place) for r in out.collect()] == [("C1", "Ward 1"), ("C1", "Ward 2")]
