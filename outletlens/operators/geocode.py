@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outletlens.functions.text import extract_postal_code
-from outletlens.operators.states import UNKNOWN, first_known_state, is_known, match_state_terms
+from outletlens.operators.states import UNKNOWN, first_known_state, is_known, load_terms, match_state_terms
 
 #: JSON shape of a reply body: an array of hits, each with a nested address.
 HITS_SCHEMA = ("array<struct<address:struct<country_code:string,state:string,"
@@ -101,8 +101,10 @@ def geocode_cascade(rows: DataFrame, terms: DataFrame, gazetteer: DataFrame, gro
 
     Geocoded states are not shared between rows. Rows decided by stages 1-2 never touch the
     gazetteer: their lookup keys are null and spread out, so they match nothing."""
-    s1 = match_state_terms(rows, terms, address=address, out="_s1", key=key)
-    firsts = first_known_state(s1, group + [city], state="_s1", order=order)
+    term_list = load_terms(terms)
+    rank = "_r1" if term_list is not None else None
+    s1 = match_state_terms(rows, terms, address=address, out="_s1", key=key, rank=rank, term_list=term_list)
+    firsts = first_known_state(s1, group + [city], state="_s1", order=order, rank=rank, term_list=term_list)
     s2 = s1.join(firsts.select(*group, city, F.col("_s1").alias("_s2")), group + [city], "left")
     early = F.when(is_known(F.col("_s1")), F.col("_s1")).otherwise(F.col("_s2"))
     open_row = early.isNull()
@@ -121,7 +123,7 @@ def geocode_cascade(rows: DataFrame, terms: DataFrame, gazetteer: DataFrame, gro
                         .when(is_known(s3), F.lit("city_lookup"))
                         .when(is_known(s4), F.lit("pin_lookup"))
                         .otherwise(F.lit("unknown")))
-            .drop("_s1", "_s2", "_early", "_city_key", "_pin_key", "_s3", "_s4"))
+            .drop("_s1", "_r1", "_s2", "_early", "_city_key", "_pin_key", "_s3", "_s4"))
 
 
 def needed_keys(df: DataFrame, columns: list[str]) -> DataFrame:

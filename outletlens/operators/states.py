@@ -34,9 +34,9 @@ def load_terms(terms: DataFrame, limit: int = MAX_INLINE_TERMS) -> list[str] | N
     return [r["term"] for r in rows if r["term"] is not None]
 
 
-def state_from_terms(address: Column, term_list: list[str], unknown: str = UNKNOWN,
-                     lowered: Column | None = None) -> Column:
-    """The first term (in list order) found in ``address`` as a whole phrase, else ``unknown``.
+def state_rank(address: Column, term_list: list[str], lowered: Column | None = None) -> Column:
+    """1-based position in ``term_list`` of the first term found in ``address`` as a whole
+    phrase, null when none is.
 
     ``lowered`` (``lower(address)``, computed once per row) enables a cheap exact prefilter:
     for an ASCII address (byte length equal to character length) and an ASCII term, a
@@ -44,12 +44,26 @@ def state_from_terms(address: Column, term_list: list[str], unknown: str = UNKNO
     expression runs only for candidates. Other addresses and terms always run it."""
     ascii_address = F.octet_length(address) == F.length(address)
     hits = []
-    for t in term_list:
+    for i, t in enumerate(term_list):
         match = address.rlike(phrase_pattern(t))
         if lowered is not None and t.isascii():
             match = (~ascii_address | lowered.contains(F.lit(t.lower()))) & match
-        hits.append(F.when(match, F.lit(t)))
-    return F.coalesce(*hits, F.lit(unknown))
+        hits.append(F.when(match, F.lit(i + 1)))
+    return F.coalesce(*hits)
+
+
+def rank_to_term(rank: Column, term_list: list[str], unknown: str = UNKNOWN) -> Column:
+    """The term at a 1-based ``rank`` of ``term_list``, ``unknown`` for a null rank.
+
+    ``get`` (0-based, null for a null index) rather than ``element_at``, which returns the
+    last element of a literal array for a null index."""
+    return F.coalesce(F.get(F.array(*[F.lit(t) for t in term_list]), rank - F.lit(1)), F.lit(unknown))
+
+
+def state_from_terms(address: Column, term_list: list[str], unknown: str = UNKNOWN,
+                     lowered: Column | None = None) -> Column:
+    """The first term (in list order) found in ``address`` as a whole phrase, else ``unknown``."""
+    return rank_to_term(state_rank(address, term_list, lowered), term_list, unknown)
 
 
 def _match_by_join(df: DataFrame, terms: DataFrame, address: str, key: str, out: str) -> DataFrame:
@@ -69,16 +83,24 @@ def _match_by_join(df: DataFrame, terms: DataFrame, address: str, key: str, out:
 
 
 def match_state_terms(df: DataFrame, terms: DataFrame, address: str = "address", out: str = "state",
-                      key: str = "seq", max_inline: int = MAX_INLINE_TERMS) -> DataFrame:
+                      key: str = "seq", max_inline: int = MAX_INLINE_TERMS, rank: str | None = None,
+                      term_list: list[str] | None = None) -> DataFrame:
     """Add ``out``: the highest-priority term found in ``address``, else ``'Unknown'``.
 
-    ``key`` must identify rows; it is used only when the vocabulary is too large to inline."""
-    term_list = load_terms(terms, max_inline)
+    With an inline vocabulary and ``rank`` given, also add ``rank``: the term's 1-based
+    position in priority order (null when none), an integer that later aggregates can carry
+    instead of the term. ``term_list`` passes a vocabulary already read with
+    :func:`load_terms`. ``key`` must identify rows; it is used only when the vocabulary is
+    too large to inline."""
+    term_list = term_list if term_list is not None else load_terms(terms, max_inline)
     if term_list is not None:
         lowered = "_lowered_" + out
-        return (df.withColumn(lowered, F.lower(F.col(address)))
-                .withColumn(out, state_from_terms(F.col(address), term_list, lowered=F.col(lowered)))
-                .drop(lowered))
+        rank_name = rank or "_rank_" + out
+        matched = (df.withColumn(lowered, F.lower(F.col(address)))
+                   .withColumn(rank_name, state_rank(F.col(address), term_list, lowered=F.col(lowered)))
+                   .withColumn(out, rank_to_term(F.col(rank_name), term_list))
+                   .drop(lowered))
+        return matched if rank else matched.drop(rank_name)
     return _match_by_join(df, terms, address, key, out)
 
 
@@ -86,10 +108,22 @@ def is_known(state: Column) -> Column:
     return state.isNotNull() & (state != "") & (state != UNKNOWN)
 
 
-def first_known_state(df: DataFrame, group: list[str], state: str = "state", order: str = "seq") -> DataFrame:
+def first_known_state(df: DataFrame, group: list[str], state: str = "state", order: str = "seq",
+                      rank: str | None = None, term_list: list[str] | None = None) -> DataFrame:
     """Per group, the state of the first row (lowest ``order``) whose state is known.
 
-    Columns: ``group..., state, first_seq, rows``; groups without a known row are absent."""
+    Columns: ``group..., state, first_seq, rows``; groups without a known row are absent.
+    Given the ``rank`` column of :func:`match_state_terms` and its ``term_list``, the
+    aggregate carries the integer rank and decodes it afterwards: ``min_by`` over an int and
+    a long runs as a hash aggregate, over a string it needs a sort aggregate."""
+    if rank is not None and term_list is not None:
+        known_order = F.when(F.col(rank).isNotNull(), F.col(order))
+        return (df.groupBy(*group)
+                .agg(F.min_by(F.col(rank), known_order).alias("_first_rank"),
+                     F.min(known_order).alias("first_seq"),
+                     F.count(F.lit(1)).alias("rows"))
+                .where(F.col("first_seq").isNotNull())
+                .select(*group, rank_to_term(F.col("_first_rank"), term_list).alias(state), "first_seq", "rows"))
     known_order = F.when(is_known(F.col(state)), F.col(order))
     return (df.groupBy(*group)
             .agg(F.min_by(F.col(state), known_order).alias(state),

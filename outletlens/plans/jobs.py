@@ -272,8 +272,11 @@ def match_state_terms(spark, root):
 
 def first_known_state_by_city(spark, root):
     s = _sightings(spark, root, ["seq", "source", "run_date", "search_city", "address"])
-    matched = states.match_state_terms(s, tb.state_terms(spark, root))
-    return states.first_known_state(matched, ["source", "run_date", "search_city"])
+    terms = tb.state_terms(spark, root)
+    term_list = states.load_terms(terms)
+    rank = "_rank" if term_list is not None else None
+    matched = states.match_state_terms(s, terms, rank=rank, term_list=term_list)
+    return states.first_known_state(matched, ["source", "run_date", "search_city"], rank=rank, term_list=term_list)
 
 
 def fill_state_from_city(spark, root):

@@ -92,3 +92,10 @@ def test_phrase_match_priority(spark, address, expected):
     assert match_state_terms(df, terms).first()["state"] == expected
     by_join = match_state_terms(df, terms, max_inline=2)
     assert by_join.first()["state"] == expected
+
+
+def test_rank_to_term_null_rank(spark):
+    from outletlens.operators.states import rank_to_term
+    df = spark.createDataFrame([(1, None), (2, 2), (3, 1)], "i int, r int")
+    out = [r[0] for r in df.orderBy("i").select(rank_to_term(F.col("r"), ["A", "B"])).collect()]
+    assert out == ["Unknown", "B", "A"]
