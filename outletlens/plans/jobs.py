@@ -343,6 +343,13 @@ def run_summary(spark, root):
     return reports.run_summary(_captures(spark, root))
 
 
+def record_quality_by_source(spark, root):
+    """Share of raw dealer records per source and run that carry a name, a postal code,
+    a usable phone and an e-mail; long addresses and searched cities."""
+    return reports.record_quality(_sightings(spark, root, ["source", "run_date", "name", "address", "phone",
+                                                           "email", "search_city"]))
+
+
 def crawl_health_by_source(spark, root):
     return reports.crawl_health(_captures(spark, root))
 

@@ -392,6 +392,18 @@ WHERE query IS NOT NULL AND query NOT IN (SELECT query FROM geocoder_replies)
 GROUP BY query"""
 
 
+RECORD_QUALITY_BY_SOURCE_SQL = f"""
+SELECT source, run_date, count(*) AS rows,
+  count(*) FILTER (WHERE name IS NULL OR name = '') AS blank_names,
+  count(*) FILTER (WHERE {_pin('address')} IS NOT NULL) AS with_pin,
+  count(*) FILTER (WHERE length(regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g')) >= 10) AS with_phone,
+  count(*) FILTER (WHERE coalesce(contains(email, '@'), false)) AS with_email,
+  count(*) FILTER (WHERE length(address) > 300) AS long_addresses,
+  count(DISTINCT search_city) AS search_cities
+FROM dealer_sightings GROUP BY source, run_date
+"""
+
+
 #: Query name to its reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "distinct_sightings": DISTINCT_SIGHTINGS_SQL,
@@ -427,4 +439,5 @@ ORACLE_SQL: dict[str, str] = {
     "dealer_history": DEALER_HISTORY_SQL,
     "near_duplicate_addresses": NEAR_DUPLICATE_ADDRESSES_SQL,
     "pending_lookups": PENDING_LOOKUPS_SQL,
+    "record_quality_by_source": RECORD_QUALITY_BY_SOURCE_SQL,
 }

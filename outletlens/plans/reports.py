@@ -80,3 +80,27 @@ def reply_health(replies: DataFrame) -> DataFrame:
     return (replies.select(kind.alias("kind"), outcome.alias("outcome"), "query")
             .groupBy("kind", "outcome")
             .agg(F.count(F.lit(1)).alias("replies"), F.count_distinct("query").alias("queries")))
+
+
+#: Addresses longer than this many characters are counted as suspect (pasted pages, joined cards).
+LONG_ADDRESS = 300
+
+
+def record_quality(sightings: DataFrame, long_address: int = LONG_ADDRESS) -> DataFrame:
+    """Per source and run: how usable the raw dealer records are before cleaning.
+
+    ``rows``; ``blank_names`` (null or ''); ``with_pin`` (address holds a postal code);
+    ``with_phone`` (phone has at least ten digits); ``with_email`` (email holds '@');
+    ``long_addresses`` (longer than ``long_address`` characters) and ``search_cities``
+    (distinct searched cities). One aggregate with map-side combining."""
+    from outletlens.functions.text import extract_postal_code
+
+    digits = F.length(F.regexp_replace(F.coalesce(F.col("phone"), F.lit("")), r"[^0-9]", ""))
+    return sightings.groupBy("source", "run_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("name").isNull() | (F.col("name") == "")).alias("blank_names"),
+        F.count_if(extract_postal_code(F.col("address")).isNotNull()).alias("with_pin"),
+        F.count_if(digits >= 10).alias("with_phone"),
+        F.count_if(F.coalesce(F.col("email").contains("@"), F.lit(False))).alias("with_email"),
+        F.count_if(F.length("address") > long_address).alias("long_addresses"),
+        F.count_distinct("search_city").alias("search_cities"))

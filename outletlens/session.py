@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     # pages are large: keep Arrow batches handed to the parsing tasks small
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.ui.enabled": "false",
+    # streaming state (one entry per distinct record) lives in RocksDB, off the JVM heap
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
