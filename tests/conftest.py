@@ -11,11 +11,12 @@ import sys
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
 
+from outletlens.session import build_session  # the library's own session defaults
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -34,12 +35,8 @@ def odd_dir(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (SparkSession.builder.master("local[*]")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true")
-               .getOrCreate())
+    session = build_session("local[*]", shuffle_partitions=8,
+                            extra={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="outletlens-test-")
