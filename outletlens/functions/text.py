@@ -85,6 +85,13 @@ def search_text(city, state, country: str = "India") -> Column:
     return F.concat(strip_text(city), F.lit(", "), _col(state), F.lit(f", {country}"))
 
 
+def state_url(template: str, state) -> Column:
+    """A per-state locator address: ``template`` with ``{state}`` replaced by the state as
+    written (no escaping, so spaces stay spaces)."""
+    head, tail = template.split("{state}", 1)
+    return F.concat(F.lit(head), _col(state), F.lit(tail))
+
+
 def phrase_pattern(term: str) -> str:
     """Java regex matching ``term`` as a whole phrase, ignoring case (any script)."""
     quoted = "\\Q" + term.replace("\\E", "\\E\\\\E\\Q") + "\\E"

@@ -48,6 +48,13 @@ def complete_option_lists(options: DataFrame) -> DataFrame:
     return options.join(ok, "list_id", "left_semi")
 
 
+def options_per_list(options: DataFrame) -> DataFrame:
+    """Entries per captured dropdown list (``source, run_date, list_id, menu, parent, options``),
+    placeholders included; a list's count shows whether it loaded in full."""
+    return options.groupBy("source", "run_date", "list_id", "menu", "parent").agg(
+        F.count(F.lit(1)).alias("options"))
+
+
 def rejected_option_lists(options: DataFrame) -> DataFrame:
     return option_list_completeness(options).where(~F.col("complete")).select("list_id")
 

@@ -108,6 +108,15 @@ def is_known(state: Column) -> Column:
     return state.isNotNull() & (state != "") & (state != UNKNOWN)
 
 
+def update_unresolved(df: DataFrame, column: str, replacement, sentinels=("", UNKNOWN)) -> DataFrame:
+    """Overwrite ``column`` only where it is null or still holds a sentinel ('' or
+    'Unknown'), and only with a non-null ``replacement``; resolved values never change."""
+    current = F.col(column)
+    new = replacement if isinstance(replacement, Column) else F.col(replacement)
+    open_value = current.isNull() | current.isin(*sentinels)
+    return df.withColumn(column, F.when(open_value & new.isNotNull(), new).otherwise(current))
+
+
 def first_known_state(df: DataFrame, group: list[str], state: str = "state", order: str = "seq",
                       rank: str | None = None, term_list: list[str] | None = None) -> DataFrame:
     """Per group, the state of the first row (lowest ``order``) whose state is known.

@@ -45,6 +45,12 @@ def dated_file_name(prefix, run_date="run_date"):
     return F.concat(prefix_col, F.lit("_"), run_date_text(F.col(run_date)), F.lit(".csv"))
 
 
+def project_directory(df: DataFrame, header: dict) -> DataFrame:
+    """The directory's output columns, named and ordered as in its file header
+    (``header`` maps column to label, in output order)."""
+    return df.select(*_labelled(df, header))
+
+
 def _labelled(df: DataFrame, header: dict) -> list:
     return [F.col(c).alias(label) for c, label in header.items()]
 

@@ -99,3 +99,27 @@ def test_rank_to_term_null_rank(spark):
     df = spark.createDataFrame([(1, None), (2, 2), (3, 1)], "i int, r int")
     out = [r[0] for r in df.orderBy("i").select(rank_to_term(F.col("r"), ["A", "B"])).collect()]
     assert out == ["Unknown", "B", "A"]
+
+
+def test_state_url_and_update_unresolved(spark):
+    from outletlens.operators.states import update_unresolved
+    df = spark.createDataFrame([(1, "Uttar Tesh", "Unknown", "Goa"), (2, "Goa", "Kerala", "Goa"),
+                                (3, "X", "", None), (4, "Y", None, "Assam")],
+                               "i int, s string, state string, guess string")
+    urls = [r[0] for r in df.orderBy("i").select(T.state_url("https://x.in/dealers/{state}/list", F.col("s"))).collect()]
+    assert urls[0] == "https://x.in/dealers/Uttar Tesh/list"
+    out = [r.state for r in update_unresolved(df, "state", "guess").orderBy("i").collect()]
+    assert out == ["Goa", "Kerala", "", "Assam"]
+
+
+def test_options_per_list_and_projection(spark):
+    import datetime as dt
+    from outletlens.operators.seeds import options_per_list
+    from outletlens.sinks.csv import project_directory
+    day = dt.date(2026, 1, 5)
+    opts = spark.createDataFrame([("icon", day, 1, "state", None, "A"), ("icon", day, 1, "state", None, "B"),
+                                  ("icon", day, 2, "city", "A", "C")],
+                                 "source string, run_date date, list_id long, menu string, parent string, label string")
+    assert sorted((r.list_id, r.options) for r in options_per_list(opts).collect()) == [(1, 2), (2, 1)]
+    proj = project_directory(opts, {"label": "Showroom Name", "menu": "Menu"})
+    assert proj.columns == ["Showroom Name", "Menu"]
