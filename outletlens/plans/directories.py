@@ -92,7 +92,8 @@ def directory_inferred_state(captures: DataFrame, terms: DataFrame, replies: Dat
     directory = resolved.select("run_date", "seq", F.col("name").alias("showroom_name"), "address", "city", "state")
     return DirectoryRun(directory, {"showroom_name": "Showroom Name", "address": "Address", "city": "City",
                                     "state": "State"}, f"{source}_showrooms",
-                        {"exhausted_searches": _exhausted(parsed, failed, limit), "stages": resolved}, sources=(source,))
+                        {"exhausted_searches": _exhausted(parsed, failed, limit), "stages": resolved},
+                        sources=(source,))
 
 
 # geocoded (carousel profiles and the sharded optional profile) ---------------------------------

@@ -209,6 +209,7 @@ def test_expand_places(spark):
     from outletlens.operators.seeds import expand_places
     seeds = spark.createDataFrame([(0, "S", 0, "C1"), (0, "S", 1, "C2")],
                                   "state_pos int, state string, city_pos int, city string")
-    places = spark.createDataFrame([("C1", 0, "Ward 1"), ("C1", 1, "Ward 2")], "city string, place_pos int, place string")
+    places = spark.createDataFrame([("C1", 0, "Ward 1"), ("C1", 1, "Ward 2")],
+                                   "city string, place_pos int, place string")
     out = expand_places(seeds, places).orderBy("state_pos", "city_pos", "place_pos")
     assert [(r.city, r.place) for r in out.collect()] == [("C1", "Ward 1"), ("C1", "Ward 2")]

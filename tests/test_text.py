@@ -106,7 +106,8 @@ def test_state_url_and_update_unresolved(spark):
     df = spark.createDataFrame([(1, "Uttar Tesh", "Unknown", "Goa"), (2, "Goa", "Kerala", "Goa"),
                                 (3, "X", "", None), (4, "Y", None, "Assam")],
                                "i int, s string, state string, guess string")
-    urls = [r[0] for r in df.orderBy("i").select(T.state_url("https://x.in/dealers/{state}/list", F.col("s"))).collect()]
+    url = T.state_url("https://x.in/dealers/{state}/list", F.col("s"))
+    urls = [r[0] for r in df.orderBy("i").select(url).collect()]
     assert urls[0] == "https://x.in/dealers/Uttar Tesh/list"
     out = [r.state for r in update_unresolved(df, "state", "guess").orderBy("i").collect()]
     assert out == ["Goa", "Kerala", "", "Assam"]
