@@ -421,7 +421,10 @@ def export_dated_csv(spark, root, out_dir: str | None = None):
     out_dir = out_dir or scratch_path(spark, "dated-exports")
     header = {"name": "Showroom Name", "address": "Address", "search_city": "City", "state": "State"}
     sink.write_dated_csv(rows, out_dir, F.concat(F.col("source"), F.lit("_showrooms")), header)
-    first = rows.select("source", "run_date").orderBy("source", "run_date").limit(1).collect()
+    # the first file's name from the records themselves (a top-1 over a pruned scan), not
+    # from a second evaluation of the cascade
+    named = dedup.drop_blank_names(_sightings(spark, root, ["source", "run_date", "name"]))
+    first = named.select("source", "run_date").orderBy("source", "run_date").limit(1).collect()
     if not first:
         return spark.createDataFrame([], "row_no bigint, showroom_name string, address string, city string, "
                                          "state string")
@@ -435,12 +438,15 @@ def export_dated_csv(spark, root, out_dir: str | None = None):
 def export_fixed_csv(spark, root, out_dir: str | None = None):
     """Write the first run's paged-profile list as ``paged_dealers.csv`` (CRLF rows,
     duplicates kept) and return its rows as read back, numbered from 0."""
-    run = D.directory_paged_context(_captures(spark, root))
-    first = run.directory.agg(F.min("run_date").alias("d")).collect()[0]["d"]
+    captures = _captures(spark, root)
+    # the first run with a fetched page, from a pruned scan; only that run's pages are parsed
+    fetched = D.dealer_pages(captures, "paged", attempt_one=True, where=F.col("html").isNotNull())
+    first = fetched.agg(F.min("run_date").alias("d")).collect()[0]["d"]
+    run = D.directory_paged_context(captures.where(F.col("run_date") == F.lit(first)) if first
+                                    else captures.limit(0))
     out_dir = out_dir or scratch_path(spark, "fixed-exports")
     path = f"{out_dir}/paged_dealers.csv"
-    rows = run.directory.where(F.col("run_date") == F.lit(first)) if first else run.directory.limit(0)
-    sink.write_single_csv(rows, path, run.header, order="seq", line_sep="\r\n")
+    sink.write_single_csv(run.directory, path, run.header, order="seq", line_sep="\r\n")
     back = sink.read_csv(spark, path, list(run.header.values()), line_sep="\r\n")
     return back.select(F.monotonically_increasing_id().alias("row_no"),
                        *[F.col(label).alias(col) for col, label in run.header.items()])
