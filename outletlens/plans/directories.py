@@ -32,12 +32,14 @@ SEARCH = ["source", "run_date", "seed_id"]
 
 @dataclass
 class DirectoryRun:
-    """A directory (with ``seq``) and the reports produced while building it."""
+    """A directory (with ``seq``) and the reports produced while building it; ``pages`` is
+    the parsed page table both derive from (one row per page, cards but no HTML)."""
     directory: DataFrame
     header: dict
     prefix: str
     reports: dict = field(default_factory=dict)
     sources: tuple = ()
+    pages: DataFrame | None = None
 
     def table(self) -> DataFrame:
         """The directory without its ordering column."""
@@ -93,7 +95,7 @@ def directory_inferred_state(captures: DataFrame, terms: DataFrame, replies: Dat
     return DirectoryRun(directory, {"showroom_name": "Showroom Name", "address": "Address", "city": "City",
                                     "state": "State"}, f"{source}_showrooms",
                         {"exhausted_searches": _exhausted(parsed, failed, limit), "stages": resolved},
-                        sources=(source,))
+                        sources=(source,), pages=parsed)
 
 
 # geocoded (carousel profiles and the sharded optional profile) ---------------------------------
@@ -111,7 +113,8 @@ def directory_geocoded_state(captures: DataFrame, replies: DataFrame, source: st
                                "phone", "state")
     return DirectoryRun(directory, {"showroom_name": "Showroom Name", "address": "Address", "email": "Email",
                                     "phone": "Phone", "state": "State"}, f"{source}_showrooms",
-                        {"exhausted_searches": _exhausted(parsed, failed, limit)}, sources=(source,))
+                        {"exhausted_searches": _exhausted(parsed, failed, limit)},
+                        sources=(source,), pages=parsed)
 
 
 def _admin_rows(captures: DataFrame, source: str, limit: int, failed: Column, drop_blank: bool,
@@ -153,7 +156,7 @@ def directory_paged_context(captures: DataFrame, source: str = "paged") -> Direc
                       .groupBy("run_date").agg(F.count_distinct("state").alias("states_visited")))
     return DirectoryRun(directory, {"name": "Name", "address": "Address", "phone": "Phone", "city": "City",
                                     "state": "State"}, f"{source}_dealers",
-                        {"states_visited": states_visited}, sources=(source,))
+                        {"states_visited": states_visited}, sources=(source,), pages=parsed)
 
 
 def directory_complete_cards_context(captures: DataFrame, source: str = "complete", limit: int = 3) -> DirectoryRun:
@@ -168,7 +171,8 @@ def directory_complete_cards_context(captures: DataFrame, source: str = "complet
     directory = rows.select("run_date", record_seq().alias("seq"), F.col("name").alias("showroom_name"),
                             "address", "phone", "city", "state")
     return DirectoryRun(directory, {"showroom_name": "Showroom Name", "address": "Address", "phone": "Phone",
-                                    "city": "City", "state": "State"}, f"{source}_showrooms", sources=(source,))
+                                    "city": "City", "state": "State"}, f"{source}_showrooms",
+                        sources=(source,), pages=parsed)
 
 
 def _context_directory(captures: DataFrame, source: str, keys: list[str], header: dict,
@@ -185,7 +189,8 @@ def _context_directory(captures: DataFrame, source: str, keys: list[str], header
                              *[k for k in keys if k != "name"])
     return DirectoryRun(directory, header, f"{source}_showrooms",
                         {"failed_captures": _failed_captures(parsed),
-                         "exhausted_searches": _exhausted(parsed, failed, limit)}, sources=(source,))
+                         "exhausted_searches": _exhausted(parsed, failed, limit)},
+                        sources=(source,), pages=parsed)
 
 
 def directory_strict_context(captures: DataFrame, source: str = "strict") -> DirectoryRun:
@@ -242,7 +247,8 @@ def directory_claimed_places(captures: DataFrame, source: str = "optional", limi
     return DirectoryRun(directory, {"showroom_name": "Showroom Name", "address": "Address", "phone": "Phone",
                                     "mail": "Mail", "city": "City", "state": "State"}, f"{source}_showrooms",
                         {"claimed_places": owners,
-                         "exhausted_searches": _exhausted(parsed, failed, limit)}, sources=(source,))
+                         "exhausted_searches": _exhausted(parsed, failed, limit)},
+                        sources=(source,), pages=parsed)
 
 
 # publishing ---------------------------------------------------------------------------------
@@ -260,26 +266,28 @@ def publish(run: DirectoryRun, captures: DataFrame, out_dir: str) -> list[str]:
 
     Rows are in first-seen order. A rerun of a day replaces only that day's file (dynamic
     partition overwrite). Every run date with dealer pages of the run's profiles gets a file,
-    a header-only one when the run produced no rows. The directory is persisted while it
-    is written so that finding the empty runs does not parse the pages again."""
+    a header-only one when the run produced no rows. The parsed pages and the directory are
+    persisted while they are written, so neither the file names nor the reports parse the
+    pages again (executors lost meanwhile recompute their part from the lineage)."""
     from outletlens.sinks import csv as sink
 
     spark = run.directory.sparkSession
     files = f"{out_dir}/files"
     prefix = _file_prefix(run)
-    directory = run.directory.persist()
+    held = [df.persist() for df in (run.pages, run.directory) if df is not None]
     try:
-        sink.write_dated_csv(directory, files, prefix, run.header)
-        written = directory.select(sink.dated_file_name(prefix).alias("file_name")).distinct()
+        sink.write_dated_csv(run.directory, files, prefix, run.header)
+        written = run.directory.select(sink.dated_file_name(prefix).alias("file_name")).distinct()
         pages = captures.where(F.col("source").isin(list(run.sources)) & (F.col("page_kind") == "dealers"))
         expected = pages.select(sink.dated_file_name(prefix).alias("file_name")).distinct()
         # one name per run date and profile: a short list
         empty = sorted(r["file_name"] for r in expected.join(written, "file_name", "left_anti").collect())
         names = sorted(r["file_name"] for r in written.collect())
+        for name in empty:
+            sink.write_header_only(spark, f"{files}/file_name={name}", run.header)
+        for name, report in run.reports.items():
+            report.write.mode("overwrite").parquet(f"{out_dir}/reports/{name}")
     finally:
-        directory.unpersist()
-    for name in empty:
-        sink.write_header_only(spark, f"{files}/file_name={name}", run.header)
-    for name, report in run.reports.items():
-        report.write.mode("overwrite").parquet(f"{out_dir}/reports/{name}")
+        for df in held:
+            df.unpersist()
     return sorted(names + empty)
