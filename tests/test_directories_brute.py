@@ -14,9 +14,14 @@ from outletlens.plans import jobs
 LIMITS = {"carousel": 2, "optional": 2, "optional_shard": 2, "nested": 3, "banner": 3, "complete": 3}
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def pages(sf001):
-    rows = pq.read_table(os.path.join(sf001, "page_captures.parquet")).to_pylist()
+def pages(folder):
+    rows = pq.read_table(os.path.join(folder, "page_captures.parquet")).to_pylist()
     out = []
     for r in rows:
         if r["page_kind"] != "dealers":
@@ -64,8 +69,8 @@ def _first_of_equal(rows):
     return sorted(best.values(), key=repr)
 
 
-def _spark(spark, sf001, name):
-    return sorted((tuple(r) for r in getattr(jobs, name)(spark, sf001).collect()), key=repr)
+def _spark(spark, folder, name):
+    return sorted((tuple(r) for r in getattr(jobs, name)(spark, folder).collect()), key=repr)
 
 
 def _select_attempts(pages, source, failed, limit):
@@ -76,32 +81,32 @@ def _select_attempts(pages, source, failed, limit):
     return kept
 
 
-def test_strict(spark, sf001, pages):
+def test_strict(spark, folder, pages):
     good = [p for p in _of(pages, "strict", True) if p["status"] == "ok"]
     want = [r[1:] for r in _first_of_equal(_rows(good, ["name", "address"], ["city", "state"]))]
-    assert _spark(spark, sf001, "directory_strict_context") == sorted(want, key=repr)
+    assert _spark(spark, folder, "directory_strict_context") == sorted(want, key=repr)
 
 
-def test_multiline(spark, sf001, pages):
+def test_multiline(spark, folder, pages):
     good = [p for p in _of(pages, "multiline", True) if p["status"] == "ok"]
     rows = _rows(good, ["name", "address", "phone", "email"], ["city", "state"])
     want = [r[1:] for r in _first_of_equal(rows)]
-    assert _spark(spark, sf001, "directory_multiline_context") == sorted(want, key=repr)
+    assert _spark(spark, folder, "directory_multiline_context") == sorted(want, key=repr)
 
 
-def test_sales_outlets(spark, sf001, pages):
+def test_sales_outlets(spark, folder, pages):
     good = [p for p in _of(pages, "icon", True) if p["outlet_type"] == "sales" and p["status"] == "ok"]
     rows = _rows(good, ["name", "address", "phone"], ["city", "state"])
-    assert _spark(spark, sf001, "directory_sales_outlets") == sorted((r[1:] for r in _first_of_equal(rows)), key=repr)
+    assert _spark(spark, folder, "directory_sales_outlets") == sorted((r[1:] for r in _first_of_equal(rows)), key=repr)
 
 
-def test_banner(spark, sf001, pages):
+def test_banner(spark, folder, pages):
     kept = _select_attempts(pages, "banner", lambda p: p["status"] != "ok", 3)
     rows = _rows(kept, ["name", "address", "phone"], ["city"])
-    assert _spark(spark, sf001, "directory_banner_context") == sorted((r[1:] for r in _first_of_equal(rows)), key=repr)
+    assert _spark(spark, folder, "directory_banner_context") == sorted((r[1:] for r in _first_of_equal(rows)), key=repr)
 
 
-def test_claimed_places(spark, sf001, pages):
+def test_claimed_places(spark, folder, pages):
     kept = _select_attempts(pages, "optional", lambda p: p["html"] is None, 2)
     owner = {}
     for p in kept:
@@ -110,7 +115,7 @@ def test_claimed_places(spark, sf001, pages):
             owner[key] = (p["capture_seq"], p["seed_id"])
     owned = [p for p in kept if owner[(p["run_date"], p["place"])][1] == p["seed_id"]]
     rows = _rows(owned, ["name", "address", "phone", "mail"], ["city", "state"])
-    assert _spark(spark, sf001, "directory_claimed_places") == sorted((r[1:] for r in _first_of_equal(rows)), key=repr)
+    assert _spark(spark, folder, "directory_claimed_places") == sorted((r[1:] for r in _first_of_equal(rows)), key=repr)
 
 
 def _until_last(search_pages, is_last):
@@ -122,28 +127,28 @@ def _until_last(search_pages, is_last):
     return out
 
 
-def test_paged(spark, sf001, pages):
+def test_paged(spark, folder, pages):
     kept = []
     for search in _searches(_of(pages, "paged", True)).values():
         kept += _until_last(search, lambda p: p["status"] != "ok" or not p["has_container"] or not p["has_next"])
     rows = sorted(_rows(kept, ["name", "address", "phone"], ["city", "state"]))
     want = sorted((r[1:] for r in rows), key=repr)
-    assert _spark(spark, sf001, "directory_paged_context") == want
+    assert _spark(spark, folder, "directory_paged_context") == want
 
 
-def test_complete(spark, sf001, pages):
+def test_complete(spark, folder, pages):
     kept = []
     for search in _searches(_of(pages, "complete")).values():
         a = _kept_attempt(search, 3, lambda p: p["page_no"] == 1 and p["html"] is None)
         attempt_pages = [p for p in search if p["attempt"] == a]
         kept += _until_last(attempt_pages, lambda p: p["html"] is None or not p["has_next"])
     rows = _rows(kept, ["name", "address", "phone"], ["city", "state"])
-    assert _spark(spark, sf001, "directory_complete_cards_context") == sorted((r[1:] for r in rows), key=repr)
+    assert _spark(spark, folder, "directory_complete_cards_context") == sorted((r[1:] for r in rows), key=repr)
 
 
-def test_inferred_state_rows(spark, sf001, pages):
+def test_inferred_state_rows(spark, folder, pages):
     kept = _select_attempts(pages, "nested", lambda p: p["status"] != "ok", 3)
     rows = _first_of_equal(_rows(kept, ["name", "address"], ["city"]))
     want = sorted(((r[1], r[2], r[3], r[4]) for r in rows if r[2]), key=repr)
-    got = sorted((tuple(r)[:4] for r in jobs.directory_inferred_state(spark, sf001).collect()), key=repr)
+    got = sorted((tuple(r)[:4] for r in jobs.directory_inferred_state(spark, folder).collect()), key=repr)
     assert got == want
