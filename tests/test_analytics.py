@@ -112,3 +112,12 @@ def test_state_model_held_out_accuracy(spark, sf001):
     assert n > 0 and correct / n > max(0.5, baseline / n)
     probs = [r.probability for r in predicted.collect()]
     assert all(0.0 < p <= 1.0 + 1e-9 for p in probs)
+
+
+def test_near_duplicates_long_texts(spark):
+    # made-up addresses of thousands of words, one word apart
+    words = [f"w{i}" for i in range(3000)]
+    a, b = " ".join(words), " ".join(words[:-1] + ["other"])
+    df = spark.createDataFrame([("C", a), ("C", b), ("C", "short one")], "search_city string, address string")
+    out = analytics.near_duplicates(df, "search_city", "address").collect()
+    assert len(out) == 1 and abs(out[0].similarity - 2999 / 3001) < 1e-12
