@@ -6,7 +6,9 @@ card container was found, whether a usable Next link exists, and the cards. Stat
 * ``ok``                 the page was read (possibly with zero cards);
 * ``fetch_failed``       no HTML was captured;
 * ``missing_container``  the layout needs a container and the page has none;
-* ``missing_field``      the layout fails the whole page when a card lacks a field.
+* ``missing_field``      the layout fails the whole page when a card lacks a field;
+* ``too_many_cards``     a card position reaches :data:`MAX_CARDS`, which the record order
+  ``capture_seq * 2^20 + card_pos`` cannot number (the page gives no rows).
 
 Which of these a missing part produces is the profile's policy, written out below. Each
 card carries ``card_pos``, its position among the cards the layout enumerates.
@@ -25,6 +27,10 @@ OK = "ok"
 FETCH_FAILED = "fetch_failed"
 MISSING_CONTAINER = "missing_container"
 MISSING_FIELD = "missing_field"
+TOO_MANY_CARDS = "too_many_cards"
+
+#: Cards a page may hold: a card's position must fit in the low 20 bits of its ``seq``.
+MAX_CARDS = 1 << 20
 
 #: The no-result banner text of the banner profile.
 NO_RESULT_BANNER = "No result found."
@@ -41,7 +47,10 @@ class CardLayout:
         """``(status, has_container, has_next, cards)`` for one page."""
         if html is None:
             return FETCH_FAILED, False, None, []
-        return self.read(parse_html(html))
+        status, has_container, has_next, cards = self.read(parse_html(html))
+        if cards and cards[-1]["card_pos"] >= MAX_CARDS:
+            return TOO_MANY_CARDS, has_container, has_next, []
+        return status, has_container, has_next, cards
 
 
 def _card(pos: int, **fields) -> dict:

@@ -213,3 +213,12 @@ def test_expand_places(spark):
                                    "city string, place_pos int, place string")
     out = expand_places(seeds, places).orderBy("state_pos", "city_pos", "place_pos")
     assert [(r.city, r.place) for r in out.collect()] == [("C1", "Ward 1"), ("C1", "Ward 2")]
+
+
+def test_page_with_too_many_cards_is_rejected(monkeypatch):
+    from outletlens.operators import layouts
+    monkeypatch.setattr(layouts, "MAX_CARDS", 2)
+    three = parse("carousel", carousel_page([carousel_card(n, "1") for n in "ABC"]))
+    assert three[0] == "too_many_cards" and three[3] == []
+    two = parse("carousel", carousel_page([carousel_card("A", "1"), carousel_card("B", "2")]))
+    assert two[0] == "ok" and len(two[3]) == 2
