@@ -45,44 +45,65 @@ def _gazetteer(spark, root):
 # directories -------------------------------------------------------------------------------
 
 def directory_inferred_state(spark: SparkSession, root: str) -> DataFrame:
+    """Dealer directory of the nested-card profile per run: first good attempt per search, first of
+    equal rows, no blank names, state from the address, then the city's first resolved row, then
+    stored replies for the city and the bare postal code."""
     run = D.directory_inferred_state(_captures(spark, root), tb.state_terms(spark, root),
                                      tb.geocoder_replies(spark, root))
     return run.table()
 
 
 def directory_geocoded_state(spark: SparkSession, root: str) -> DataFrame:
+    """Dealer directory of the carousel profile per run, located by one stored lookup on the postal
+    code (else the address); rows carry no search context."""
     return D.directory_geocoded_state(_captures(spark, root), tb.geocoder_replies(spark, root)).table()
 
 
 def directory_geocoded_admin_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Directories of the carousel_v1 and sharded optional profiles with city, district and state
+    from one stored lookup per row; shards form one directory."""
     return D.directory_geocoded_admin_areas(_captures(spark, root), tb.geocoder_replies(spark, root)).table()
 
 
 def directory_paged_context(spark: SparkSession, root: str) -> DataFrame:
+    """Every dealer card of every result page up to the last, first attempts only, stamped with the
+    searched city and state; repeats are kept."""
     return D.directory_paged_context(_captures(spark, root)).table()
 
 
 def directory_complete_cards_context(spark: SparkSession, root: str) -> DataFrame:
+    """Complete dealer cards (name, address and phone all present) from all result pages of each
+    search's first fetched attempt, with the searched city and state; repeats kept."""
     return D.directory_complete_cards_context(_captures(spark, root)).table()
 
 
 def directory_strict_context(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct dealers of the strict profile; a page missing any part yields nothing and is listed
+    as failed, other pages are unaffected."""
     return D.directory_strict_context(_captures(spark, root)).table()
 
 
 def directory_banner_context(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct dealers of the banner profile; a no-result banner stands for one blank row of the
+    searched city."""
     return D.directory_banner_context(_captures(spark, root)).table()
 
 
 def directory_multiline_context(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct dealers of the multiline profile: names without badges, three-line addresses, phone
+    and e-mail from their links."""
     return D.directory_multiline_context(_captures(spark, root)).table()
 
 
 def directory_claimed_places(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct dealers of the autocomplete profile, each place owned by the first search that
+    succeeded on it."""
     return D.directory_claimed_places(_captures(spark, root)).table()
 
 
 def directory_sales_outlets(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sales outlets of the icon profile, filtered by outlet type before any page is
+    parsed."""
     return D.directory_sales_outlets(_captures(spark, root)).table()
 
 
@@ -101,41 +122,54 @@ def _cards_of(spark, root, sources, columns, extra_context=()):
 
 
 def extract_carousel_cards(spark, root):
+    """Raw (untrimmed) dealer cards of the carousel profiles, numbered per page."""
     return _cards_of(spark, root, ["carousel", "carousel_v1"],
                      ["capture_seq", "card_pos", "name", "address", "email", "phone"])
 
 
 def extract_paged_cards(spark, root):
+    """Dealer cards of the paged profile, trimmed, with '' for a missing field."""
     return _cards_of(spark, root, ["paged"], ["capture_seq", "card_pos", "name", "address", "phone"])
 
 
 def extract_complete_cards(spark, root):
+    """Dealer cards of the complete profile that have name, address and phone."""
     return _cards_of(spark, root, ["complete"], ["capture_seq", "card_pos", "name", "address", "phone"])
 
 
 def extract_strict_cards(spark, root):
+    """Dealer cards of the strict profile; a page with any missing part gives none."""
     return _cards_of(spark, root, ["strict"], ["capture_seq", "card_pos", "name", "address"])
 
 
 def extract_list_cards(spark, root):
+    """Dealer cards of the banner profile with newlines removed, or one blank row for a no-result
+    page."""
     return _cards_of(spark, root, ["banner"], ["capture_seq", "card_pos", "name", "address", "phone", "city"],
                      ["city"])
 
 
 def extract_nested_cards(spark, root):
+    """One row per descendant div of the nested profile's slider: wrappers repeat their child's
+    values and leaves are blank."""
     return _cards_of(spark, root, ["nested"], ["capture_seq", "card_pos", "name", "address", "city"], ["city"])
 
 
 def extract_multiline_cards(spark, root):
+    """Dealer cards of the multiline profile: badge-free name, three-line address, linked phone and
+    e-mail."""
     return _cards_of(spark, root, ["multiline"], ["capture_seq", "card_pos", "name", "address", "phone", "email"])
 
 
 def extract_optional_cards(spark, root):
+    """Dealer cards of the optional profiles, trimmed, '' for missing fields, blank cards kept."""
     return _cards_of(spark, root, ["optional", "optional_shard"],
                      ["capture_seq", "card_pos", "name", "address", "phone", "mail"])
 
 
 def extract_icon_cards(spark, root):
+    """Dealer cards of the icon profile: first detail block per list, address and phone read beside
+    their icons."""
     return _cards_of(spark, root, ["icon"], ["capture_seq", "card_pos", "name", "address", "phone"])
 
 
@@ -145,18 +179,24 @@ def _kind_pages(spark, root, kind):
 
 
 def extract_list_items(spark, root):
+    """Ordered labels of captured city-list pages."""
     return extract.extract_list_items(_kind_pages(spark, root, "city_list"))
 
 
 def extract_menu_options(spark, root):
+    """Entries of the first dropdown of each captured menu page."""
     return extract.extract_menu_options(_kind_pages(spark, root, "menu"))
 
 
 def extract_city_tree(spark, root):
+    """State and city hierarchy of captured directory pages, city labels without count or region
+    notes."""
     return seeds.city_tree(extract.extract_city_tree_raw(_kind_pages(spark, root, "directory")))
 
 
 def capture_status(spark, root):
+    """Per dealer page: extraction status, how many rows it yields and whether a usable Next link
+    follows."""
     return reports.capture_status(_captures(spark, root)).select("capture_seq", "source", "status", "cards",
                                                                  "has_next")
 
@@ -167,30 +207,38 @@ OPTION_COLUMNS = ["option_id", "list_id", "source", "menu", "parent", "pos", "va
 
 
 def drop_placeholder_options(spark, root):
+    """Dropdown entries without each profile's placeholders."""
     return seeds.drop_placeholder_options(tb.menu_options(spark, root)).select(*OPTION_COLUMNS)
 
 
 def complete_option_lists(spark, root):
+    """Dropdown lists accepted only when none of their labels is empty."""
     return seeds.complete_option_lists(tb.menu_options(spark, root)).select(*OPTION_COLUMNS)
 
 
 def expand_seeds(spark, root):
+    """Search seeds: each listed state with every city of its own list, in state then city order."""
     return seeds.expand_seeds(tb.menu_options(spark, root))
 
 
 def group_children(spark, root):
+    """Ordered city list per state of each captured directory page, repeats kept."""
     return seeds.group_children(extract_city_tree(spark, root))
 
 
 def slice_states(spark, root):
+    """Seeds of the states ranked 24 to 36 in each captured state list, with their cities."""
     return seeds.slice_states(group_children(spark, root))
 
 
 def read_seed_csv(spark, root):
+    """Seed cities parsed from the seed file's lines, spaces kept; malformed lines go to
+    quarantine."""
     return seed_csv.read_seed_csv(tb.seed_csv_lines(spark, root))
 
 
 def build_search_keys(spark, root, run_date: dt.date = dt.date(2026, 1, 5)):
+    """Search text, lower-case city key and file date text for each seed city."""
     seeds_df = read_seed_csv(spark, root)
     return seeds_df.select(
         "pos", T.search_text(F.col("name_of_city"), F.col("state_name")).alias("search_text"),
@@ -199,6 +247,7 @@ def build_search_keys(spark, root, run_date: dt.date = dt.date(2026, 1, 5)):
 
 
 def seed_vocabulary_mismatch(spark, root):
+    """Seed states whose spelling matches no vocabulary term, with how many seeds use them."""
     seeds_df = read_seed_csv(spark, root).select(T.strip_text(F.col("state_name")).alias("state"))
     terms = tb.state_terms(spark, root).select(F.lower("term").alias("_t")).distinct()
     counted = seeds_df.groupBy("state").agg(F.count(F.lit(1)).alias("seeds"))
@@ -209,11 +258,14 @@ def seed_vocabulary_mismatch(spark, root):
 # capture selection -------------------------------------------------------------------------
 
 def first_successful_attempt(spark, root):
+    """Per search, the earliest attempt within its profile's limit that lost no page; null marks an
+    exhausted search."""
     return reports.search_attempts(_captures(spark, root)).select(
         "source", "run_date", "seed_id", "kept_attempt", "attempts_seen")
 
 
 def pages_until_last(spark, root):
+    """Result pages of each paged search attempt up to the first page without a usable Next link."""
     cap = _captures(spark, root).where(F.col("source").isin("paged", "complete")
                                        & (F.col("page_kind") == "dealers") & F.col("html").isNotNull())
     parsed = extract.parse_pages_any(cap.select("capture_seq", "source", "run_date", "seed_id", "attempt",
@@ -224,14 +276,17 @@ def pages_until_last(spark, root):
 
 
 def claim_places(spark, root):
+    """Per run, the owner of each autocomplete place: the first successful visit."""
     return attempts.claim_places(tb.place_visits(spark, root))
 
 
 def resume_pending_seeds(spark, root):
+    """Searches of a stopped crawl still to run: no successful attempt yet and attempts left."""
     return reports.resume_pending_seeds(_captures(spark, root))
 
 
 def ingest_captures(spark, root):
+    """Every captured page with whether it is usable and, if not, why."""
     checked = C.ingest_captures(_captures(spark, root))
     return checked.select("capture_seq", "source", "page_kind", "usable", "reason")
 
@@ -239,38 +294,47 @@ def ingest_captures(spark, root):
 # records -----------------------------------------------------------------------------------
 
 def distinct_sightings(spark, root):
+    """Raw dealer records made distinct per profile and run, keeping the first seen and counting
+    copies."""
     keys = ["source", "run_date", "name", "address", "phone", "email", "search_city", "search_state"]
     out = dedup.distinct_rows(_sightings(spark, root), keys)
     return out.select("seq", *keys, "copies")
 
 
 def drop_blank_names(spark, root):
+    """Raw dealer records whose name is neither null nor empty."""
     return dedup.drop_blank_names(_sightings(spark, root, ["seq", "source", "run_date", "name", "address",
                                                              "search_city"]))
 
 
 def strip_text(spark, root):
+    """Record fields trimmed of Unicode whitespace at both ends."""
     s = _sightings(spark, root, ["seq", "name", "address", "phone"])
     return s.select("seq", *[T.strip_text(F.col(c)).alias(c) for c in ("name", "address", "phone")])
 
 
 def collapse_whitespace(spark, root):
+    """Record addresses with whitespace runs collapsed, and with newlines deleted."""
     s = _sightings(spark, root, ["seq", "address"])
     return s.select("seq", T.collapse_whitespace(F.col("address")).alias("address"),
                     T.remove_newlines(F.col("address")).alias("remove_newlines"))
 
 
 def extract_postal_code(spark, root):
+    """The six-digit postal code in each record's address, if any."""
     s = _sightings(spark, root, ["seq", "address"])
     return s.select("seq", T.extract_postal_code(F.col("address")).alias("pin"))
 
 
 def match_state_terms(spark, root):
+    """Each record's state from its address: the highest-priority vocabulary term found as a whole
+    phrase."""
     s = _sightings(spark, root, ["seq", "address"])
     return states.match_state_terms(s, tb.state_terms(spark, root)).select("seq", "address", "state")
 
 
 def first_known_state_by_city(spark, root):
+    """Per searched city and run, the state of its first record whose address names one."""
     s = _sightings(spark, root, ["seq", "source", "run_date", "search_city", "address"])
     terms = tb.state_terms(spark, root)
     term_list = states.load_terms(terms)
@@ -280,6 +344,7 @@ def first_known_state_by_city(spark, root):
 
 
 def fill_state_from_city(spark, root):
+    """Each record's state from its address, else from its city's first resolved record."""
     s = _sightings(spark, root, ["seq", "source", "run_date", "search_city", "address"])
     matched = states.match_state_terms(s, tb.state_terms(spark, root))
     firsts = states.first_known_state(matched, ["source", "run_date", "search_city"])
@@ -288,15 +353,20 @@ def fill_state_from_city(spark, root):
 
 
 def decode_geocoder_replies(spark, root):
+    """Gazetteer of stored geocoder replies: per query, city, district and state of the first
+    reply's first hit."""
     return _gazetteer(spark, root)
 
 
 def geocode_state(spark, root):
+    """Each record's state from one stored lookup keyed by its postal code, else its address."""
     s = _sightings(spark, root, ["seq", "address"])
     return geocode.geocode_state(s, _gazetteer(spark, root)).select("seq", "lookup_key", "state")
 
 
 def geocode_admin_areas(spark, root):
+    """Each record's city, district and state from one stored lookup keyed by its postal code, else
+    its address."""
     s = _sightings(spark, root, ["seq", "address"])
     return geocode.geocode_admin_areas(s, _gazetteer(spark, root)).select(
         "seq", "lookup_key", "city", "district", "state")
@@ -311,6 +381,7 @@ def cascade_rows(spark, root) -> DataFrame:
 
 
 def geocode_cascade(spark, root):
+    """State of each distinct, named record and the stage that decided it."""
     return cascade_rows(spark, root).select("seq", "search_city", "state", "stage")
 
 
@@ -340,6 +411,8 @@ def pending_lookups(spark, root):
 # reports -----------------------------------------------------------------------------------
 
 def run_summary(spark, root):
+    """Per profile and run: pages, failed pages, searches, exhausted searches, rows extracted and
+    states visited."""
     return reports.run_summary(_captures(spark, root))
 
 
@@ -351,23 +424,29 @@ def record_quality_by_source(spark, root):
 
 
 def crawl_health_by_source(spark, root):
+    """Per profile, run and page kind: pages, missing HTML, HTTP errors, retried searches and late
+    pages."""
     return reports.crawl_health(_captures(spark, root))
 
 
 def geocoder_reply_health(spark, root):
+    """Stored geocoder replies and distinct queries per kind of query and outcome."""
     return reports.reply_health(tb.geocoder_replies(spark, root))
 
 
 def state_resolution_breakdown(spark, root):
+    """Per profile and run, how many records each state-resolution stage decided."""
     return cascade_rows(spark, root).groupBy("source", "run_date", "stage").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def dealer_counts_by_state(spark, root):
+    """Distinct dealers and records per profile, run and resolved state."""
     return cascade_rows(spark, root).groupBy("source", "run_date", "state").agg(
         F.count_distinct(F.struct("name", "address")).alias("dealers"), F.count(F.lit(1)).alias("rows"))
 
 
 def dealers_seen_from_many_cities(spark, root):
+    """Dealers returned by the searches of two or more cities in the same run."""
     s = dedup.drop_blank_names(_sightings(spark, root, ["source", "run_date", "name", "address", "search_city"]))
     return (s.groupBy("source", "run_date", "name", "address")
             .agg(F.count_distinct("search_city").alias("cities"), F.count(F.lit(1)).alias("sightings"))
@@ -375,22 +454,28 @@ def dealers_seen_from_many_cities(spark, root):
 
 
 def approx_distinct_dealers_by_state(spark, root):
+    """Distinct dealers per profile and resolved state over all runs, from a mergeable sketch."""
     return analytics.approx_distinct(cascade_rows(spark, root), ["source", "state"], ["name", "address"])
 
 
 def approx_top_search_cities(spark, root):
+    """The twenty searched cities with the most raw records."""
     return analytics.top_counts(_sightings(spark, root, ["search_city"]), "search_city", 20)
 
 
 def dealer_clusters_by_contact(spark, root):
+    """Dealers linked into clusters through shared phone numbers or e-mail addresses."""
     return analytics.contact_clusters(_sightings(spark, root, ["seq", "name", "address", "phone", "email"]))
 
 
 def near_duplicate_addresses(spark, root):
+    """Pairs of distinct addresses of the same searched city whose word sets nearly coincide."""
     return analytics.near_duplicates(_sightings(spark, root, ["search_city", "address"]), "search_city", "address")
 
 
 def predict_unknown_states(spark, root):
+    """A predicted state, with its probability, for records the cascade leaves unresolved, learned
+    from resolved records."""
     rows = cascade_rows(spark, root)
     model = analytics.train_state_model(rows.where(F.col("stage") != "unknown"))
     unknown = rows.where(F.col("stage") == "unknown")
@@ -402,15 +487,19 @@ def predict_unknown_states(spark, root):
 # exports -----------------------------------------------------------------------------------
 
 def merge_run_into_master(spark, root):
+    """Master directory over all dated exports: latest values per dealer with first and last run
+    seen."""
     master = history.merge_into_master(tb.directory_exports(spark, root))
     return master.drop("last_row_id", "run_dates")
 
 
 def export_changes_between_runs(spark, root):
+    """Dealers added, removed or changed between each export run and the one before it."""
     return history.changes_between_runs(tb.directory_exports(spark, root))
 
 
 def dealer_history(spark, root):
+    """Validity intervals of each dealer's contact and location values across export runs."""
     return history.dealer_history(tb.directory_exports(spark, root))
 
 
@@ -453,11 +542,14 @@ def export_fixed_csv(spark, root, out_dir: str | None = None):
 
 
 def stream_capture_health(spark, root, state_dir: str | None = None):
+    """Hourly page and failure counts per profile by fetch time, computed as a restartable stream."""
     state_dir = state_dir or scratch_path(spark, "stream-capture-health")
     return feeds.run_capture_health(spark, tb.table_path(root, "page_captures"), state_dir)
 
 
 def stream_sightings_directory(spark, root, state_dir: str | None = None):
+    """The state cascade over the record feed read as a restartable stream; equals the batch
+    result."""
     state_dir = state_dir or scratch_path(spark, "stream-sightings")
     out = feeds.run_sightings_directory(spark, tb.table_path(root, "dealer_sightings"),
                                         tb.state_terms(spark, root), tb.geocoder_replies(spark, root), state_dir)
