@@ -416,6 +416,13 @@ def run_summary(spark, root):
     return reports.run_summary(_captures(spark, root))
 
 
+def unsearched_seeds(spark, root):
+    """Seeds offered by a run's dropdowns (state and city) that no dealer page of that profile
+    and run searched: the part of a crawl still to do, or lost."""
+    return reports.unsearched_seeds(seeds.expand_seeds(tb.menu_options(spark, root)),
+                                    _captures(spark, root).select("source", "run_date", "page_kind", "state", "city"))
+
+
 def record_quality_by_source(spark, root):
     """Share of raw dealer records per source and run that carry a name, a postal code,
     a usable phone and an e-mail; long addresses and searched cities."""

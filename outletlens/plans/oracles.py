@@ -404,6 +404,16 @@ FROM dealer_sightings GROUP BY source, run_date
 """
 
 
+UNSEARCHED_SEEDS_SQL = f"""WITH seeds AS ({EXPAND_SEEDS_SQL}),
+searched AS (
+  SELECT DISTINCT source, run_date, lower(trim(state, {WS_CHARS_SQL})) AS st, lower(trim(city, {WS_CHARS_SQL})) AS ct
+  FROM page_captures WHERE page_kind = 'dealers')
+SELECT s.source, s.run_date, s.state_pos, s.state, s.city_pos, s.city FROM seeds s
+WHERE NOT EXISTS (
+  SELECT 1 FROM searched x WHERE x.source = s.source AND x.run_date = s.run_date
+    AND x.st = lower(trim(s.state, {WS_CHARS_SQL})) AND x.ct = lower(trim(s.city, {WS_CHARS_SQL})))"""
+
+
 #: Query name to its reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "distinct_sightings": DISTINCT_SIGHTINGS_SQL,
@@ -440,4 +450,5 @@ ORACLE_SQL: dict[str, str] = {
     "near_duplicate_addresses": NEAR_DUPLICATE_ADDRESSES_SQL,
     "pending_lookups": PENDING_LOOKUPS_SQL,
     "record_quality_by_source": RECORD_QUALITY_BY_SOURCE_SQL,
+    "unsearched_seeds": UNSEARCHED_SEEDS_SQL,
 }

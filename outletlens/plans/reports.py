@@ -104,3 +104,21 @@ def record_quality(sightings: DataFrame, long_address: int = LONG_ADDRESS) -> Da
         F.count_if(F.coalesce(F.col("email").contains("@"), F.lit(False))).alias("with_email"),
         F.count_if(F.length("address") > long_address).alias("long_addresses"),
         F.count_distinct("search_city").alias("search_cities"))
+
+
+def unsearched_seeds(seeds: DataFrame, captures: DataFrame) -> DataFrame:
+    """Seeds (``source, run_date, state_pos, state, city_pos, city``) that no captured dealer
+    page of the same profile and run searched. State and city are compared trimmed of Unicode
+    whitespace and lower-cased, as dropdown labels carry spacing and case noise. Seeds and
+    searches meet in one anti join on normalised keys, so neither side is collected."""
+    from outletlens.functions.text import strip_text
+
+    def key(c):
+        return F.lower(strip_text(F.col(c)))
+
+    searched = (captures.where(F.col("page_kind") == "dealers")
+                .select("source", "run_date", key("state").alias("_state"), key("city").alias("_city"))
+                .distinct())
+    keyed = seeds.withColumn("_state", key("state")).withColumn("_city", key("city"))
+    return (keyed.join(searched, ["source", "run_date", "_state", "_city"], "left_anti")
+            .select("source", "run_date", "state_pos", "state", "city_pos", "city"))
