@@ -46,12 +46,16 @@ class DirectoryRun:
         return self.directory.drop("seq")
 
 
-def dealer_pages(captures: DataFrame, sources, attempt_one: bool = False, where: Column | None = None) -> DataFrame:
-    """Dealer pages of the given profile(s), filtered before parsing so the scan prunes them."""
+def dealer_pages(captures: DataFrame, sources, attempt_one: bool = False, where: Column | None = None,
+                 max_attempt: int | None = None) -> DataFrame:
+    """Dealer pages of the given profile(s), filtered before parsing so the scan prunes them;
+    attempts above ``max_attempt`` never count, so they are not read at all."""
     sources = [sources] if isinstance(sources, str) else list(sources)
     cond = F.col("source").isin(sources) & (F.col("page_kind") == "dealers")
     if attempt_one:
         cond = cond & (F.col("attempt") == 1)
+    if max_attempt is not None:
+        cond = cond & (F.col("attempt") <= max_attempt)
     if where is not None:
         cond = cond & where
     return captures.where(cond).select(*PAGE_COLUMNS)
@@ -85,7 +89,7 @@ def directory_inferred_state(captures: DataFrame, terms: DataFrame, replies: Dat
                              source: str = "nested", limit: int = 3) -> DirectoryRun:
     """Distinct dealers with the state inferred from the address, the same city's first
     resolved row, the stored reply for the city, then for the bare PIN."""
-    parsed = parse_pages(dealer_pages(captures, source), source)
+    parsed = parse_pages(dealer_pages(captures, source, max_attempt=limit), source)
     failed = _failed_status()
     kept = keep_first_successful(parsed, SEARCH, failed, limit)
     rows = _cards(kept, ["run_date", "city"])
@@ -103,7 +107,7 @@ def directory_inferred_state(captures: DataFrame, terms: DataFrame, replies: Dat
 def directory_geocoded_state(captures: DataFrame, replies: DataFrame, source: str = "carousel",
                              limit: int = 2) -> DirectoryRun:
     """Distinct dealers located by one stored lookup on the PIN, else the address."""
-    parsed = parse_pages(dealer_pages(captures, source), source)
+    parsed = parse_pages(dealer_pages(captures, source, max_attempt=limit), source)
     failed = _failed_status()
     kept = keep_first_successful(parsed, SEARCH, failed, limit)
     rows = _cards(kept, ["run_date"])
@@ -119,7 +123,7 @@ def directory_geocoded_state(captures: DataFrame, replies: DataFrame, source: st
 
 def _admin_rows(captures: DataFrame, source: str, limit: int, failed: Column, drop_blank: bool,
                 mail_field: str) -> DataFrame:
-    parsed = parse_pages(dealer_pages(captures, source), source)
+    parsed = parse_pages(dealer_pages(captures, source, max_attempt=limit), source)
     kept = keep_first_successful(parsed, SEARCH, failed, limit)
     rows = _cards(kept, ["source", "run_date"])
     if mail_field != "email":
@@ -162,7 +166,7 @@ def directory_paged_context(captures: DataFrame, source: str = "paged") -> Direc
 def directory_complete_cards_context(captures: DataFrame, source: str = "complete", limit: int = 3) -> DirectoryRun:
     """Complete cards of all result pages of each search's first attempt whose first page
     was fetched; a missing page ends the search and earlier pages stay. Duplicates kept."""
-    parsed = parse_pages(dealer_pages(captures, source), source)
+    parsed = parse_pages(dealer_pages(captures, source, max_attempt=limit), source)
     failed = (F.col("page_no") == 1) & _fetch_failed()
     kept = keep_first_successful(parsed, SEARCH, failed, limit)
     is_last = _fetch_failed() | ~F.coalesce(F.col("has_next"), F.lit(False))
@@ -178,7 +182,8 @@ def directory_complete_cards_context(captures: DataFrame, source: str = "complet
 def _context_directory(captures: DataFrame, source: str, keys: list[str], header: dict,
                        attempt_one: bool = True, limit: int = 1, where: Column | None = None,
                        rename: dict | None = None) -> DirectoryRun:
-    parsed = parse_pages(dealer_pages(captures, source, attempt_one=attempt_one, where=where), source)
+    parsed = parse_pages(dealer_pages(captures, source, attempt_one=attempt_one, where=where, max_attempt=limit),
+                         source)
     failed = _failed_status()
     kept = keep_first_successful(parsed, SEARCH, failed, limit)
     rows = _cards(kept, ["run_date", "city", "state"])
@@ -227,27 +232,34 @@ def directory_sales_outlets(captures: DataFrame, source: str = "icon", outlet_ty
 
 def directory_claimed_places(captures: DataFrame, source: str = "optional", limit: int = 2) -> DirectoryRun:
     """Distinct dealers where each autocomplete place belongs to the first search that
-    succeeded on it (lowest ``capture_seq``); later searches of a claimed place add nothing."""
-    parsed = parse_pages(dealer_pages(captures, source), source)
-    failed = _fetch_failed()
-    kept = keep_first_successful(parsed, SEARCH, failed, limit)
-    place_key = F.coalesce(F.col("place"), F.lit("\u0000"))
-    kept = kept.withColumn("_place", place_key)
+    succeeded on it (lowest ``capture_seq``); later searches of a claimed place add nothing.
+
+    An attempt of this profile fails only when a page was not fetched, so kept attempts and
+    place owners are decided from the capture table without parsing, and only the pages of
+    owned searches are parsed."""
+    pages = dealer_pages(captures, source, max_attempt=limit)
+    flags = pages.select(*SEARCH, "attempt", "capture_seq", "place", F.col("html").isNull().alias("_failed"))
+    failed = F.col("_failed")
+    kept = (keep_first_successful(flags, SEARCH, failed, limit)
+            .withColumn("_place", F.coalesce(F.col("place"), F.lit("\u0000"))))
     owners = (kept.groupBy("run_date", "_place")
-              .agg(F.first("place").alias("place"), F.min_by("seed_id", "capture_seq").alias("seed_id"),
-                   F.min("capture_seq").alias("capture_seq")))
-    owned = kept.join(owners.select("run_date", "_place", "seed_id"), ["run_date", "_place", "seed_id"],
-                      "left_semi").drop("_place")
-    owners = owners.drop("_place")
-    rows = _cards(owned, ["run_date", "city", "state"])
+              .agg(F.min_by("seed_id", "capture_seq").alias("seed_id"), F.min("capture_seq").alias("capture_seq")))
+    owner_keys = owners.select(*[F.col(c).alias(f"_o_{c}") for c in ("run_date", "_place", "seed_id")])
+    same = (F.col("run_date").eqNullSafe(F.col("_o_run_date")) & F.col("_place").eqNullSafe(F.col("_o__place"))
+            & F.col("seed_id").eqNullSafe(F.col("_o_seed_id")))
+    owned = kept.join(owner_keys, same, "left_semi").select("capture_seq")
+    parsed = parse_pages(pages.join(owned, "capture_seq", "left_semi"), source)
+    rows = _cards(parsed, ["run_date", "city", "state"])
     keys = ["name", "address", "phone", "mail", "city", "state"]
     clean = distinct_rows(rows, ["run_date"] + keys, copies=None)
     directory = clean.select("run_date", "seq", F.col("name").alias("showroom_name"), "address", "phone",
                              "mail", "city", "state")
+    claimed = owners.select("run_date", F.nullif(F.col("_place"), F.lit("\u0000")).alias("place"), "seed_id",
+                            "capture_seq")
     return DirectoryRun(directory, {"showroom_name": "Showroom Name", "address": "Address", "phone": "Phone",
                                     "mail": "Mail", "city": "City", "state": "State"}, f"{source}_showrooms",
-                        {"claimed_places": owners,
-                         "exhausted_searches": _exhausted(parsed, failed, limit)},
+                        {"claimed_places": claimed,
+                         "exhausted_searches": _exhausted(flags, failed, limit)},
                         sources=(source,), pages=parsed)
 
 

@@ -43,3 +43,23 @@ def test_directory_independent_of_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
+
+
+def test_each_page_parsed_at_most_once(spark, sf001, monkeypatch):
+    from outletlens.operators import extract
+    counter = spark.sparkContext.accumulator(0)
+    original = extract._map_pages
+
+    def counted(df, extra, page_fn):
+        def fn(html):
+            counter.add(1)
+            return page_fn(html)
+        return original(df, extra, fn)
+
+    monkeypatch.setattr(extract, "_map_pages", counted)
+    pages = tables.page_captures(spark, sf001).where("page_kind = 'dealers'")
+    for name, source in [("directory_inferred_state", "nested"), ("directory_claimed_places", "optional"),
+                         ("directory_banner_context", "banner")]:
+        before = counter.value
+        getattr(jobs, name)(spark, sf001).write.format("noop").mode("overwrite").save()
+        assert 0 < counter.value - before <= pages.where(F.col("source") == source).count(), name
