@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outletlens.functions.text import extract_postal_code
-from outletlens.operators.states import UNKNOWN, first_known_state, is_known, load_terms, match_state_terms
+from outletlens.operators.states import (
+    UNKNOWN, first_known_state, is_known, join_group_value, load_terms, match_state_terms,
+)
 
 #: JSON shape of a reply body: an array of hits, each with a nested address.
 HITS_SCHEMA = ("array<struct<address:struct<country_code:string,state:string,"
@@ -126,27 +128,6 @@ def geocode_cascade(rows: DataFrame, terms: DataFrame, gazetteer: DataFrame, gro
             .drop("_s1", "_r1", "_s2", "_early", "_city_key", "_pin_key", "_s3", "_s4"))
 
 
-def join_group_value(df: DataFrame, per_group: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Left-join ``per_group`` (unique on ``keys``) to ``df`` to add ``value``; a row with a
-    null key gets none.
-
-    The join uses null-safe equality, and null keys are masked afterwards. A plain equality
-    would make Catalyst infer ``isnotnull`` filters on the grouped side only, and those filters
-    sink below the shuffle both sides share. The two subtrees would then differ, and the input
-    (page parsing included) would be computed twice instead of the shuffle being reused."""
-    side = per_group.select(*[F.col(k).alias(f"_g_{k}") for k in keys], F.col(value))
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
-        cond = c if cond is None else cond & c
-    any_null = None
-    for k in keys:
-        c = F.col(k).isNull()
-        any_null = c if any_null is None else any_null | c
-    joined = df.join(side, cond, "left").drop(*[f"_g_{k}" for k in keys])
-    return joined.withColumn(value, F.when(~any_null, F.col(value)))
-
-
 def needed_keys(df: DataFrame, columns: list[str]) -> DataFrame:
     """Stack several key columns into one ``query`` column (nulls dropped)."""
     stacked = df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("query"))

@@ -141,13 +141,34 @@ def first_known_state(df: DataFrame, group: list[str], state: str = "state", ord
             .where(F.col("first_seq").isNotNull()))
 
 
+def join_group_value(df: DataFrame, per_group: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Left-join ``per_group`` (unique on ``keys``) to ``df`` to add ``value``; a row with a
+    null key gets none.
+
+    The join uses null-safe equality, and null keys are masked afterwards. A plain equality
+    would make Catalyst infer ``isnotnull`` filters on the grouped side only, and those filters
+    sink below the shuffle both sides share. The two subtrees would then differ, and the input
+    (page parsing included) would be computed twice instead of the shuffle being reused."""
+    side = per_group.select(*[F.col(k).alias(f"_g_{k}") for k in keys], F.col(value))
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
+        cond = c if cond is None else cond & c
+    any_null = None
+    for k in keys:
+        c = F.col(k).isNull()
+        any_null = c if any_null is None else any_null | c
+    joined = df.join(side, cond, "left").drop(*[f"_g_{k}" for k in keys])
+    return joined.withColumn(value, F.when(~any_null, F.col(value)))
+
+
 def fill_from_group(df: DataFrame, firsts: DataFrame, group: list[str], state: str = "state",
                     filled: str | None = "filled") -> DataFrame:
     """Unresolved rows take their group's first known state; known states never change.
 
     ``firsts`` is :func:`first_known_state` output (unique per group), so row count is kept."""
     lookup = firsts.select(*group, F.col(state).alias("_group_state"))
-    joined = df.join(lookup, group, "left")
+    joined = join_group_value(df, lookup, group, "_group_state")
     take = ~is_known(F.col(state)) & F.col("_group_state").isNotNull()
     out = joined.withColumn("_take", take)
     out = out.withColumn(state, F.when(F.col("_take"), F.col("_group_state")).otherwise(
