@@ -73,6 +73,20 @@ def join_stripped(nodes) -> Column:
     return F.array_join(F.transform(_col(nodes), strip_text), "")
 
 
+def heading_without_badge(has_span, first_child, nodes) -> Column:
+    """A heading's name without its badge: the first child node trimmed when the heading holds
+    a ``span``, else all its text nodes trimmed and joined with nothing."""
+    return F.when(_col(has_span), strip_text(first_child)).otherwise(join_stripped(nodes))
+
+
+def assemble_address(lines) -> Column:
+    """An address from its lines (each line's text nodes already joined): the first three,
+    trailing commas removed, joined by ', ', then whitespace runs collapsed and ends trimmed.
+    An empty line keeps its separator."""
+    first_three = F.slice(_col(lines), 1, 3)
+    return collapse_whitespace(F.array_join(F.transform(first_three, lambda x: F.regexp_replace(x, ",+$", "")), ", "))
+
+
 def run_date_text(d) -> Column:
     """A date as ``dd-MM-yyyy``, the form used in export file names."""
     return F.date_format(_col(d), "dd-MM-yyyy")

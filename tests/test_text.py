@@ -124,3 +124,19 @@ def test_options_per_list_and_projection(spark):
     assert sorted((r.list_id, r.options) for r in options_per_list(opts).collect()) == [(1, 2), (2, 1)]
     proj = project_directory(opts, {"label": "Showroom Name", "menu": "Menu"})
     assert proj.columns == ["Showroom Name", "Menu"]
+
+
+def test_heading_and_address_columns_match_layout(spark):
+    from outletlens.operators.layouts import CARD_LAYOUTS
+    df = spark.createDataFrame([
+        (True, " Alpha ", [" Alpha ", "New"], ["12  MG Road,,", "Camp,", "Pune 411001", "ignored"]),
+        (False, None, [" A ", " B "], ["A", "", "C"]),
+    ], "has_span boolean, first_child string, nodes array<string>, lines array<string>")
+    out = [tuple(r) for r in df.select(T.heading_without_badge(F.col("has_span"), F.col("first_child"), F.col("nodes")),
+                                       T.assemble_address(F.col("lines"))).collect()]
+    assert out == [("Alpha", "12 MG Road, Camp, Pune 411001"), ("AB", "A, , C")]
+    page = ('<div id="dealer-list"><div class="re-storelist-items"><div class="store-name"><h2> Alpha <span>New'
+            '</span></h2></div><div class="re-storelist-addr"><p>12  MG Road,,</p><p>Camp,</p><p>Pune 411001</p>'
+            '<p>ignored</p><a href="tel:1">1</a><a href="mailto:x">m</a></div></div></div>')
+    card = CARD_LAYOUTS["multiline"].parse(page)[3][0]
+    assert (card["name"], card["address"]) == out[0]
