@@ -20,7 +20,7 @@ from outletlens.plans import reports
 from outletlens.sources import captures as C
 from outletlens.sources import seed_csv
 from outletlens.sources import tables as tb
-from outletlens.session import scratch_path
+from outletlens.session import checkpoint_root, scratch_path
 from outletlens.sinks import csv as sink
 from outletlens.streaming import feeds
 
@@ -481,9 +481,13 @@ def near_duplicate_addresses(spark, root):
 
 
 def predict_unknown_states(spark, root):
-    """A predicted state, with its probability, for records the cascade leaves unresolved, learned
-    from resolved records."""
-    rows = cascade_rows(spark, root)
+    """A predicted state, with its probability, for records the cascade leaves unresolved,
+    learned from resolved records.
+
+    Training and prediction both read the resolved records, so they are checkpointed once
+    (to the shared checkpoint folder) instead of running the cascade for each branch."""
+    checkpoint_root(spark)
+    rows = cascade_rows(spark, root).checkpoint()
     model = analytics.train_state_model(rows.where(F.col("stage") != "unknown"))
     unknown = rows.where(F.col("stage") == "unknown")
     predicted = analytics.predict_states(model, unknown)
