@@ -52,6 +52,38 @@ def state_rank(address: Column, term_list: list[str], lowered: Column | None = N
     return F.coalesce(*hits)
 
 
+def _raw_sql_literal(text: str) -> str | None:
+    """``text`` as a raw SQL string literal (no escape processing), or None when it holds
+    both quote characters."""
+    for quote in ("'", '"'):
+        if quote not in text:
+            return f"r{quote}{text}{quote}"
+    return None
+
+
+def _quoted_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def state_rank_expr(address: str, term_list: list[str], lowered: str | None = None) -> Column | None:
+    """:func:`state_rank` for named columns as one SQL ``CASE`` expression, built in a single
+    call instead of several per term; None when a term cannot be written as a raw literal."""
+    addr = _quoted_name(address)
+    low = _quoted_name(lowered) if lowered else None
+    branches = []
+    for i, t in enumerate(term_list):
+        pattern, needle = _raw_sql_literal(phrase_pattern(t)), _raw_sql_literal(t.lower())
+        if pattern is None or needle is None:
+            return None
+        cond = f"{addr} RLIKE {pattern}"
+        if low is not None and t.isascii():
+            cond = f"(octet_length({addr}) <> length({addr}) OR contains({low}, {needle})) AND {cond}"
+        branches.append(f"WHEN {cond} THEN {i + 1}")
+    if not branches:
+        return F.lit(None).cast("int")
+    return F.expr("CASE " + " ".join(branches) + " END")
+
+
 def rank_to_term(rank: Column, term_list: list[str], unknown: str = UNKNOWN) -> Column:
     """The term at a 1-based ``rank`` of ``term_list``, ``unknown`` for a null rank.
 
@@ -96,8 +128,11 @@ def match_state_terms(df: DataFrame, terms: DataFrame, address: str = "address",
     if term_list is not None:
         lowered = "_lowered_" + out
         rank_name = rank or "_rank_" + out
+        rank_col = state_rank_expr(address, term_list, lowered)
+        if rank_col is None:
+            rank_col = state_rank(F.col(address), term_list, lowered=F.col(lowered))
         matched = (df.withColumn(lowered, F.lower(F.col(address)))
-                   .withColumn(rank_name, state_rank(F.col(address), term_list, lowered=F.col(lowered)))
+                   .withColumn(rank_name, rank_col)
                    .withColumn(out, rank_to_term(F.col(rank_name), term_list))
                    .drop(lowered))
         return matched if rank else matched.drop(rank_name)

@@ -140,3 +140,19 @@ def test_heading_and_address_columns_match_layout(spark):
             '<p>ignored</p><a href="tel:1">1</a><a href="mailto:x">m</a></div></div></div>')
     card = CARD_LAYOUTS["multiline"].parse(page)[3][0]
     assert (card["name"], card["address"]) == out[0]
+
+
+def test_rank_expression_matches_column_version(spark):
+    from outletlens.operators.states import state_rank, state_rank_expr
+    # made-up terms, including quotes and regex metacharacters
+    terms = ["Uttar Tesh", "Tesh", "O'Hara", 'Say "Hi"', "A.B (C)", "Ünïcode"]
+    rows = [(1, "12 Road, UTTAR TESH"), (2, "near tesh411001"), (3, "o'hara street"), (4, 'say "hi"!'),
+            (5, "a.b (c)"), (6, "aXb (c)"), (7, "ÜNÏCODE lane"), (8, None), (9, "")]
+    df = spark.createDataFrame(rows, "i int, address string").withColumn("low", F.lower("address"))
+    expr = state_rank_expr("address", terms, "low")
+    assert expr is not None
+    both = df.select("i", expr.alias("a"), state_rank(F.col("address"), terms, F.col("low")).alias("b"))
+    got = sorted((r.i, r.a, r.b) for r in both.collect())
+    assert all(a == b for _, a, b in got)
+    assert [a for _, a, _ in got] == [1, None, 3, 4, 5, None, 6, None, None]
+    assert state_rank_expr("address", ["it's " + '"both"']) is None
