@@ -43,9 +43,12 @@ def option_list_completeness(options: DataFrame) -> DataFrame:
 
 
 def complete_option_lists(options: DataFrame) -> DataFrame:
-    """Rows of lists whose labels are all filled (a label of spaces counts as filled)."""
-    ok = option_list_completeness(options).where("complete").select("list_id")
-    return options.join(ok, "list_id", "left_semi")
+    """Rows of lists whose labels are all filled (a label of spaces counts as filled).
+
+    One captured dropdown is a small group, so a window over ``list_id`` decides it in a
+    single scan and shuffle instead of an aggregate joined back to the options."""
+    complete = F.bool_and(~_empty(F.col("label"))).over(Window.partitionBy("list_id"))
+    return options.withColumn("_complete", complete).where("_complete").drop("_complete")
 
 
 def options_per_list(options: DataFrame) -> DataFrame:
