@@ -63,3 +63,28 @@ def test_each_page_parsed_at_most_once(spark, sf001, monkeypatch):
         before = counter.value
         getattr(jobs, name)(spark, sf001).write.format("noop").mode("overwrite").save()
         assert 0 < counter.value - before <= pages.where(F.col("source") == source).count(), name
+
+
+def _plan(df):
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_filters_reach_the_scan_and_html_stays_in_the_parse(spark, sf001):
+    plan = _plan(jobs.directory_strict_context(spark, sf001))
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert any("EqualTo(source,strict)" in p and "EqualTo(page_kind,dealers)" in p for p in pushed)
+    sections = plan.split("\n\n")
+    assert sections[0].count("MapInArrow") == 1
+    parse_at = next(i for i, sec in enumerate(sections) if "MapInArrow" in sec.split("\n")[0])
+    later_outputs = [line for sec in sections[parse_at + 1:] for line in sec.splitlines()
+                     if line.startswith("Output")]
+    assert later_outputs and not any("html#" in line for line in later_outputs)
+
+
+def test_only_extraction_runs_python(spark, sf001):
+    python_nodes = ("MapInArrow", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+    for name in ("geocode_cascade", "distinct_sightings", "pending_lookups", "dealer_history",
+                 "near_duplicate_addresses", "approx_distinct_dealers_by_state"):
+        plan = _plan(getattr(jobs, name)(spark, sf001))
+        assert not any(node in plan for node in python_nodes), name
