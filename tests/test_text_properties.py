@@ -31,3 +31,26 @@ def test_text_functions_match_python(spark, values):
         assert no_newlines == v.replace("\n", "")
         m = PIN.search(v)
         assert pin == (m.group(1) if m else None), v
+
+
+TERMS = ["Tesh", "Uttar Tesh", "Madhu Pradesh", "Lehar"]
+PIECES = st.sampled_from(["tesh", "TESH", "Tesh", "uttar tesh", "Uttar  Tesh", "madhu pradesh", "MADHU PRADESH",
+                          "Lehar", "lehari", "_", "4", "411001", " ", "\xa0", "　", ",", "-", "े", "é", "Road", "\n"])
+ADDRESSES = st.lists(st.lists(PIECES, max_size=8).map("".join), min_size=1, max_size=40)
+
+
+def _python_state(address):
+    for t in TERMS:
+        if re.search(r"(?<!\w)" + re.escape(t) + r"(?!\w)", address, re.IGNORECASE):
+            return t
+    return "Unknown"
+
+
+@settings(max_examples=12, deadline=None)
+@given(ADDRESSES)
+def test_phrase_match_matches_python(spark, addresses):
+    from outletlens.operators.states import match_state_terms
+    terms = spark.createDataFrame(list(enumerate(TERMS, start=1)), "priority int, term string")
+    df = spark.createDataFrame(list(enumerate(addresses)), "seq long, address string")
+    got = {r.seq: r.state for r in match_state_terms(df, terms).collect()}
+    assert [got[i] for i in range(len(addresses))] == [_python_state(a) for a in addresses]
