@@ -46,3 +46,14 @@ def quarantined_seed_lines(lines: DataFrame) -> DataFrame:
     quotes = F.length(F.col("_text")) - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit("")))
     reason = F.when(quotes % 2 == 1, F.lit("unclosed_quote")).otherwise(F.lit("field_count"))
     return bad.select("line_no", F.col("_text").alias("line"), reason.alias("reason"))
+
+
+def seed_file_lines(spark, path: str) -> DataFrame:
+    """The lines of a seed file as ``line_no, line`` (numbered from 1 in file order), ready for
+    :func:`read_seed_csv`. The file is read whole so its line order is kept; a seed file is a
+    short list of cities. Lines end with ``\\n``; a trailing ``\\r`` stays for the parser."""
+    pieces = spark.read.text(path, wholetext=True).select(F.split(F.col("value"), "\n").alias("p"))
+    lines = pieces.select(F.size("p").alias("_n"), F.posexplode("p").alias("pos", "line"))
+    # a final line end leaves one empty piece, which is not a line
+    trailing = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
+    return lines.where(~trailing).select((F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -56,3 +56,17 @@ def test_ingest_writes_usable_and_quarantine(spark, tmp_path):
     assert [r.capture_seq for r in spark.read.parquet(f"{out}/usable").collect()] == [1]
     assert os.path.isdir(f"{out}/usable/source=strict/run_date=2026-01-05")
     assert sorted(r.capture_seq for r in spark.read.parquet(f"{out}/quarantine").collect()) == [2, 3, 4]
+
+
+def test_seed_file_lines_round_trip(spark, tmp_path):
+    # a made-up seed file with CRLF line ends, a malformed line and a final line end
+    text = ('name_of_city,state_name,Value\r\nAgra ,UTTAR TESH,"Agra , UTTAR TESH"\r\n'
+            'Only,two\r\nGoa Town ,GOA ,"Goa Town , GOA "\r\n')
+    path = tmp_path / "cities.csv"
+    path.write_bytes(text.encode("utf-8"))
+    lines = seed_csv.seed_file_lines(spark, str(path))
+    assert [tuple(r) for r in lines.orderBy("line_no").collect()] == [
+        (1, "name_of_city,state_name,Value\r"), (2, 'Agra ,UTTAR TESH,"Agra , UTTAR TESH"\r'),
+        (3, "Only,two\r"), (4, 'Goa Town ,GOA ,"Goa Town , GOA "\r')]
+    seeds = [tuple(r) for r in seed_csv.read_seed_csv(lines).orderBy("pos").collect()]
+    assert seeds == [(2, "Agra ", "UTTAR TESH", "Agra , UTTAR TESH"), (4, "Goa Town ", "GOA ", "Goa Town , GOA ")]
