@@ -40,10 +40,10 @@ def decode_geocoder_replies(replies: DataFrame, country_code: str = COUNTRY_CODE
 
     Only the reply with the lowest ``response_seq`` counts, even if it failed. An error,
     a body that is not a JSON array, no hits, a first hit of another country or without
-    an address give ``'Unknown'`` for all three; a missing key gives it for that field."""
-    first = (replies.groupBy("query")
-             .agg(F.min_by(F.struct("response_seq", "http_status", "body"), F.col("response_seq")).alias("r"))
-             .select("query", "r.*"))
+    an address give ``'Unknown'`` for all three; a missing key gives it for that field.
+
+    Every reply is decoded where it is read and only the three decoded fields travel through
+    the shuffle that picks each query's first reply, not the reply bodies."""
     hit = F.get(F.from_json(F.col("body"), HITS_SCHEMA), 0)
     address = hit.getField("address")
     ok = (reply_ok(F.col("http_status")) & is_json_array(F.col("body"))
@@ -52,8 +52,11 @@ def decode_geocoder_replies(replies: DataFrame, country_code: str = COUNTRY_CODE
     def field(name):
         return F.when(ok, F.coalesce(address.getField(name), F.lit(UNKNOWN))).otherwise(F.lit(UNKNOWN))
 
-    return first.select("query", field("county").alias("city"), field("state_district").alias("district"),
-                        field("state").alias("state"), "response_seq")
+    decoded = replies.select("query", "response_seq", field("county").alias("city"),
+                             field("state_district").alias("district"), field("state").alias("state"))
+    first = F.min_by(F.struct("city", "district", "state", "response_seq"), F.col("response_seq"))
+    return (decoded.groupBy("query").agg(first.alias("r"))
+            .select("query", "r.city", "r.district", "r.state", "r.response_seq"))
 
 
 def lookup_key(address: Column, suffix: str = KEY_SUFFIX) -> Column:
