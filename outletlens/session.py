@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job here relies on: adaptive execution re-plans joins with measured
 #: sizes (broadcast only below the threshold, skew-split sort-merge joins beyond it),
@@ -41,11 +40,12 @@ def build_session(master: str | None = None, app_name: str = "outletlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job state.
+    """The shared folder for checkpoints, intermediate tables and job state.
 
     Uses the context's checkpoint directory, else ``spark.checkpoint.dir``. When neither is
-    set the session's warehouse folder is used (a shared location on a cluster) and is
-    registered as the checkpoint directory so that ``DataFrame.checkpoint`` works.
+    set the session's warehouse folder is used and registered as the checkpoint directory.
+    A warehouse on a local disk is refused on a cluster, where executors would each write to
+    a disk of their own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor shares: "
+                             f"the warehouse folder {warehouse} is on a local disk")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -64,14 +67,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in local runs."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
+class Workspace:
+    """Intermediate tables of one job run, written as Parquet to the shared checkpoint folder.
 
+    A written table cuts lineage, survives lost executors and has known size. :meth:`drop`
+    removes tables that this workspace wrote itself once nothing reads them any more.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = scratch_path(spark, purpose)
+        self.written: set[str] = set()
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        self.written.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-def is_local_uri(uri: str) -> bool:
-    return uri.startswith("file:") or uri.startswith("/") or "://" not in uri and os.path.isabs(uri)
+    def drop(self, *names: str) -> None:
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for name in self.written.intersection(names):
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(conf).delete(path, True)
+            self.written.discard(name)

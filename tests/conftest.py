@@ -35,12 +35,11 @@ def odd_dir(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8,
-                            extra={"spark.ui.showConsoleProgress": "false"})
+    # the checkpoint folder is fixed when the context starts
+    extra = {"spark.ui.showConsoleProgress": "false",
+             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="outletlens-test-")}
+    session = build_session("local[*]", shuffle_partitions=8, extra=extra)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="outletlens-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
     session.stop()
 
