@@ -11,6 +11,8 @@ Lines are known by their hash until a candidate has to be confirmed, so text is
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ from outletlens.sources.tables import read_table
 
 SHINGLE_CHARS = 16
 #: Two values of each permutation and two values a band: at a similarity of 0.75, lines share
-#: a band with probability 0.997, and at 0.85 with 0.999997.
-PERMUTATIONS = 10
-#: Sketch bits, of 60, in which lines of similarity 0.75 may differ: 7.5 expected, and 4.5 deviations more.
-MOST_APART = 23
+#: a band with probability 0.999, and at 0.85 with 0.99998.
+PERMUTATIONS = 8
+#: Exclusive or with a constant puts evenly spread hashes in another order.
+ORDERS = [int.from_bytes(hashlib.sha256(bytes([k])).digest()[:8], "big", signed=True) for k in range(PERMUTATIONS)]
 #: Shorter lines (headings, brackets, single words) always stay.
 LEAST_CHARS = 10
 
@@ -43,21 +45,16 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Bands, sketch and number of occurrences of each distinct line."""
+    """Bands and number of occurrences of each distinct line."""
     hashed = lines.select("node", F.posexplode(_shingles(F.col("line"))).alias("nth", "shingle")).select(
         "node", "nth", F.xxhash64("shingle").alias("hash"))
-    permuted = [F.xxhash64("hash", F.lit(k)) for k in range(PERMUTATIONS)]
+    permuted = [F.col("hash").bitwiseXOR(F.lit(order)) for order in ORDERS]
     values = hashed.groupBy("node").agg(
         F.sum((F.col("nth") == 0).cast("long")).alias("lines"),
         *[F.min(p).alias(f"low{k}") for k, p in enumerate(permuted)],
         *[F.max(p).alias(f"high{k}") for k, p in enumerate(permuted)])
     bands = [F.xxhash64(F.lit(k), f"low{k}", f"high{(k + 1) % PERMUTATIONS}") for k in range(PERMUTATIONS)]
-    names = [f"{end}{k}" for end in ("low", "high") for k in range(PERMUTATIONS)]
-    bits = [F.shiftleft(F.shiftright(name, 20).bitwiseAND(F.lit(7).cast("long")), 3 * k) for k, name in enumerate(names)]
-    sketch = bits[0]
-    for more in bits[1:]:
-        sketch = sketch.bitwiseOR(more)
-    return values.select("node", "lines", F.array(*bands).alias("bands"), F.array(sketch).alias("sketch"))
+    return values.select("node", "lines", F.array(*bands).alias("bands"))
 
 
 def duplicate_lines(documents: DataFrame) -> DataFrame:
@@ -77,7 +74,7 @@ def duplicate_lines(documents: DataFrame) -> DataFrame:
         items = F.array_distinct(F.transform(_shingles(F.col("line")), lambda x: F.xxhash64(x)))
         return found.dropDuplicates(["node"]).select("node", items.alias("items"))
 
-    groups = similar_groups(nodes, full_sets, MOST_APART, work)
+    groups = similar_groups(nodes, full_sets, work)
     repeated = work.save(nodes.where("lines > 1").select("node").join(groups, "node", "full")
                          .select("node", F.coalesce("component", "node").alias("component")), "repeated")
     places = work.save(lines.select("doc_id", "row_key", "at", "node").join(broadcast_if_small(repeated), "node")
@@ -99,7 +96,7 @@ def drop_duplicate_lines(documents: DataFrame) -> DataFrame:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     text = F.when(F.col(dropped).isNull(), F.col("text")).otherwise(
         F.concat_ws("\n", F.transform(kept, lambda i: F.get(lines, i))))
-    joined = documents.join(broadcast_if_small(found, 100_000), row_key("doc_id", "text") == F.col(key), "left")
+    joined = documents.join(found.hint("shuffle_hash"), row_key("doc_id", "text") == F.col(key), "left")
     return joined.withColumn(lines, F.when(F.col(dropped).isNotNull(), F.split("text", "\n"))).select(
         *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "dropped_lines"],
         F.greatest(F.size(dropped), F.lit(0)).cast("long").alias("dropped_lines"))

@@ -24,12 +24,10 @@ from outletlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERMUTATIONS, BANDS = 30, 20
-#: Sketch bits, of 120, in which sets of similarity 0.75 may differ: 15 expected, and 4.5 deviations more.
-MOST_APART = 35
 SEEDS = np.random.default_rng(20).integers(1, 2**63, PERMUTATIONS, dtype=np.uint64)[:, None]
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SIGNATURES = pa.schema({"doc_id": pa.int64(), "row_key": pa.int64(), "n_shingles": pa.int64(), "node": pa.int64(),
-                        "bands": pa.list_(pa.int64()), "sketch": pa.list_(pa.int64())})
+                        "bands": pa.list_(pa.int64())})
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -59,7 +57,7 @@ def _node(items: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(items.tobytes())).view(np.int64)) if len(items) else None
 
 
-def _signature(items: np.ndarray, block: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
+def _bands(items: np.ndarray, block: int = 1 << 16) -> np.ndarray:
     low, high = np.full(PERMUTATIONS, 2**64 - 1, np.uint64), np.zeros(PERMUTATIONS, np.uint64)
     for at in range(0, len(items), block):
         hashed = _mixed(items[None, at:at + block] ^ SEEDS)
@@ -68,8 +66,7 @@ def _signature(items: np.ndarray, block: int = 1 << 16) -> tuple[np.ndarray, np.
     bands = np.arange(BANDS, dtype=np.uint64)
     for row in values.reshape(-1, BANDS):
         bands = _mixed(bands ^ row) + MIX
-    bits = ((values[None, :] >> np.array([[20], [40]], np.uint64)) & np.uint64(1)) << np.arange(len(values), dtype=np.uint64)
-    return bands.view(np.int64), bits.sum(1, dtype=np.uint64).view(np.int64)
+    return bands.view(np.int64)
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +74,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for text in batch.column(2):
             items = shingles(text.as_py())
-            rows.append((len(items), _node(items), *(_signature(items) if len(items) else (None, None))))
+            rows.append((len(items), _node(items), _bands(items) if len(items) else None))
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), SIGNATURES.types[2:])] if rows else []
         if columns:
             yield pa.record_batch([batch.column(0), batch.column(1), *columns], schema=SIGNATURES)
@@ -101,9 +98,9 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     work = Workspace(documents.sparkSession, "near-duplicates")
     texts = documents.select("doc_id", row_key("doc_id", "text").alias("row_key"), "text")
-    schema = "doc_id long, row_key long, n_shingles long, node long, bands array<long>, sketch array<long>"
+    schema = "doc_id long, row_key long, n_shingles long, node long, bands array<long>"
     signed = work.save(texts.mapInArrow(_sign, schema), "signatures")
-    nodes = work.save(signed.where("node is not null").select("node", "bands", "sketch").dropDuplicates(["node"]), "nodes")
+    nodes = work.save(signed.where("node is not null").select("node", "bands").dropDuplicates(["node"]), "nodes")
 
     def full_sets(needed: DataFrame) -> DataFrame:
         rows = work.save(signed.join(broadcast_if_small(needed), "node").groupBy("node").agg(F.min("row_key").alias("row_key")),
@@ -111,7 +108,7 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
         return (texts.join(broadcast_if_small(rows), "row_key", "left_semi").select("text")
                 .mapInArrow(_full_sets, "node long, items array<long>").dropDuplicates(["node"]))
 
-    groups = similar_groups(nodes, full_sets, MOST_APART, work)
+    groups = similar_groups(nodes, full_sets, work)
     placed = signed.join(groups, "node", "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("component", "node", "row_key").alias("component"),
         F.col("node").isNotNull().alias("linked"))

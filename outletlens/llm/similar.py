@@ -3,11 +3,13 @@
 Sets that agree in one band of their signatures meet in a bucket. To keep large buckets from
 growing into all pairs of their members, links are looked for in two steps:
 
-1. Every member is compared with the smallest member of its bucket, on the full sets. Groups of
-   near copies become one component this way, with one comparison per member and bucket.
-2. In buckets that still hold several components, members outside the smallest member's
-   component are compared with those of other components. A sketch of the signature, tested
-   inside the join, discards pairs that are far apart before they become rows.
+1. Every member is compared with the centre of its bucket, on the full sets. The centre is the
+   member that meets the most others in all its buckets: in a group of near copies, the text that
+   the copies were made from. So most of a group becomes one component with one
+   comparison per member and bucket.
+2. In buckets that still hold several components, members outside the centre's component are
+   compared with those of other components. Bitmaps of the sets, tested inside the join,
+   discard pairs that can't be similar before they become rows.
 
 No candidate is dropped for the size of its bucket, and nothing is gathered per bucket.
 """
@@ -19,12 +21,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outletlens.llm.common import broadcast_if_small
 from outletlens.operators.components import connected_components
 from outletlens.session import Workspace
 
 #: Sets are linked if this many hundredths of their union are common to both.
 LEAST_PERCENT = 75
+#: Size of the bitmaps that are compared before full sets are; a power of two.
+BITMAP_LONGS = 16
 
 
 def _linked(pairs: DataFrame, items: DataFrame) -> DataFrame:
@@ -37,45 +40,62 @@ def _linked(pairs: DataFrame, items: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def similar_groups(nodes: DataFrame, items_of: Callable[[DataFrame], DataFrame], most_apart: int,
-                   work: Workspace) -> DataFrame:
+def _bitmaps(items: DataFrame) -> DataFrame:
+    """``(node, items, bits)``: each set's size, and a bitmap with a bit for each item's hash."""
+    item = items.select("node", F.explode("items").alias("item"))
+    slot, bit = F.shiftright("item", 6).bitwiseAND(F.lit(BITMAP_LONGS - 1)), F.expr("shiftleft(1L, int(item & 63))")
+    words = [F.bit_or(F.when(slot == k, bit).otherwise(F.lit(0).cast("long"))) for k in range(BITMAP_LONGS)]
+    return item.groupBy("node").agg(F.count("*").alias("items"), *[w.alias(f"w{k}") for k, w in enumerate(words)]).select(
+        "node", "items", F.array(*[f"w{k}" for k in range(BITMAP_LONGS)]).alias("bits"))
+
+
+def similar_groups(nodes: DataFrame, items_of: Callable[[DataFrame], DataFrame], work: Workspace) -> DataFrame:
     """``(node, component)`` of all nodes that are linked to another one.
 
-    ``nodes`` is a written table with a distinct ``node`` (long), ``bands`` (an array of hashes,
-    different for different bands) and ``sketch`` (an array of longs) per set. ``items_of`` returns
-    ``(node, items)`` for a table of nodes, ``items`` being the full set as distinct longs.
-    ``most_apart`` is the number of sketch bits in which linked sets may differ.
+    ``nodes`` is a written table with a distinct ``node`` (long) and its ``bands`` (an array of
+    hashes, different for different bands) per set. ``items_of`` returns ``(node, items)`` for a table
+    of nodes, ``items`` being the full set as distinct, evenly spread longs.
     """
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = work.save(members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-                        .where("first <> last").select("bucket", "first"), "buckets")
-    shared = members.join(broadcast_if_small(buckets), "bucket")
-    pairs = work.save(shared.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(),
-                      "pairs")
-    needed = work.save(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "needed")
-    items = work.save(items_of(needed), "items")
-    links = work.save(_linked(pairs, items), "links")
-    groups = work.save(connected_components(links, work), "groups")
-
-    placed = shared.join(groups, "node", "left").select(
-        "bucket", "node", "first", F.coalesce("component", "node").alias("component"))
-    home = placed.where("node = first").select("bucket", F.col("component").alias("home"))
-    outside = placed.join(home, "bucket").where("component <> home and node <> first")
-    outsiders = work.save(outside.join(nodes.select("node", "sketch"), "node")
-                          .select("bucket", "node", "component", "home", "sketch"), "outsiders")
-    open_buckets = outsiders.select("bucket").distinct()
-    others = (placed.where("node <> first").join(open_buckets, "bucket").join(nodes.select("node", "sketch"), "node")
-              .select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"),
-                      F.col("sketch").alias("other_sketch")))
-    width = (nodes.select(F.size("sketch")).first() or [0])[0]
-    apart = sum((F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("other_sketch", F.lit(k))))
-                 for k in range(width)), F.lit(0))
-    near = (outsiders.join(others, "bucket")
-            .where((F.col("component") != F.col("other_component")) & (apart <= most_apart)
-                   & ((F.col("other_component") == F.col("home")) | (F.col("node") < F.col("other"))))
-            .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
-    late = work.save(_linked(near.join(pairs, ["a", "b"], "left_anti"), items), "late-links")
+    buckets = work.save(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+                                                      F.count("*").alias("size"))
+                        .where("low <> high").select("bucket", "size"), "buckets")
+    shared = work.save(members.join(buckets.hint("shuffle_hash"), "bucket"), "shared")
+    met = shared.groupBy("node").agg(F.sum("size").alias("met"))
+    centres = shared.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("top")).select(
+        "bucket", F.col("top.node").alias("centre"))
+    placed = work.save(shared.join(centres, "bucket").select("bucket", "node", "centre"), "placed")
+    pairs = work.save(placed.where("node <> centre").select(F.greatest("node", "centre").alias("a"),
+                                                            F.least("node", "centre").alias("b")).distinct(), "pairs")
+    items = work.save(items_of(work.save(placed.select("node").distinct(), "needed")), "items")
+    groups = work.save(connected_components(_linked(pairs, items), work), "groups")
+    across = work.save(_across(placed, groups, nodes.join(work.save(_bitmaps(items), "bitmaps"), "node"))
+                       .join(pairs, ["a", "b"], "left_anti"), "across")
+    late = work.save(_linked(across, items), "late-links")
     if late.isEmpty():
         return groups
     again = Workspace(work.spark, "late-groups")
     return again.save(connected_components(late.union(groups.select("node", "component")), again), "groups")
+
+
+def _across(placed: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` that meet in a bucket, lie in different components and may be similar.
+
+    One of the two is outside the component of the bucket's centre, so a bucket that is one
+    component but for a few members makes few pairs.
+    """
+    rows = placed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    home = rows.where("node = centre").select("bucket", F.col("component").alias("home"))
+    rows = rows.where("node <> centre").join(home, "bucket").join(sets, "node")
+    outside = rows.where("component <> home").select("bucket", "node", "component", "home", "items", "bits", "bands")
+    others = rows.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "items", "bits", "bands")])
+    # sets with this share in common differ in at most so many items, and bitmaps in no more bits
+    both = F.col("items") + F.col("other_items")
+    differing = sum((F.bit_count(F.get("bits", F.lit(k)).bitwiseXOR(F.get("other_bits", F.lit(k))))
+                     for k in range(BITMAP_LONGS)), F.lit(0))
+    return (outside.join(others, "bucket")
+            .where((F.col("component") != F.col("other_component"))
+                   & ((F.col("other_component") == F.col("home")) | (F.col("node") < F.col("other_node")))
+                   & (differing * (100 + LEAST_PERCENT) <= both * (100 - LEAST_PERCENT))
+                   & (F.array_min(F.array_intersect("bands", "other_bands")) == F.col("bucket")))  # once, not per bucket
+            .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")))
