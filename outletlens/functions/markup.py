@@ -79,15 +79,14 @@ class Element:
     def text_nodes(self) -> list[str]:
         """Descendant text nodes in document order."""
         out: list[str] = []
-        self._collect(out)
-        return out
-
-    def _collect(self, out: list[str]) -> None:
-        for child in self.children:
-            if isinstance(child, Element):
-                child._collect(out)
+        stack = self.children[::-1]
+        while stack:
+            node = stack.pop()
+            if isinstance(node, Element):
+                stack.extend(reversed(node.children))
             else:
-                out.append(child)
+                out.append(node)
+        return out
 
     def text(self) -> str:
         """All descendant text joined with nothing."""
@@ -99,8 +98,28 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        self.pieces: list[str] = []
+
+    def end_text(self, *_):
+        """Close the text node being read: the tokenizer hands out text with a bare ``<`` in pieces."""
+        if self.pieces:
+            self.stack[-1].children.append("".join(self.pieces))
+            self.pieces = []
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = end_text
+
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...]>``, whatever it holds; the tokenizer refuses unknown names."""
+        self.end_text()
+        end = self.rawdata.find("]>", i)
+        return end + 2 if end >= 0 else self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    def close(self):
+        super().close()
+        self.end_text()
 
     def handle_starttag(self, tag, attrs):
+        self.end_text()
         parent = self.stack[-1]
         values = {}
         for name, value in attrs:
@@ -116,6 +135,7 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        self.end_text()
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
@@ -123,10 +143,8 @@ class _TreeBuilder(HTMLParser):
         # a stray end tag closes nothing
 
     def handle_data(self, data):
-        current = self.stack[-1]
-        if current.tag in RAW_TEXT_TAGS:
-            return
-        current.children.append(data)
+        if self.stack[-1].tag not in RAW_TEXT_TAGS:
+            self.pieces.append(data)
 
 
 def parse_html(html: str) -> Element:

@@ -37,7 +37,7 @@ def merge_into_master(exports: DataFrame, master: DataFrame | None = None) -> Da
     return (rows.groupBy("source", *KEY)
             .agg(latest.alias("_v"), F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run"),
                  F.max_by("row_id", F.struct("last_run", "row_id")).alias("last_row_id"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("_runs")))).alias("run_dates"))
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("_runs")))).alias("run_dates"))
             .select("source", *KEY, *[F.col(f"_v.{v}").alias(v) for v in VALUES], "first_run", "last_run",
                     F.size("run_dates").cast("bigint").alias("runs"), "last_row_id", "run_dates"))
 

@@ -102,11 +102,12 @@ def _match_by_join(df: DataFrame, terms: DataFrame, address: str, key: str, out:
     word_split = r"[^\p{L}\p{N}_]+"
     vocab = terms.select(
         "priority", "term",
-        F.lower(F.regexp_extract("term", rf"^({WORD}+)", 1)).alias("_first"),
+        F.lower(F.regexp_extract("term", rf"({WORD}+)", 1)).alias("_first"),
         phrase_pattern_col(F.col("term")).alias("_pattern"),
-    ).where(F.col("_first") != "")
-    words = df.select(key, address,
-                      F.explode(F.array_distinct(F.split(F.lower(F.col(address)), word_split))).alias("_first"))
+    ).where("term is not null")
+    # terms are looked up by the first word in them; those without any word by the empty string
+    found = F.array_union(F.split(F.lower(F.col(address)), word_split), F.array(F.lit("")))
+    words = df.select(key, address, F.explode(found).alias("_first"))
     hits = (words.join(vocab, "_first")
             .where(F.expr(f"`{address}` rlike _pattern"))
             .groupBy(key).agg(F.min_by("term", "priority").alias(out)))

@@ -298,7 +298,10 @@ def publish(run: DirectoryRun, captures: DataFrame, out_dir: str) -> list[str]:
         for name in empty:
             sink.write_header_only(spark, f"{files}/file_name={name}", run.header)
         for name, report in run.reports.items():
-            report.write.mode("overwrite").parquet(f"{out_dir}/reports/{name}")
+            # a report of another profile or day stays as it is
+            keys = [c for c in ("source", "run_date") if c in report.columns]
+            (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys)
+             .parquet(f"{out_dir}/reports/{name}"))
     finally:
         for df in held:
             df.unpersist()

@@ -77,8 +77,9 @@ def write_single_csv(df: DataFrame, path: str, header: dict, order: str | None =
                      line_sep: str = "\n") -> None:
     """Write ``df`` as one CSV file (one part under ``path``), rows in ``order``, replacing
     what an earlier run wrote there. An empty input still gets its header."""
-    ordered = df.orderBy(order) if order else df
-    (ordered.select(*_labelled(df, header)).coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
+    one = df.repartition(1)
+    ordered = one.sortWithinPartitions(order) if order else one
+    (ordered.select(*_labelled(df, header)).write.mode("overwrite").options(**CSV_OPTIONS)
      .option("lineSep", line_sep).csv(path))
 
 

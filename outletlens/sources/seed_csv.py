@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 #: Header line of the seed file.
 SEED_HEADER = "name_of_city,state_name,Value"
 
-_QUOTED = r'"((?:[^"]|"")*)"'
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
 _PLAIN = r'((?:[^",][^,]*)?)'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 #: A line of exactly three fields; groups (2k+1, 2k+2) are field k quoted / unquoted.
