@@ -27,7 +27,7 @@ ORDER = 3
 SYMBOLS = 48
 #: The training sample: texts per language and characters of each. Both bound the model's
 #: input, whatever the size of the corpus; predictions read whole texts.
-SAMPLE_TEXTS, SAMPLE_CHARS = 1500, 4000
+SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 4000
 UNDETERMINED = "und"
 
 
