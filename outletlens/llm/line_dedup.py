@@ -32,8 +32,8 @@ LEAST_CHARS = 10
 
 
 def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(
-        line, F.lit(rf"(?:^|[^\p{{Lu}}\p{{Ll}}\p{{N}}])(?=(.{{1,{SHINGLE_CHARS}}}))"), F.lit(1))
+    # each match takes the characters ahead, then moves past the word and the character after it
+    return F.regexp_extract_all(line, F.lit(rf"(?=(.{{1,{SHINGLE_CHARS}}}))[\p{{Lu}}\p{{Ll}}\p{{N}}]*+.?"), F.lit(1))
 
 
 def _lines(documents: DataFrame) -> DataFrame:

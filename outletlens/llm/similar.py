@@ -57,9 +57,7 @@ def similar_groups(nodes: DataFrame, items_of: Callable[[DataFrame], DataFrame],
     of nodes, ``items`` being the full set as distinct, evenly spread longs.
     """
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = work.save(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                                      F.count("*").alias("size"))
-                        .where("low <> high").select("bucket", "size"), "buckets")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = work.save(members.join(buckets.hint("shuffle_hash"), "bucket"), "shared")
     met = shared.groupBy("node").agg(F.sum("size").alias("met"))
     centres = shared.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("top")).select(
