@@ -1,7 +1,8 @@
 """Near-duplicate lines: one line of each group of similar ones stays.
 
-A line is the set of its character shingles: ``SHINGLE_CHARS`` characters from each place where a
-word starts. In scripts that don't separate words every character starts one. Signatures hold
+A line is the set of its character shingles: ``SHINGLE_BYTES`` bytes of UTF-8 from each place where
+a word starts, which is after white space, punctuation and digits. Characters of three or more bytes,
+as in scripts that don't separate words, each start one. Signatures hold
 the smallest and largest hash under several permutations; two of them make a band. Candidates
 are confirmed by the exact Jaccard similarity of their shingle sets, and links are joined to
 groups by :func:`outletlens.operators.components.connected_components`.
@@ -21,7 +22,9 @@ from outletlens.llm.similar import similar_groups
 from outletlens.session import Workspace
 from outletlens.sources.tables import read_table
 
-SHINGLE_CHARS = 16
+SHINGLE_BYTES = 16
+#: The last byte of those after which a word starts, and the first of those that start one themselves.
+LAST_BREAK, FIRST_WIDE = b"@", b"\xe0"
 #: Two values of each permutation and two values a band: at a similarity of 0.75, lines share
 #: a band with probability 0.999, and at 0.85 with 0.99998.
 PERMUTATIONS = 8
@@ -31,9 +34,24 @@ ORDERS = [int.from_bytes(hashlib.sha256(bytes([k])).digest()[:8], "big", signed=
 LEAST_CHARS = 10
 
 
-def _shingles(line: Column) -> Column:
-    # each match takes the characters ahead, then moves past the word and the character after it
-    return F.regexp_extract_all(line, F.lit(rf"(?=(.{{1,{SHINGLE_CHARS}}}))[\p{{Lu}}\p{{Ll}}\p{{N}}]*+.?"), F.lit(1))
+def _shingle_rows(lines: DataFrame) -> DataFrame:
+    """``(node, at, shingle)``: a row for each shingle of each line, ``at`` from 1.
+
+    Bytes, unlike characters, are reached without reading the line from its start.
+    """
+    text, at = F.col("text"), F.col("at")
+    places = lines.select("node", F.col("line").cast("binary").alias("text")).select(
+        "node", "text", F.explode(F.sequence(F.lit(1), F.octet_length("text"))).alias("at"))
+    starts = (at == 1) | (F.substr(text, at - 1, F.lit(1)) <= F.lit(LAST_BREAK)) | (F.substr(text, at, F.lit(1)) >= F.lit(FIRST_WIDE))
+    return places.where(starts).select("node", "at", F.substr(text, at, F.lit(SHINGLE_BYTES)).alias("shingle"))
+
+
+def _shingle_set(line: Column) -> Column:
+    """The hashes of the shingles of :func:`_shingle_rows` in one array."""
+    by_byte = F.decode(line.cast("binary"), "ISO-8859-1")  # one character for each byte
+    # each match takes the bytes ahead, then moves on to the next start
+    pattern = rf"(?s)(?=(.{{1,{SHINGLE_BYTES}}}))(?:[^\x00-@][A-\xDF]*+)?[\x00-@]?"
+    return F.array_distinct(F.transform(F.regexp_extract_all(by_byte, F.lit(pattern), F.lit(1)), lambda x: F.xxhash64(x)))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -46,11 +64,10 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """Bands and number of occurrences of each distinct line."""
-    hashed = lines.select("node", F.posexplode(_shingles(F.col("line"))).alias("nth", "shingle")).select(
-        "node", "nth", F.xxhash64("shingle").alias("hash"))
+    hashed = _shingle_rows(lines).select("node", "at", F.xxhash64("shingle").alias("hash"))
     permuted = [F.col("hash").bitwiseXOR(F.lit(order)) for order in ORDERS]
     values = hashed.groupBy("node").agg(
-        F.sum((F.col("nth") == 0).cast("long")).alias("lines"),
+        F.sum((F.col("at") == 1).cast("long")).alias("lines"),
         *[F.min(p).alias(f"low{k}") for k, p in enumerate(permuted)],
         *[F.max(p).alias(f"high{k}") for k, p in enumerate(permuted)])
     bands = [F.xxhash64(F.lit(k), f"low{k}", f"high{(k + 1) % PERMUTATIONS}") for k in range(PERMUTATIONS)]
@@ -71,8 +88,7 @@ def duplicate_lines(documents: DataFrame) -> DataFrame:
 
     def full_sets(needed: DataFrame) -> DataFrame:
         found = lines.join(broadcast_if_small(needed), "node").select("node", "line")
-        items = F.array_distinct(F.transform(_shingles(F.col("line")), lambda x: F.xxhash64(x)))
-        return found.dropDuplicates(["node"]).select("node", items.alias("items"))
+        return found.dropDuplicates(["node"]).select("node", _shingle_set(F.col("line")).alias("items"))
 
     groups = similar_groups(nodes, full_sets, work)
     repeated = work.save(nodes.where("lines > 1").select("node").join(groups, "node", "full")

@@ -1,6 +1,5 @@
 """Near-duplicate documents and lines against exact all-pairs comparison."""
 
-import re
 from collections import Counter, defaultdict
 
 from outletlens.llm import line_dedup, near_duplicates
@@ -52,13 +51,30 @@ def test_documents_without_words_and_clashing_columns(spark):
     assert near_duplicates.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def line_shingles(line):
+    text = line.encode()
+    return {text[k:k + 16] for k in range(len(text)) if k == 0 or text[k - 1] < ord("A") or text[k] >= 0xE0}
+
+
+def test_both_forms_of_line_shingles_agree(spark):
+    # made-up lines in several scripts, with digits, long words and wide characters
+    lines = ["a line of plain words, repeated words", "été à la plage: 12 €", "これは長い行の例です。", "строка на другом языке",
+             "x" * 50, "  1234567890--==", "tab\tand\rreturn “quoted”", "🙂🙂 ok 🙂"]
+    df = spark.createDataFrame(list(enumerate(lines)), "node long, line string")
+    rows = defaultdict(set)
+    for r in line_dedup._shingle_rows(df).collect():
+        rows[r.node].add(bytes(r.shingle))
+    assert [rows[k] for k in range(len(lines))] == [line_shingles(line) for line in lines]
+    sizes = df.select("node", line_dedup._shingle_set(df.line).alias("items")).collect()
+    assert {r.node: len(r["items"]) for r in sizes} == {k: len(v) for k, v in rows.items()}
+
+
 def test_one_line_of_each_group_stays(spark, root, table):
     rows = table("documents", "doc_id", "text")
     places = sorted((i is None, i or 0, at, line.strip(" ")) for i, text in rows
                     for at, line in enumerate((text or "").split("\n")) if len(line.strip(" ")) >= line_dedup.LEAST_CHARS)
     lines = sorted({p[3] for p in places})
-    starts = [[m.end() for m in re.finditer(r"^|[^\w]|_", line)] for line in lines]
-    sets = [{line[k:k + line_dedup.SHINGLE_CHARS] for k in at if line[k:]} for line, at in zip(lines, starts)]
+    sets = [line_shingles(line) for line in lines]
     group = dict(zip(lines, exact_groups(sets)))
     first, dropped = {}, defaultdict(set)
     for unnamed, doc_id, at, line in places:
