@@ -12,6 +12,8 @@ Parquet scan prunes rows and columns; Catalyst cannot see through ``mapInArrow``
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -82,8 +84,8 @@ def explode_cards(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 
 def record_seq(capture_seq="capture_seq", card_pos="card_pos"):
-    """Encounter order of a card: ``capture_seq * 2^20 + card_pos``."""
-    return F.col(capture_seq) * F.lit(1 << 20) + F.col(card_pos).cast("bigint")
+    """Encounter order of a card: ``capture_seq * 2^31 + card_pos``, a decimal that holds any two of them."""
+    return F.col(capture_seq).cast("decimal(20,0)") * F.lit(Decimal(1 << 31)) + F.col(card_pos)
 
 
 def extract_cards(captures: DataFrame, layout_name: str) -> DataFrame:

@@ -20,8 +20,9 @@ from outletlens.plans import reports
 from outletlens.sources import captures as C
 from outletlens.sources import seed_csv
 from outletlens.sources import tables as tb
-from outletlens.session import checkpoint_root, scratch_path
+from outletlens.session import checkpoint_root, output_path, scratch_path
 from outletlens.sinks import csv as sink
+from outletlens.sinks import manifest
 from outletlens.streaming import feeds
 
 DEALER_PAGE = ["capture_seq", "source", "run_date", "seed_id", "state", "city", "place", "outlet_type",
@@ -212,8 +213,11 @@ def drop_placeholder_options(spark, root):
 
 
 def complete_option_lists(spark, root):
-    """Dropdown lists accepted only when none of their labels is empty."""
-    return seeds.complete_option_lists(tb.menu_options(spark, root)).select(*OPTION_COLUMNS)
+    """Dropdown lists accepted only when none of their labels is empty; the ids of the others are
+    written to the ``rejected_lists`` output."""
+    options = tb.menu_options(spark, root)
+    seeds.rejected_option_lists(options).write.mode("overwrite").parquet(output_path(spark, root, "rejected_lists"))
+    return seeds.complete_option_lists(options).select(*OPTION_COLUMNS)
 
 
 def expand_seeds(spark, root):
@@ -232,14 +236,16 @@ def slice_states(spark, root):
 
 
 def read_seed_csv(spark, root):
-    """Seed cities parsed from the seed file's lines, spaces kept; malformed lines go to
-    quarantine."""
-    return seed_csv.read_seed_csv(tb.seed_csv_lines(spark, root))
+    """Seed cities parsed from the seed file's lines, spaces kept; malformed lines are written to
+    the ``seed_quarantine`` output with the reason."""
+    lines = tb.seed_csv_lines(spark, root)
+    seed_csv.quarantined_seed_lines(lines).write.mode("overwrite").parquet(output_path(spark, root, "seed_quarantine"))
+    return seed_csv.read_seed_csv(lines)
 
 
 def build_search_keys(spark, root, run_date: dt.date = dt.date(2026, 1, 5)):
     """Search text, lower-case city key and file date text for each seed city."""
-    seeds_df = read_seed_csv(spark, root)
+    seeds_df = seed_csv.read_seed_csv(tb.seed_csv_lines(spark, root))
     return seeds_df.select(
         "pos", T.search_text(F.col("name_of_city"), F.col("state_name")).alias("search_text"),
         F.lower(T.strip_text(F.col("name_of_city"))).alias("city_key"),
@@ -248,7 +254,7 @@ def build_search_keys(spark, root, run_date: dt.date = dt.date(2026, 1, 5)):
 
 def seed_vocabulary_mismatch(spark, root):
     """Seed states whose spelling matches no vocabulary term, with how many seeds use them."""
-    seeds_df = read_seed_csv(spark, root).select(T.strip_text(F.col("state_name")).alias("state"))
+    seeds_df = seed_csv.read_seed_csv(tb.seed_csv_lines(spark, root)).select(T.strip_text(F.col("state_name")).alias("state"))
     terms = tb.state_terms(spark, root).select(F.lower("term").alias("_t")).distinct()
     counted = seeds_df.groupBy("state").agg(F.count(F.lit(1)).alias("seeds"))
     return (counted.join(terms, F.lower(counted["state"]) == terms["_t"], "left_anti")
@@ -286,8 +292,10 @@ def resume_pending_seeds(spark, root):
 
 
 def ingest_captures(spark, root):
-    """Every captured page with whether it is usable and, if not, why."""
-    checked = C.ingest_captures(_captures(spark, root))
+    """Every captured page with whether it is usable and, if not, why. Usable pages and the
+    quarantine are written to the ``captures`` output, each run in partitions of its own."""
+    checked = C.ingest_captures(tb.read_table(spark, root, "page_captures"))
+    C.write_ingested(checked, output_path(spark, root, "captures"))
     return checked.select("capture_seq", "source", "page_kind", "usable", "reason")
 
 
@@ -516,15 +524,23 @@ def dealer_history(spark, root):
 
 def export_dated_csv(spark, root, out_dir: str | None = None):
     """Write every profile's cleaned rows as dated files and return the rows of the first
-    file (lowest source and run date) as read back, numbered in file order."""
+    file with any (lowest source and run date) as read back, numbered in file order.
+
+    A run without cleaned rows gets a file with just the header. Running again replaces the files."""
     rows = cascade_rows(spark, root)
-    out_dir = out_dir or scratch_path(spark, "dated-exports")
+    out_dir = out_dir or output_path(spark, root, "dated_exports")
     header = {"name": "Showroom Name", "address": "Address", "search_city": "City", "state": "State"}
     sink.write_dated_csv(rows, out_dir, F.concat(F.col("source"), F.lit("_showrooms")), header)
-    # the first file's name from the records themselves (a top-1 over a pruned scan), not
-    # from a second evaluation of the cascade
-    named = dedup.drop_blank_names(_sightings(spark, root, ["source", "run_date", "name"]))
-    first = named.select("source", "run_date").orderBy("source", "run_date").limit(1).collect()
+    # file names come from the records themselves, one short row per profile and run, not from a
+    # second evaluation of the cascade
+    named = F.count_if(F.col("name") != "").alias("named")
+    runs = (_sightings(spark, root, ["source", "run_date", "name"]).where("source is not null and run_date is not null")
+            .groupBy("source", "run_date").agg(named).orderBy("source", "run_date").collect())
+    first = [r for r in runs if r["named"]]
+    for r in runs:
+        if not r["named"]:
+            name = f"{r['source']}_showrooms_{r['run_date'].strftime('%d-%m-%Y')}.csv"
+            sink.write_header_only(spark, f"{out_dir}/file_name={name}", header)
     if not first:
         return spark.createDataFrame([], "row_no bigint, showroom_name string, address string, city string, "
                                          "state string")
@@ -535,6 +551,11 @@ def export_dated_csv(spark, root, out_dir: str | None = None):
                          zip(["showroom_name", "address", "city", "state"], header.values())])
 
 
+def export_manifest(spark, root, out_dir: str | None = None):
+    """Write every dated export file anew and return the manifest of their rows, bytes and checksums."""
+    return manifest.write_with_manifest(tb.directory_exports(spark, root), out_dir or output_path(spark, root, "exports"))
+
+
 def export_fixed_csv(spark, root, out_dir: str | None = None):
     """Write the first run's paged-profile list as ``paged_dealers.csv`` (CRLF rows,
     duplicates kept) and return its rows as read back, numbered from 0."""
@@ -544,7 +565,7 @@ def export_fixed_csv(spark, root, out_dir: str | None = None):
     first = fetched.agg(F.min("run_date").alias("d")).collect()[0]["d"]
     run = D.directory_paged_context(captures.where(F.col("run_date") == F.lit(first)) if first
                                     else captures.limit(0))
-    out_dir = out_dir or scratch_path(spark, "fixed-exports")
+    out_dir = out_dir or output_path(spark, root, "fixed_exports")
     path = f"{out_dir}/paged_dealers.csv"
     sink.write_single_csv(run.directory, path, run.header, order="seq", line_sep="\r\n")
     back = sink.read_csv(spark, path, list(run.header.values()), line_sep="\r\n")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from outletlens.operators.attempts import attempt_limit, first_successful_attempt
 from outletlens.operators.extract import parse_pages_any
 from outletlens.operators.geocode import is_json_array, reply_ok
+from outletlens.operators.layouts import FETCH_FAILED, OK
 
 SEARCH = ["source", "run_date", "seed_id"]
 
@@ -33,18 +34,23 @@ def search_attempts(captures: DataFrame) -> DataFrame:
 
 
 def run_summary(captures: DataFrame) -> DataFrame:
+    """Pages are parsed once and counted per attempt, then per search, then per run."""
     status = capture_status(captures)
-    per_run = status.groupBy("source", "run_date").agg(
+    attempts = status.groupBy(*SEARCH, "attempt").agg(
         F.count(F.lit(1)).alias("captures"),
-        F.count_if(F.col("status") != "ok").alias("failed"),
-        F.count_distinct("seed_id").alias("searches"),
-        F.sum("cards").cast("bigint").alias("cards"),
-        F.count_distinct("state").alias("states_visited"))
-    exhausted = (search_attempts(captures).groupBy("source", "run_date")
-                 .agg(F.count_if(F.col("kept_attempt").isNull()).alias("exhausted")))
-    return per_run.join(exhausted, ["source", "run_date"], "left").select(
-        "source", "run_date", "captures", "failed", "searches",
-        F.coalesce("exhausted", F.lit(0)).cast("bigint").alias("exhausted"), "cards", "states_visited")
+        F.count_if(F.col("status") != OK).alias("failed"),
+        F.bool_or(F.col("status") == FETCH_FAILED).alias("lost"),
+        F.sum("cards").alias("cards"),
+        F.collect_set("state").alias("states"))
+    good = (F.col("attempt") <= attempt_limit()) & ~F.col("lost")
+    searches = attempts.groupBy(*SEARCH).agg(
+        *[F.sum(c).alias(c) for c in ("captures", "failed", "cards")],
+        F.coalesce(F.bool_or(good), F.lit(False)).alias("kept"),
+        F.array_distinct(F.flatten(F.collect_set("states"))).alias("states"))
+    return searches.groupBy("source", "run_date").agg(
+        F.sum("captures").alias("captures"), F.sum("failed").alias("failed"), F.count("seed_id").alias("searches"),
+        F.count_if(~F.col("kept")).alias("exhausted"), F.sum("cards").alias("cards"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("states")))).cast("bigint").alias("states_visited"))
 
 
 def resume_pending_seeds(captures: DataFrame) -> DataFrame:

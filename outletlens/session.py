@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def output_path(spark: SparkSession, root: str, name: str) -> str:
+    """The folder for a job's written results: the same one each time it runs over dataset ``root``.
+
+    It lies under ``spark.outletlens.output.dir``, or where that is unset, under the checkpoint root.
+    """
+    base = spark.conf.get("spark.outletlens.output.dir", None) or f"{checkpoint_root(spark)}/outputs"
+    dataset = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/{dataset}/{name}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one job run's state."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"

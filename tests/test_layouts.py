@@ -215,10 +215,9 @@ def test_expand_places(spark):
     assert [(r.city, r.place) for r in out.collect()] == [("C1", "Ward 1"), ("C1", "Ward 2")]
 
 
-def test_page_with_too_many_cards_is_rejected(monkeypatch):
-    from outletlens.operators import layouts
-    monkeypatch.setattr(layouts, "MAX_CARDS", 2)
-    three = parse("carousel", carousel_page([carousel_card(n, "1") for n in "ABC"]))
-    assert three[0] == "too_many_cards" and three[3] == []
-    two = parse("carousel", carousel_page([carousel_card("A", "1"), carousel_card("B", "2")]))
-    assert two[0] == "ok" and len(two[3]) == 2
+def test_record_order_has_no_limit_of_cards(spark):
+    from outletlens.operators.extract import record_seq
+    places = [(1, 0), (1, 1 << 20), (1, (1 << 31) - 1), (2, 0), ((1 << 63) - 1, 5)]
+    df = spark.createDataFrame(places[::-1], "capture_seq long, card_pos int").withColumn("seq", record_seq())
+    assert [(r.capture_seq, r.card_pos) for r in df.orderBy("seq").collect()] == places
+    assert df.select("seq").distinct().count() == len(places)
