@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from outletlens.functions import text as T
 from outletlens.operators import analytics, attempts, dedup, extract, geocode, history, seeds, states
 from outletlens.plans import directories as D
-from outletlens.plans import reports
+from outletlens.plans import profiles, reports
 from outletlens.sources import captures as C
 from outletlens.sources import seed_csv
 from outletlens.sources import tables as tb
@@ -424,6 +424,11 @@ def run_summary(spark, root):
     return reports.run_summary(_captures(spark, root))
 
 
+def directory_all_profiles_summary(spark, root):
+    """Per profile and run: directory rows, distinct dealers and which step gave their states."""
+    return profiles.all_profiles_summary(_captures(spark, root), tb.state_terms(spark, root), tb.geocoder_replies(spark, root))
+
+
 def unsearched_seeds(spark, root):
     """Seeds offered by a run's dropdowns (state and city) that no dealer page of that profile
     and run searched: the part of a crawl still to do, or lost."""
