@@ -120,3 +120,33 @@ def apply_run(spark, master_dir: str, run_exports: DataFrame) -> str:
     target = f"{master_dir}/version={(versions[-1] + 1) if versions else 1}"
     merged.write.mode("errorifexists").parquet(target)
     return target
+
+
+def _numbers(changes: DataFrame, exports: DataFrame, change: str, day: str) -> DataFrame:
+    """Phone numbers (ten digits) that one dealer alone has among those with ``change``, and that dealer."""
+    dealers = changes.where(F.col("change") == change).select("source", "run_date", "previous_run", *KEY)
+    phones = exports.select(F.col("source").alias("_s"), F.col("run_date").alias("_day"), *[F.col(k).alias(f"_{k}") for k in KEY],
+                            F.explode(F.split("phone", " / ")).alias("_part"))
+    same = F.col("source").eqNullSafe(F.col("_s")) & (F.col(day) == F.col("_day"))
+    for k in KEY:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    digits = F.regexp_replace("_part", "[^0-9]", "")
+    found = (dealers.join(phones, same).where(F.length(digits) >= 10)
+             .select("source", "run_date", "previous_run", F.right(digits, F.lit(10)).alias("number"), F.struct(*KEY).alias("dealer")))
+    return (found.distinct().groupBy("source", "run_date", "previous_run", "number")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("dealer").alias(change)).where("_n = 1").drop("_n"))
+
+
+def moved_dealers(exports: DataFrame) -> DataFrame:
+    """Dealers that moved or were renamed between a run and the one before it.
+
+    A removed and an added dealer are the same one if they share a phone number that no other
+    removed or added dealer of that run has."""
+    changes = changes_between_runs(exports)
+    pairs = _numbers(changes, exports, "removed", "previous_run").join(
+        _numbers(changes, exports, "added", "run_date"), ["source", "run_date", "previous_run", "number"])
+    old, new = F.col("removed"), F.col("added")
+    return pairs.select("source", "run_date", "previous_run", old["showroom_name"].alias("old_name"), old["address"].alias("old_address"),
+                        new["showroom_name"].alias("new_name"), new["address"].alias("new_address")).distinct().select(
+        "*", (~F.col("old_name").eqNullSafe(F.col("new_name"))).alias("name_changed"),
+        (~F.col("old_address").eqNullSafe(F.col("new_address"))).alias("address_changed"))

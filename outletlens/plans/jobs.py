@@ -522,6 +522,16 @@ def export_changes_between_runs(spark, root):
     return history.changes_between_runs(tb.directory_exports(spark, root))
 
 
+def moved_dealers(spark, root):
+    """Dealers that moved or were renamed between two runs, known by a phone number of their own."""
+    return history.moved_dealers(tb.directory_exports(spark, root))
+
+
+def market_coverage_by_city(spark, root):
+    """Current dealers of every profile in every city, beside those of its rivals."""
+    return reports.market_coverage(tb.directory_exports(spark, root))
+
+
 def dealer_history(spark, root):
     """Validity intervals of each dealer's contact and location values across export runs."""
     return history.dealer_history(tb.directory_exports(spark, root))

@@ -128,3 +128,24 @@ def unsearched_seeds(seeds: DataFrame, captures: DataFrame) -> DataFrame:
     keyed = seeds.withColumn("_state", key("state")).withColumn("_city", key("city"))
     return (keyed.join(searched, ["source", "run_date", "_state", "_city"], "left_anti")
             .select("source", "run_date", "state_pos", "state", "city_pos", "city"))
+
+
+def market_coverage(exports: DataFrame) -> DataFrame:
+    """Per city and profile: its current dealers (those of its latest run) and those of all rivals.
+
+    Each city has a row for every profile, with 0 dealers where it has none. The profiles, one
+    short row each, are read once to know them all."""
+    from outletlens.functions.text import strip_text
+
+    latest = exports.where("source is not null").groupBy("source").agg(F.max("run_date").alias("run_date"))
+    sources = sorted(r["source"] for r in latest.collect())
+    place = {c: F.lower(strip_text(F.col(c))) for c in ("state", "city")}
+    current = exports.join(latest, ["source", "run_date"]).select(
+        "source", F.struct("showroom_name", "address").alias("dealer"), *[p.alias(c) for c, p in place.items()])
+    known = current.where(~F.col("state").isin("", "unknown") & ~F.col("city").isin("", "unknown"))
+    counts = known.groupBy("state", "city", "source").agg(F.count_distinct("dealer").alias("dealers"))
+    cities = counts.groupBy("state", "city").agg(
+        F.sum("dealers").alias("all"), F.map_from_entries(F.collect_list(F.struct("source", "dealers"))).alias("own"))
+    every = cities.select("*", F.explode(F.array(*map(F.lit, sources)).cast("array<string>")).alias("source"))
+    dealers = F.coalesce(F.try_element_at("own", F.col("source")), F.lit(0))
+    return every.select("state", "city", "source", dealers.alias("dealers"), (F.col("all") - dealers).alias("rivals"))
