@@ -1,11 +1,10 @@
 """Near-duplicate lines: one line of each group of similar ones stays.
 
-A line is the set of its character shingles: ``SHINGLE_BYTES`` bytes of UTF-8 from each place where
-a word starts, which is after white space, punctuation and digits. Characters of three or more bytes,
-as in scripts that don't separate words, each start one. Signatures hold
-the smallest and largest hash under several permutations; two of them make a band. Candidates
-are confirmed by the exact Jaccard similarity of their shingle sets, and links are joined to
-groups by :func:`outletlens.operators.components.connected_components`.
+A line is the set of its character shingles: the ``SHINGLE_CHARS`` characters from each place in it.
+Signatures hold the smallest and largest hash under several permutations; four of them make a band,
+so that lines which merely share common syllables rarely meet. Candidates are confirmed by the exact
+Jaccard similarity of their shingle sets, and links are joined to groups by
+:func:`outletlens.operators.components.connected_components`.
 
 Lines are known by their hash until a candidate has to be confirmed, so text is not shuffled.
 """
@@ -22,36 +21,34 @@ from outletlens.llm.similar import similar_groups
 from outletlens.session import Workspace
 from outletlens.sources.tables import read_table
 
-SHINGLE_BYTES = 16
-#: The last byte of those after which a word starts, and the first of those that start one themselves.
-LAST_BREAK, FIRST_WIDE = b"@", b"\xe0"
-#: Two values of each permutation and two values a band: at a similarity of 0.75, lines share
-#: a band with probability 0.999, and at 0.85 with 0.99998.
-PERMUTATIONS = 8
+SHINGLE_CHARS = 5
+#: Lines are cut in UTF-32, where a character's place follows from its number.
+CHAR_BYTES = 4
+PERMUTATIONS = 10
+#: The signature values of each band: one of each quarter of them, and no two values share two bands.
+#: Lines share a band with probability 0.993 at a similarity of 0.75, 0.998 at 0.8 and 0.9998 at 0.85.
+BANDS = [[5 * quarter + (first + quarter * step) % 5 for quarter in range(4)] for first in range(5) for step in range(5)]
 #: Exclusive or with a constant puts evenly spread hashes in another order.
 ORDERS = [int.from_bytes(hashlib.sha256(bytes([k])).digest()[:8], "big", signed=True) for k in range(PERMUTATIONS)]
 #: Shorter lines (headings, brackets, single words) always stay.
 LEAST_CHARS = 10
 
 
-def _shingle_rows(lines: DataFrame) -> DataFrame:
-    """``(node, at, shingle)``: a row for each shingle of each line, ``at`` from 1.
+def _shingle_places(coded: Column) -> Column:
+    """Where the shingles of a line in UTF-32 start, from 1. Lines have ``SHINGLE_CHARS`` characters at least."""
+    return F.sequence(F.lit(1), F.octet_length(coded) - (SHINGLE_CHARS * CHAR_BYTES - 1), F.lit(CHAR_BYTES))
 
-    Bytes, unlike characters, are reached without reading the line from its start.
-    """
-    text, at = F.col("text"), F.col("at")
-    places = lines.select("node", F.col("line").cast("binary").alias("text")).select(
-        "node", "text", F.explode(F.sequence(F.lit(1), F.octet_length("text"))).alias("at"))
-    starts = (at == 1) | (F.substr(text, at - 1, F.lit(1)) <= F.lit(LAST_BREAK)) | (F.substr(text, at, F.lit(1)) >= F.lit(FIRST_WIDE))
-    return places.where(starts).select("node", "at", F.substr(text, at, F.lit(SHINGLE_BYTES)).alias("shingle"))
+
+def _shingle(coded: Column, at: Column) -> Column:
+    """The shingle that starts at byte ``at``."""
+    return F.substr(coded, at, F.lit(SHINGLE_CHARS * CHAR_BYTES))
 
 
 def _shingle_set(line: Column) -> Column:
-    """The hashes of the shingles of :func:`_shingle_rows` in one array."""
-    by_byte = F.decode(line.cast("binary"), "ISO-8859-1")  # one character for each byte
-    # each match takes the bytes ahead, then moves on to the next start
-    pattern = rf"(?s)(?=(.{{1,{SHINGLE_BYTES}}}))(?:[^\x00-@][A-\xDF]*+)?[\x00-@]?"
-    return F.array_distinct(F.transform(F.regexp_extract_all(by_byte, F.lit(pattern), F.lit(1)), lambda x: F.xxhash64(x)))
+    """The distinct hashes of a line's shingles, of 32 bits to keep the written sets small."""
+    # as the element of an array, the line is encoded once and not for each shingle
+    return F.get(F.transform(F.array(F.encode(line, "UTF-32")), lambda coded: F.array_distinct(
+        F.transform(_shingle_places(coded), lambda at: F.hash(_shingle(coded, at))))), F.lit(0))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -64,13 +61,16 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """Bands and number of occurrences of each distinct line."""
-    hashed = _shingle_rows(lines).select("node", "at", F.xxhash64("shingle").alias("hash"))
+    coded = lines.select("node", F.encode("line", "UTF-32").alias("coded"))
+    hashed = coded.select("node", "coded", F.explode(_shingle_places(F.col("coded"))).alias("at")).select(
+        "node", "at", F.xxhash64(_shingle(F.col("coded"), F.col("at"))).alias("hash"))
     permuted = [F.col("hash").bitwiseXOR(F.lit(order)) for order in ORDERS]
     values = hashed.groupBy("node").agg(
         F.sum((F.col("at") == 1).cast("long")).alias("lines"),
         *[F.min(p).alias(f"low{k}") for k, p in enumerate(permuted)],
         *[F.max(p).alias(f"high{k}") for k, p in enumerate(permuted)])
-    bands = [F.xxhash64(F.lit(k), f"low{k}", f"high{(k + 1) % PERMUTATIONS}") for k in range(PERMUTATIONS)]
+    signature = [f"{end}{k}" for end in ("low", "high") for k in range(PERMUTATIONS)]
+    bands = [F.xxhash64(F.lit(n), *[signature[k] for k in band]) for n, band in enumerate(BANDS)]
     return values.select("node", "lines", F.array(*bands).alias("bands"))
 
 

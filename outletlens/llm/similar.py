@@ -3,7 +3,8 @@
 Sets that agree in one band of their signatures meet in a bucket. To keep large buckets from
 growing into all pairs of their members, links are looked for in two steps:
 
-1. Every member is compared with the centre of its bucket, on the full sets. The centre is the
+1. Every member is compared with the centre of its bucket, on bitmaps of the sets and, where those
+   allow it, on the full sets. The centre is the
    member that meets the most others in all its buckets: in a group of near copies, the text that
    the copies were made from. So most of a group becomes one component with one
    comparison per member and bucket.
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outletlens.operators.components import connected_components
@@ -49,12 +50,23 @@ def _bitmaps(items: DataFrame) -> DataFrame:
         "node", "items", F.array(*[f"w{k}" for k in range(BITMAP_LONGS)]).alias("bits"))
 
 
+def _may_be_similar() -> Column:
+    """Whether the bitmaps ``bits`` and ``other_bits`` of two sets allow them to be linked.
+
+    Sets with this share in common differ in at most so many items, and bitmaps in no more bits.
+    """
+    both = F.col("items") + F.col("other_items")
+    differing = sum((F.bit_count(F.get("bits", F.lit(k)).bitwiseXOR(F.get("other_bits", F.lit(k))))
+                     for k in range(BITMAP_LONGS)), F.lit(0))
+    return differing * (100 + LEAST_PERCENT) <= both * (100 - LEAST_PERCENT)
+
+
 def similar_groups(nodes: DataFrame, items_of: Callable[[DataFrame], DataFrame], work: Workspace) -> DataFrame:
     """``(node, component)`` of all nodes that are linked to another one.
 
     ``nodes`` is a written table with a distinct ``node`` (long) and its ``bands`` (an array of
     hashes, different for different bands) per set. ``items_of`` returns ``(node, items)`` for a table
-    of nodes, ``items`` being the full set as distinct, evenly spread longs.
+    of nodes, ``items`` being the full set as distinct, evenly spread whole numbers.
     """
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -66,8 +78,11 @@ def similar_groups(nodes: DataFrame, items_of: Callable[[DataFrame], DataFrame],
     pairs = work.save(placed.where("node <> centre").select(F.greatest("node", "centre").alias("a"),
                                                             F.least("node", "centre").alias("b")).distinct(), "pairs")
     items = work.save(items_of(work.save(placed.select("node").distinct(), "needed")), "items")
-    groups = work.save(connected_components(_linked(pairs, items), work), "groups")
-    across = work.save(_across(placed, groups, nodes.join(work.save(_bitmaps(items), "bitmaps"), "node"))
+    bitmaps = work.save(_bitmaps(items), "bitmaps")
+    left, right = bitmaps.toDF("a", "items", "bits"), bitmaps.toDF("b", "other_items", "other_bits")
+    likely = work.save(pairs.join(left, "a").join(right, "b").where(_may_be_similar()).select("a", "b"), "likely")
+    groups = work.save(connected_components(_linked(likely, items), work), "groups")
+    across = work.save(_across(placed, groups, nodes.join(bitmaps, "node"))
                        .join(pairs, ["a", "b"], "left_anti"), "across")
     late = work.save(_linked(across, items), "late-links")
     if late.isEmpty():
@@ -87,13 +102,9 @@ def _across(placed: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     rows = rows.where("node <> centre").join(home, "bucket").join(sets, "node")
     outside = rows.where("component <> home").select("bucket", "node", "component", "home", "items", "bits", "bands")
     others = rows.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "items", "bits", "bands")])
-    # sets with this share in common differ in at most so many items, and bitmaps in no more bits
-    both = F.col("items") + F.col("other_items")
-    differing = sum((F.bit_count(F.get("bits", F.lit(k)).bitwiseXOR(F.get("other_bits", F.lit(k))))
-                     for k in range(BITMAP_LONGS)), F.lit(0))
     return (outside.join(others, "bucket")
             .where((F.col("component") != F.col("other_component"))
                    & ((F.col("other_component") == F.col("home")) | (F.col("node") < F.col("other_node")))
-                   & (differing * (100 + LEAST_PERCENT) <= both * (100 - LEAST_PERCENT))
+                   & _may_be_similar()
                    & (F.array_min(F.array_intersect("bands", "other_bands")) == F.col("bucket")))  # once, not per bucket
             .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")))

@@ -52,21 +52,25 @@ def test_documents_without_words_and_clashing_columns(spark):
 
 
 def line_shingles(line):
-    text = line.encode()
-    return {text[k:k + 16] for k in range(len(text)) if k == 0 or text[k - 1] < ord("A") or text[k] >= 0xE0}
+    return {line[k:k + 5] for k in range(len(line) - 4)}
 
 
-def test_both_forms_of_line_shingles_agree(spark):
+def test_line_shingles_start_at_every_character(spark):
     # made-up lines in several scripts, with digits, long words and wide characters
     lines = ["a line of plain words, repeated words", "été à la plage: 12 €", "これは長い行の例です。", "строка на другом языке",
              "x" * 50, "  1234567890--==", "tab\tand\rreturn “quoted”", "🙂🙂 ok 🙂"]
     df = spark.createDataFrame(list(enumerate(lines)), "node long, line string")
-    rows = defaultdict(set)
-    for r in line_dedup._shingle_rows(df).collect():
-        rows[r.node].add(bytes(r.shingle))
-    assert [rows[k] for k in range(len(lines))] == [line_shingles(line) for line in lines]
     sizes = df.select("node", line_dedup._shingle_set(df.line).alias("items")).collect()
-    assert {r.node: len(r["items"]) for r in sizes} == {k: len(v) for k, v in rows.items()}
+    assert {r.node: len(r["items"]) for r in sizes} == {k: len(line_shingles(line)) for k, line in enumerate(lines)}
+
+
+def test_long_runs_of_letters_and_changed_words(spark):
+    # made-up sequences that share their first 16 letters, and a sentence with another year at its end
+    said = "the yearly report of the harbour office lists every ship that came in during the summer of "
+    lines = ["ACGTACGGTTCAGCATTTGACCAGTACCGATA", "ACGTACGGTTCAGCATCCCGTGTGAAATCTCG", said + "1987", said + "2003"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_duplicate_lines(docs).collect()}
+    assert got == {0: lines[0], 1: lines[1], 2: lines[2], 3: ""}
 
 
 def test_one_line_of_each_group_stays(spark, root, table):
