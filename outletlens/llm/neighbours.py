@@ -4,7 +4,8 @@ Vectors get binary codes from a learned rotation: principal axes, turned until t
 coordinates lose least (iterative quantization). A code is split into bytes, and each byte
 position has an index of its own. Codes within a Hamming radius differ in few bits in at least
 one byte, so probing every index within that share of the radius finds all of them. Those are
-ranked by the inner product of the original vectors.
+ranked by the inner product of the original vectors. Queries that find too few rows, as in sparse
+regions, search again within a larger radius.
 
 Vectors are dealt into shards and queries into blocks, both of bounded size. Each pair of them is
 one group, so no task's memory grows with the table, and each group returns only its best.
@@ -70,15 +71,15 @@ def learn(sample: np.ndarray, largest: float, k: int, rounds: int = 40) -> Binar
     return BinaryCode(code.rotation, largest, int(np.quantile(apart, RADIUS_COVERS, method="higher")))
 
 
-def _search(group: pd.DataFrame, code: BinaryCode, k: int) -> pd.DataFrame:
-    """The best ``k`` rows of a shard for each query of a block, among codes within the radius."""
+def _search(group: pd.DataFrame, code: BinaryCode, radius: int, k: int) -> pd.DataFrame:
+    """The best ``k`` rows of a shard for each query of a block, among codes within ``radius``."""
     asked, stored = group[group["is_query"]], group[~group["is_query"]].sort_values("vec_id")
     found: list[tuple[np.ndarray, ...]] = []
     if len(asked) and len(stored):
         vectors, ids = np.stack(stored["embedding"].to_numpy()).astype(np.float64), stored["vec_id"].to_numpy()
         codes, queries = code.encode(vectors), np.stack(asked["embedding"].to_numpy()).astype(np.float64)
         wanted = code.encode(queries, query=True)
-        share, more = divmod(code.radius, codes.shape[1])  # the first positions take one bit more
+        share, more = divmod(radius, codes.shape[1])  # the first positions take one bit more
         index: dict[tuple[int, int], np.ndarray] = {}
         for vec_id, query, bits in zip(asked["vec_id"], queries, wanted):
             near = np.zeros(len(ids), bool)
@@ -88,7 +89,7 @@ def _search(group: pd.DataFrame, code: BinaryCode, k: int) -> pd.DataFrame:
                     index[position, value] = np.flatnonzero(ONES[codes[:, position] ^ value].astype(int) <= flips)
                 near[index[position, value]] = True
             rows = np.flatnonzero(near)
-            rows = rows[(ONES[codes[rows] ^ bits].sum(1, dtype=np.int64) <= code.radius) & (ids[rows] != vec_id)]
+            rows = rows[(ONES[codes[rows] ^ bits].sum(1, dtype=np.int64) <= radius) & (ids[rows] != vec_id)]
             scores = vectors[rows] @ query
             if len(rows) > k:  # rows stand by id, so a stable sort settles ties
                 least = np.partition(scores, -k)[-k]
@@ -127,20 +128,36 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         return vectors.sparkSession.createDataFrame([], empty)
     sample = [r[0] for r in stored.orderBy(F.xxhash64("vec_id")).select("embedding").limit(SAMPLE_VECTORS).collect()]
     code = learn(np.array(sample, np.float64), largest, k)
-    shards, blocks = math.ceil(total / SHARD_VECTORS), max(1, math.ceil(asked.count() / BLOCK_QUERIES))
+    shards = math.ceil(total / SHARD_VECTORS)
 
-    def dealt(rows: DataFrame, is_query: bool) -> DataFrame:
+    def dealt(rows: DataFrame, is_query: bool, blocks: int) -> DataFrame:
         own, n, other, m = ("block", blocks, "shard", shards) if is_query else ("shard", shards, "block", blocks)
         return rows.select(F.lit(is_query).alias("is_query"), "vec_id", "embedding",
                            F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias(own),
                            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1))).alias(other)
                            ).select("is_query", "vec_id", "embedding", "shard", "block")
 
-    found = dealt(stored, False).union(dealt(asked, True)).groupBy("shard", "block").applyInPandas(
-        lambda group: _search(group, code, k), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    def best(asked: DataFrame, radius: int) -> DataFrame:
+        blocks = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
+        found = dealt(stored, False, blocks).union(dealt(asked, True, blocks)).groupBy("shard", "block").applyInPandas(
+            lambda group: _search(group, code, radius, k), "query_id long, vec_id long, score double")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+            "query_id", "rank", "vec_id", "score")
+
+    bits = code.rotation.shape[1]
+    radius = code.radius if total > k else bits
+    found, done = work.save(best(asked, radius), f"within-{radius}"), None
+    while radius < bits:  # at most as often as the radius can double
+        full = found.where(F.col("rank") == k).select("query_id")
+        short = work.save(asked.join(full, F.col("vec_id") == F.col("query_id"), "left_anti"), f"short-{radius}")
+        if short.isEmpty():
+            break
+        kept = found.join(full, "query_id", "left_semi").select(found.columns)
+        done = kept if done is None else done.union(kept)
+        asked, radius = short, min(bits, 2 * radius + 1)
+        found = work.save(best(asked, radius), f"within-{radius}")
+    return found if done is None else done.union(found)
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:

@@ -95,3 +95,15 @@ def test_odd_vectors_take_no_part(spark):
     got = neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=5).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 3, 9.0), (0, 2, 1, 0.5), (0, 3, 2, 0.5)]
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_outliers_find_as_many_neighbours_as_there_are(spark):
+    rng = np.random.default_rng(3)
+    hot = rng.normal(size=32) + 0.05 * rng.normal(size=(3000, 32))
+    vectors = np.vstack([hot, 3 * rng.normal(size=(12, 32)), -hot[:3]])
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(df, df.where("vec_id >= 3000 or vec_id < 5")).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in got} == {k: 20 for k in [*range(5), *range(3000, 3015)]}
+    few = df.where("vec_id >= 3000")
+    got = neighbours.nearest(few, few).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in got} == {k: 14 for k in range(3000, 3015)}
