@@ -22,8 +22,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take near-duplicate lines out of the texts, and drop documents that have no other lines."""
-    left = line_dedup.drop_duplicate_lines(docs).where("text <> '' or dropped_lines = 0")
+    """Take near-duplicate lines out of the texts, and drop documents of which only white space is left."""
+    left = line_dedup.drop_duplicate_lines(docs).where((F.col("dropped_lines") == 0) | F.col("text").rlike(r"(?U)\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
