@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outletlens.llm.common import broadcast_if_small, row_key, without_rows
+from outletlens.llm.common import broadcast_if_small, row_key, unused_name, without_rows
 from outletlens.llm.similar import similar_groups
 from outletlens.session import Workspace
 from outletlens.sources.tables import read_table
@@ -88,14 +88,8 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["node", "items"])
 
 
-def duplicate_groups(documents: DataFrame) -> DataFrame:
-    """The group of near duplicates of each row of ``documents(doc_id, text)``.
-
-    Returns ``doc_id``, ``row_key``, ``n_shingles`` and ``component_id``, the smallest doc_id that
-    can be reached over links from document to document. Texts without words are linked with
-    nothing. A null doc_id is never the smallest one unless the whole group has none. Rows that share
-    a doc_id but not a text are documents of their own. Other columns are ignored.
-    """
+def _placed(documents: DataFrame) -> DataFrame:
+    """``(doc_id, row_key, n_shingles, component, linked)`` of each row: ``component`` and ``linked`` name its group."""
     work = Workspace(documents.sparkSession, "near-duplicates")
     texts = documents.select("doc_id", row_key("doc_id", "text").alias("row_key"), "text")
     schema = "doc_id long, row_key long, n_shingles long, node long, bands array<long>"
@@ -109,9 +103,20 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
                 .mapInArrow(_full_sets, "node long, items array<long>").dropDuplicates(["node"]))
 
     groups = similar_groups(nodes, full_sets, work)
-    placed = signed.join(groups, "node", "left").select(
+    return signed.join(groups, "node", "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("component", "node", "row_key").alias("component"),
         F.col("node").isNotNull().alias("linked"))
+
+
+def duplicate_groups(documents: DataFrame) -> DataFrame:
+    """The group of near duplicates of each row of ``documents(doc_id, text)``.
+
+    Returns ``doc_id``, ``row_key``, ``n_shingles`` and ``component_id``, the smallest doc_id that
+    can be reached over links from document to document. Texts without words are linked with
+    nothing. A null doc_id is never the smallest one unless the whole group has none. Rows that share
+    a doc_id but not a text are documents of their own. Other columns are ignored.
+    """
+    placed = _placed(documents)
     smallest = placed.groupBy("component", "linked").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, ["component", "linked"]).select("doc_id", "row_key", "n_shingles", "component_id")
 
@@ -119,11 +124,23 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of near duplicates, that with the smallest doc_id.
 
-    Groups without any doc_id stay whole. All columns stay.
+    Rows with a doc_id go before those without, and ties are settled by :func:`row_key`. Of rows that
+    agree in doc_id and text one stays. All columns stay.
     """
     work = Workspace(documents.sparkSession, "dropped-duplicates")
-    dropped = duplicate_groups(documents).where("not doc_id <=> component_id").select("row_key").distinct()
-    return without_rows(documents, work.save(dropped, "keys"))
+    rows = work.save(_placed(documents).groupBy("component", "linked", "doc_id", "row_key").agg(F.count("*").alias("rows")), "rows")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = rows.groupBy("component", "linked").agg(F.min(place).alias("first"))
+    marked = rows.join(first, ["component", "linked"]).withColumn("kept", F.col("row_key") == F.col("first.row_key"))
+    # rows that stay once but are there several times are taken out with the others, and one of each is put back
+    taken = work.save(marked.where("not kept or rows > 1").select("row_key", "kept"), "keys")
+    left, repeated = without_rows(documents, taken), taken.where("kept").select("row_key")
+    if repeated.isEmpty():
+        return left
+    key = unused_name(documents, "repeated_key")
+    again = documents.withColumn(key, row_key("doc_id", "text")).join(
+        broadcast_if_small(repeated.select(F.col("row_key").alias(key))), key, "left_semi")
+    return left.union(again.dropDuplicates([key]).select(*[F.col(f"`{c}`") for c in documents.columns]))
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,17 @@ def test_documents_without_words_and_clashing_columns(spark):
     assert near_duplicates.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, "a text in two shards", "x"), (1, "a text in two shards", "x"), (2, "A text in two  shards", "x"),
+            (5, "one two three", "x"), (5, "One two three", "x"), (None, "no id here", "x"), (None, "No id here", "x"),
+            (7, "alone", "x"), (8, None, "x"), (8, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key string")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, (r.text or "").lower()) for r in kept.collect()) == Counter(
+        [(1, "a text in two shards"), (5, "one two three"), (None, "no id here"), (7, "alone"), (8, "")])
+
+
 def line_shingles(line):
     return {line[k:k + 5] for k in range(len(line) - 4)}
 
