@@ -53,8 +53,8 @@ def find_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     """Each document row's benchmark passages, verified on the words themselves.
 
     Returns one row per row of ``documents(doc_id, text)``: ``doc_id``, ``row_key``, ``n_words``,
-    ``hit_words`` (sorted positions of words inside any benchmark window) and ``items`` (sorted
-    ids of the items found). Null text has no words. Other columns of either table are ignored.
+    ``hit_words`` (sorted positions of words inside any benchmark window), ``items`` (sorted
+    ids of the items found) and ``longest`` (words of the longest window found, null without any). Null text has no words. Other columns of either table are ignored.
     """
     work = Workspace(documents.sparkSession, "benchmark-windows")
     index = work.save(benchmark_windows(benchmark, window), "windows")
@@ -85,7 +85,8 @@ def find_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     spans = F.transform(F.collect_set("span"), lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1))
     return (found.groupBy("row", "doc_id", "row_key", "n_words")
             .agg(F.array_sort(F.array_distinct(F.flatten(spans))).alias("hit_words"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+                 F.max("span.length").alias("longest"))
             .drop("row"))
 
 
@@ -98,9 +99,15 @@ def _hash_of(hashes: Column, length: Column, lengths: list[int]) -> Column:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``documents`` without those that hold a benchmark window; all columns stay."""
+    """``documents`` without those that repeat the benchmark; all columns stay.
+
+    A document goes if it holds a run of ``window`` words of an item, or if whole items of fewer
+    words make up more than half of it. A short answer such as a name or a number, which any text
+    may hold, is no reason by itself.
+    """
     work = Workspace(documents.sparkSession, "contaminated")
-    hit = find_hits(documents, benchmark, window).where(F.size("hit_words") > 0)
+    repeats = (F.col("longest") >= window) | (2 * F.size("hit_words") > F.col("n_words"))
+    hit = find_hits(documents, benchmark, window).where(repeats)
     return without_rows(documents, work.save(hit.select("row_key").distinct(), "keys"))
 
 

@@ -43,6 +43,14 @@ def test_short_items_spans_and_extra_columns(spark):
     assert decontaminate.find_hits(docs.limit(0), items).count() == 0
 
 
+def test_short_answers_do_not_drop_documents_that_mention_them(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, "We went to Paris by train."), (2, "Paris!"), (3, f"{passage} {'and more ' * 20}"),
+                                  (4, "")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Paris"), (2, f"{passage} eleven")], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()} == {1, 4}
+
+
 def test_many_benchmark_blocks_give_the_same_hits(spark, data_dir, monkeypatch):
     whole = Counter(map(tuple, decontaminate.contaminated_documents(spark, f"{data_dir}/sf0.001").collect()))
     monkeypatch.setattr(decontaminate, "BLOCK_WINDOWS", 700)
