@@ -6,8 +6,8 @@ escape probability of PPM's method C. The trees are frozen after training, so th
 length of every byte of a text under every language is a table lookup. The language with the
 shortest code for the whole text wins.
 
-Bytes are coded through an alphabet: the most frequent bytes of the training texts have a symbol
-each and all others share one, which keeps the order-3 tables at a few megabytes per language.
+Only the contexts that training has seen are stored, in hashed tables, so all 256 byte values are
+told apart whatever the number of scripts.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from outletlens.sources.tables import read_table
 
 ORDER = 3
-SYMBOLS = 48
 #: The training sample: texts per language and characters of each. Both bound the model's
 #: input, whatever the size of the corpus; predictions read whole texts.
 SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 4000
@@ -33,18 +33,17 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts[i]``: positions and values of the non-zero context counts of ``languages[i]``."""
+    """``counts[i]``: the runs of ``ORDER + 1`` bytes seen in ``languages[i]``, as numbers, and how often each came."""
 
     languages: tuple[str, ...]
-    symbol_of: bytes
     counts: tuple[tuple[bytes, bytes], ...]
 
 
-def _contexts(symbols: np.ndarray) -> np.ndarray:
-    """For each position, the number made of its symbol and the ``ORDER`` before it."""
-    out = symbols.astype(np.int32)
+def _runs(coded: np.ndarray) -> np.ndarray:
+    """For each position from ``ORDER``, the number made of its byte (lowest) and the ``ORDER`` before it."""
+    out = coded[ORDER:].astype(np.uint32)
     for back in range(1, ORDER + 1):
-        out[back:] += symbols[:-back].astype(np.int32) * SYMBOLS**back
+        out |= coded[ORDER - back:-back].astype(np.uint32) << np.uint32(8 * back)
     return out
 
 
@@ -69,54 +68,89 @@ def train(examples: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CH
     for row in rows:
         by_language.setdefault(row.lang, []).append(_encode(row.text))
     joined = {lang: np.frombuffer(b"".join(sorted(by_language[lang])), np.uint8) for lang in sorted(by_language)}
-    frequency = sum((np.bincount(x, minlength=256) for x in joined.values()), np.zeros(256, np.int64))
-    symbol_of = np.full(256, SYMBOLS - 1, np.uint8)
-    common = np.argsort(-frequency, kind="stable")[:SYMBOLS - 1]
-    symbol_of[common] = np.arange(len(common), dtype=np.uint8)
     counts = []
     for x in joined.values():
-        seen, times = np.unique(_contexts(symbol_of[x]), return_counts=True)
-        counts.append((seen.astype(np.int32).tobytes(), times.astype(np.int32).tobytes()))
-    return LanguageModel(tuple(joined), symbol_of.tobytes(), tuple(counts))
+        seen, times = np.unique(_runs(x), return_counts=True)
+        counts.append((seen.tobytes(), times.astype(np.int64).tobytes()))
+    return LanguageModel(tuple(joined), tuple(counts))
 
 
-@lru_cache(maxsize=2)
-def _code_lengths(model: LanguageModel) -> np.ndarray:
-    """Bits per symbol and context, by language: the frozen trees with their escapes applied."""
-    tables = []
-    for seen, times in model.counts:
-        full = np.zeros(SYMBOLS ** (ORDER + 1), np.float32)
-        full[np.frombuffer(seen, np.int32)] = np.frombuffer(times, np.int32)
-        longest = full.reshape((SYMBOLS,) * (ORDER + 1))
-        chance = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
+class _ContextTree:
+    """Code lengths in bits under one language: the frozen tree with its escapes applied.
+
+    Contexts of up to one byte have full tables. Longer ones are looked up by hash.
+    """
+
+    def __init__(self, seen: np.ndarray, times: np.ndarray):
+        bits = np.full(256, 8.0)
+        self.longer: list[tuple[pd.Index, np.ndarray, pd.Index, np.ndarray]] = []
         for order in range(ORDER + 1):
-            counts = longest.sum(axis=tuple(range(ORDER - order)))
-            total = counts.sum(axis=-1, keepdims=True)
-            kinds = np.count_nonzero(counts, axis=-1)[..., None].astype(np.float32)
-            escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1)
-            chance = np.where(counts > 0, counts / np.maximum(total + kinds, 1), escape * chance).astype(np.float32)
-        tables.append(-np.log2(chance).ravel())
-    return np.stack(tables)
+            runs, at = np.unique(seen & np.uint32(256 ** (order + 1) - 1), return_inverse=True)
+            count = np.bincount(at, times)
+            contexts, of = np.unique(runs >> np.uint32(8), return_inverse=True)
+            total, kinds = np.bincount(of, count), np.bincount(of)
+            coded, escape = np.log2((total + kinds)[of] / count), np.log2((total + kinds) / kinds)
+            if order < 2:
+                escapes = np.zeros(256**order)
+                escapes[contexts] = escape
+                bits = (escapes[:, None] + bits).ravel()  # each context falls back to the same shorter one
+                bits[runs] = coded
+            else:  # a context that was not seen escapes for nothing: position -1
+                self.longer.append((pd.Index(runs), coded, pd.Index(contexts), np.append(escape, 0.0)))
+        self.short = bits
+
+    def lengths(self, runs: np.ndarray, order: int = ORDER) -> np.ndarray:
+        """Bits of the last byte of each of ``runs``."""
+        runs = runs & np.uint32(256 ** (order + 1) - 1)
+        if order < 2:
+            return self.short[runs]
+        known, coded, contexts, escapes = self.longer[order - 2]
+        at = known.get_indexer(runs)
+        out, new = coded[at], np.flatnonzero(at < 0)
+        if len(new):
+            out[new] = escapes[contexts.get_indexer(runs[new] >> np.uint32(8))] + self.lengths(runs[new], order - 1)
+        return out
 
 
-def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, block: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    tables, symbol_of = _code_lengths(model), np.frombuffer(model.symbol_of, np.uint8)
+@lru_cache(maxsize=2)
+def _trees(model: LanguageModel) -> list[_ContextTree]:
+    return [_ContextTree(np.frombuffer(seen, np.uint32), np.frombuffer(times, np.int64)) for seen, times in model.counts]
+
+
+def _text_bits(texts: list[str], trees: list[_ContextTree], block: int) -> np.ndarray:
+    """Bits of each text under each tree. About ``block`` bytes are coded at once, long texts in pieces."""
+    bits, held, rows, size = np.zeros((len(texts), len(trees))), [], [], 0
+
+    def add() -> None:
+        places, runs = pd.factorize(np.concatenate(held))  # each distinct run is looked up once
+        starts = np.cumsum([0, *map(len, held[:-1])])
+        for k, tree in enumerate(trees):
+            np.add.at(bits[:, k], rows, np.add.reduceat(tree.lengths(runs)[places], starts))
+
+    for row, text in enumerate(texts):
+        coded = np.frombuffer(_encode(text), np.uint8)
+        for at in range(ORDER, len(coded), block):  # each piece with its context
+            held.append(_runs(coded[at - ORDER:at + block]))
+            rows.append(row)
+            size += len(held[-1])
+            if size >= block:
+                add()
+                held, rows, size = [], [], 0
+    if held:
+        add()
+    return bits
+
+
+def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, block: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    trees = _trees(model)
     for batch in batches:
-        languages, scores = [], []
-        for text in batch.column(0):
-            text = text.as_py()
-            if not text or not tables.size or not any(map(str.isalpha, text)):
-                languages.append(UNDETERMINED)
-                scores.append(0.0)
-                continue
-            symbols = symbol_of[np.frombuffer(_encode(text), np.uint8)]
-            bits = np.zeros(len(tables))
-            for at in range(ORDER, len(symbols), block):  # long texts in pieces, each with its context
-                contexts = _contexts(symbols[at - ORDER:at + block])[ORDER:]
-                bits += [table[contexts].sum(dtype=np.float64) for table in tables]
+        texts = batch.column(0).to_pylist()
+        known = [k for k, text in enumerate(texts) if text and trees and any(map(str.isalpha, text))]
+        languages, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
+        for k, bits in zip(known, _text_bits([texts[k] for k in known], trees, block)):
             best = int(bits.argmin())
-            languages.append(model.languages[best])
-            scores.append(float(1 / np.exp2(np.clip(bits[best] - bits, -1000, 0)).sum()))
+            languages[k] = model.languages[best]
+            scores[k] = float(1 / np.exp2(np.clip(bits[best] - bits, -1000, 0)).sum())
         yield pa.record_batch([pa.array(languages, pa.string()), pa.array(scores, pa.float64()),
                                *batch.columns[1:]], names=["lang_pred", "score", *batch.schema.names[1:]])
 

@@ -31,6 +31,41 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert sum(r.lang_pred == labels[r.doc_id] for r in held) / len(held) > 0.98
 
 
+def test_small_languages_in_other_scripts_are_told_apart(spark):
+    # made-up samples: one large language in Latin letters, a few short texts in three other scripts
+    rng = np.random.default_rng(5)
+    latin = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz0123456789 .,;:!?()-'/\"&%"), 500)) for _ in range(300)]
+    small = {"el": "η γλώσσα των ανθρώπων και η θάλασσα", "he": "השפה של האנשים והים הגדול", "th": "ภาษาของผู้คนและทะเล",
+             "lo": "ພາສາຂອງຄົນແລະທະເລ"}
+    rows = [(x, "la") for x in latin] + [(x, lang) for lang, x in small.items()]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    asked = spark.createDataFrame([(x[3:15], lang) for lang, x in small.items()] + [(latin[0][:50], "la")], "text string, lang string")
+    assert all(r.lang_pred == r.lang for r in language.identify(asked, model, keep=("lang",)).collect())
+
+
+def test_code_lengths_follow_the_definition():
+    text = language._encode("ein kleiner text über éine kleine stadt")
+    runs, times = np.unique(language._runs(np.frombuffer(text, np.uint8)), return_counts=True)
+    tree, seen = language._ContextTree(runs, times), [int(r).to_bytes(4, "big") for r in runs]
+
+    def chance(run, order):
+        if order < 0:
+            return 1 / 256
+        after = {}
+        for known, n in zip(seen, times):
+            if known[3 - order:3] == run[3 - order:3]:
+                after[known[3]] = after.get(known[3], 0) + n
+        whole = sum(after.values()) + len(after)
+        if run[3] in after:
+            return after[run[3]] / whole
+        return (len(after) / whole if after else 1) * chance(run, order - 1)
+
+    asked = language._encode("kleine städte übrig: 東京 xyz")
+    got = tree.lengths(language._runs(np.frombuffer(asked, np.uint8)))
+    want = [-np.log2(chance(asked[k - 3:k + 1], 3)) for k in range(3, len(asked))]
+    assert np.allclose(got, want)
+
+
 def test_archives_read_back(spark, tmp_path):
     # made-up pages: repeated payloads, a null, a line break in the address
     pages = spark.createDataFrame([(3, "http://a\nb", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None)],
