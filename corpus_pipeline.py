@@ -16,9 +16,12 @@ from outletlens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null, or no letter in the text."""
+    """Drop documents without a language: null, or no letter in the text.
+
+    Where no document is labelled, no language can be told, and all texts with letters stay.
+    """
     found = language.identify(docs, language.train_on_documents(docs), keep=("text", *[c for c in docs.columns if c != "text"]))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

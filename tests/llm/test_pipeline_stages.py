@@ -1,10 +1,18 @@
 """Which documents the stages of the corpus pipeline keep."""
 
 import corpus_pipeline
+from outletlens.llm import language
 
 DOCS = "doc_id long, text string, lang string, n_chars long"
 
 
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "a clean text", None, 12), (2, "123 !", None, 5), (3, None, None, None)], DOCS)
+    found = language.identify(docs, language.train_on_documents(docs), keep=("doc_id",)).collect()
+    assert {(r.doc_id, r.lang_pred, r.score) for r in found} == {(k, "und", 0.0) for k in (1, 2, 3)}
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
 def test_copies_with_blank_lines_go(spark):
     text = "the first paragraph of a text\n\nand then a second one\n \u00a0\nthe third paragraph ends it"
     docs = spark.createDataFrame([(k, text, "en", len(text)) for k in range(4)] + [(9, "\n\n", "en", 2)], DOCS)
