@@ -5,16 +5,20 @@ document frequency over all scanned files. A file's words are looked up in it, w
 the place where the notice would start. Postings are intersected by relative position: the
 notice's other rare words must stand at their own distance from there, and so must its key
 phrase. Only then is the whole notice compared, which gives the share of its words found.
+All of them may be up to ``SHIFT`` words off, so a notice with a word more or less is still found.
+Bare names have to match exactly.
 
-Each rare word can open a match, so a file that changed one of them is still found. A match
-counts once, through the first of its rare words that is in place.
+Each rare word can open a match, so a file that changed one of them is still found. A name
+counts once, through the first of its words.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outletlens.llm.common import words
@@ -64,10 +68,18 @@ NOTICES = (
 
 #: Rare words of a notice that the index holds, and how many of them have to be in place.
 RARE_WORDS, RARE_WORDS_IN_PLACE = 3, 2
+#: How many words a notice's words may be off their places, where others were added or left out.
+SHIFT = 2
 #: Share of a notice's words that have to stand in place.
 LEAST_SHARE = 0.7
 
 
+def _near(place: Column) -> Column:
+    """The words of the file ``w`` that are at most ``SHIFT`` from ``place``."""
+    first = F.greatest(place - SHIFT, F.lit(0))
+    return F.slice("w", first + 1, F.greatest(place + SHIFT + 1 - first, F.lit(0)))
+
+
 def _index(notices: DataFrame, rarity: DataFrame) -> DataFrame:
     """One row per notice and rare word: where that word stands and where the others do."""
     placed = notices.select("notice", F.posexplode("tokens").alias("at", "word")).join(F.broadcast(rarity), "word", "left")
@@ -77,7 +89,6 @@ def _index(notices: DataFrame, rarity: DataFrame) -> DataFrame:
     rare = [F.get("rare", F.lit(k)) for k in range(RARE_WORDS)]
     return rows.select(
         "notice", "label", "name", "tokens", "phrase", "phrase_at",
-        F.when(F.col("name"), F.size("rare")).otherwise(RARE_WORDS_IN_PLACE).alias("needed"),
         *[rare[k][c].alias(f"{c}{k}") for k in range(RARE_WORDS) for c in ("at", "word")],
         F.posexplode("rare").alias("nth", "entry"),
     ).select("*", F.col("entry.word").alias("word"), F.col("entry.at").alias("word_at")).drop("entry")
@@ -109,14 +120,18 @@ def scan_licences(documents: DataFrame, notices: tuple[Notice, ...] = NOTICES) -
               .groupBy("word").agg(F.count("*").alias("files")))
 
     start = F.col("at") - F.col("word_at")
-    in_place = [F.coalesce(F.get("w", start + F.col(f"at{k}")) == F.col(f"word{k}"), F.lit(False))
-                for k in range(RARE_WORDS)]
-    first_in_place = F.coalesce(*[F.when(hit, F.lit(k)) for k, hit in enumerate(in_place)])
-    agreeing = sum((hit.cast("int") for hit in in_place), F.lit(0))
-    phrase = F.slice("w", F.greatest(start + F.col("phrase_at"), F.lit(0)) + 1, F.size("phrase")) == F.col("phrase")
-    matched = F.coalesce((agreeing >= F.col("needed")) & (first_in_place == F.col("nth")) & phrase, F.lit(False))
+    agreeing = sum((F.coalesce(F.array_contains(_near(start + F.col(f"at{k}")), F.col(f"word{k}")), F.lit(False)).cast("int")
+                    for k in range(RARE_WORDS)), F.lit(0))
+
+    def phrase(shift: int) -> Column:
+        at = start + F.col("phrase_at") + shift
+        return (at >= 0) & (F.slice("w", F.greatest(at, F.lit(0)) + 1, F.size("phrase")) == F.col("phrase"))
+
+    shifted = reduce(or_, [phrase(shift) for shift in range(-SHIFT, SHIFT + 1)])
+    matched = F.coalesce(F.when(F.col("name"), (F.col("nth") == 0) & phrase(0))
+                         .otherwise((agreeing >= RARE_WORDS_IN_PLACE) & shifted), F.lit(False))
     share = F.size(F.filter(F.sequence(F.lit(0), F.size("tokens") - 1),
-                            lambda i: F.get("w", F.col("start") + i) == F.get("tokens", i))) / F.size("tokens")
+                            lambda i: F.array_contains(_near(F.col("start") + i), F.get("tokens", i)))) / F.size("tokens")
     found = (texts.select("doc_id", F.monotonically_increasing_id().alias("row"), "w")
              .select("doc_id", "row", "w", F.posexplode_outer("w").alias("at", "word"))
              .join(F.broadcast(_index(table, rarity)), "word", "left")

@@ -79,6 +79,17 @@ def test_notices_with_a_changed_word_are_found(spark):
     assert got == {1: (0, ["mit"]), 2: (0, []), 3: (0, []), 4: (2, ["mit"])}
 
 
+def test_notices_with_a_word_more_or_less_are_found(spark):
+    isc = ("Permission to use, copy, modify, and{} distribute this software for any purpose with or without fee "
+           "is hereby granted")
+    bsd = ("Redistribution and use in source and binary forms, with or without {}modification, are permitted "
+           "provided that {}following conditions are met")
+    docs = spark.createDataFrame([(1, isc.format("")), (2, isc.format("/or")), (3, isc.format("/or to")),
+                                  (4, "x " * 9 + bsd.format("any ", "the ")), (5, bsd.format("", "")), (6, "for any purpose with or without fee")], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licences(docs).collect()}
+    assert got == {1: ["isc"], 2: ["isc"], 3: ["isc"], 4: ["bsd"], 5: ["bsd"], 6: []}
+
+
 def test_neighbours_recall_against_brute_force(spark, data_dir):
     rows = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").select("vec_id", "embedding").collect()
     ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], np.float64)
