@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import outletlens
+
+# Ship the package's code with the tasks that run it, so executors need no install.
+cloudpickle.register_pickle_by_value(outletlens)
+
+Made = TypeVar("Made")
+
 #: ASCII characters that separate words, once A-Z are lower-cased. All other characters,
 #: letters of any script among them, belong to words.
 WORD_BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -17,6 +27,18 @@ WORD_BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BROADCAST_ROWS = 500_000
 
 
+def once_per_process(key: tuple, make: Callable[[], Made]) -> Made:
+    """What ``make`` returns, made once in each Python process and kept under ``key``.
+
+    Code that is shipped with a task is loaded anew for every task, and so are its globals; what
+    lies in ``sys`` stays.
+    """
+    kept = vars(sys).setdefault("outletlens_kept", {})
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character unchanged."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
