@@ -14,5 +14,8 @@ applies it to a whole table of a dataset folder:
 ``line_dedup``      near-duplicate lines, of which one each stays
 ``language``        the language of a text
 ``chat_format``     chat records of several layouts turned into training text
+``fill_in_middle``  texts rearranged for learning to fill in what is missing
+``subwords``        SentencePiece ids of texts, and texts of ids
+``collocations``    phrases whose words come together more often than by chance
 ==================  ===================================================================
 """

@@ -13,6 +13,8 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 class Plain:
     """Plain-Python versions of the text rules."""
 
+    lower = LOWER
+
     @staticmethod
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
