@@ -38,7 +38,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 BREAK = BREAKS[:1]
 ONE_BREAK = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
 #: Words whose phrases are counted at once, and the most bytes of a text that are split at once.
-BLOCK_WORDS, PIECE_BYTES = 1 << 20, 1 << 22
+BLOCK_WORDS, PIECE_BYTES = 1 << 18, 1 << 21
 #: Bits of the table for each survivor, and its greatest size: 32 MB.
 BITS_EACH, MOST_BITS = 64, 1 << 28
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -130,8 +130,9 @@ def _deal(hashes: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _hash_phrases(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Per block and hash partition, a row with the number of phrases (kind 0) and one with their hashes and counts.
+    """Per block and hash partition, a row with the number of phrases (kind 0) and rows with their hashes.
 
+    Phrases that came once have a row without counts, which halves what is shuffled.
     Within a partition 32 bits tell phrases apart. Two that share them are counted together, so a
     frequent one is never missed.
     """
@@ -143,8 +144,10 @@ def _hash_phrases(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.
             low, counts = hashes.astype("<u4"), counts.astype("<u4")
             for part, (start, end) in enumerate(zip(ends, ends[1:])):
                 if end > start:
-                    yield part, 0, int(counts[start:end].sum()), b"", b""
-                    yield part, 1, 0, counts[start:end].tobytes(), low[start:end].tobytes()
+                    own, times = low[start:end], counts[start:end]
+                    yield part, 0, int(times.sum()), b"", b""
+                    yield part, 1, 0, b"", own[times == 1].tobytes()
+                    yield part, 1, 0, times[times > 1].tobytes(), own[times > 1].tobytes()
 
     return record_batches(rows(), HASHED)
 
@@ -187,7 +190,7 @@ class Summary:
 
 def _summarize(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """The survivors of each hash partition. Rows come by partition, those with numbers of phrases first."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
 
     def found() -> Iterator[tuple]:
         for part, own in groupby(rows, lambda row: row[0]):
@@ -196,7 +199,8 @@ def _summarize(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Rec
                 phrases += more
                 if kind:
                     summary = summary or Summary(phrases // least + 1)
-                    summary.add(np.frombuffer(hashes, "<u4"), np.frombuffer(counts, "<u4"))
+                    keys = np.frombuffer(hashes, "<u4")
+                    summary.add(keys, np.frombuffer(counts, "<u4") if counts else np.ones(len(keys), "<u4"))
             kept = summary.frequent(least)
             yield part, len(kept), kept.astype("<u4").tobytes()
 

@@ -31,7 +31,7 @@ MODEL = "piece_bpe_32k.model"
 #: How SentencePiece writes a space.
 SPACE = "▁"
 #: Most parts of texts, and most pairs of pieces, whose result is kept in a process.
-KEPT_PARTS, KEPT_PAIRS = 400_000, 1_000_000
+KEPT_PARTS, KEPT_PAIRS = 300_000, 500_000
 #: Longer parts are not kept.
 KEPT_CHARS = 48
 #: The rank of two pieces that don't merge.
@@ -55,7 +55,7 @@ class PrefixEncoder:
         self.order = {self.pieces[i]: -self.library.get_score(i) for i in usual}
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if self.library.is_byte(i)}
         self.unknown = self.library.unk_id()
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by both ids
         self.parts: dict[str, tuple[int, ...]] = {}
         self.automaton = ahocorasick.Automaton()
         for i in usual:  # pieces that merging never makes can't end a prefix
@@ -87,7 +87,7 @@ class PrefixEncoder:
         if len(self.pairs) >= KEPT_PAIRS:
             self.pairs.clear()
         a, b = self.pieces[left], self.pieces[right]
-        known = self.pairs[left, right] = self._merge(a + b) == [a, b]
+        known = self.pairs[left << 32 | right] = self._merge(a + b) == [a, b]
         return known
 
     def _fallback(self, char: str) -> list[int]:
@@ -100,7 +100,7 @@ class PrefixEncoder:
         for end, (length, piece) in self.automaton.iter(part):
             if last[end + 1] < 0:
                 left = last[end + 1 - length]  # any piece can follow the start, or a character that is no piece
-                known = True if left < 0 else pairs.get((left, piece))
+                known = True if left < 0 else pairs.get(left << 32 | piece)
                 if self._compatible(left, piece) if known is None else known:
                     last[end + 1] = piece
         ids: list[int] = []
@@ -145,7 +145,7 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
 
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    library = encoder(path).library
+    library = once_per_process(("sentencepiece library", path), lambda: SentencePieceProcessor(model_file=path))
 
     def rows() -> Iterator[tuple]:
         for batch in batches:
