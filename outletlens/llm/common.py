@@ -31,10 +31,12 @@ def once_per_process(key: tuple, make: Callable[[], Made]) -> Made:
     """What ``make`` returns, made once in each Python process and kept under ``key``.
 
     Code that is shipped with a task is loaded anew for every task, and so are its globals; what
-    lies in ``sys`` stays.
+    lies in ``sys`` stays. The oldest of eight goes when another one comes.
     """
     kept = vars(sys).setdefault("outletlens_kept", {})
     if key not in kept:
+        if len(kept) >= 8:
+            del kept[next(iter(kept))]
         kept[key] = make()
     return kept[key]
 

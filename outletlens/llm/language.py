@@ -14,20 +14,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outletlens.llm.common import once_per_process
 from outletlens.sources.tables import read_table
 
 ORDER = 3
-#: The training sample: texts per language and characters of each. Both bound the model's
-#: input, whatever the size of the corpus; predictions read whole texts.
-SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 4000
+#: About how many texts of each language are learned from, which bounds training whatever the size of the corpus.
+SAMPLE_TEXTS = 1000
 UNDETERMINED = "und"
 
 
@@ -52,27 +51,31 @@ def _encode(text: str) -> bytes:
     return b"\n" * ORDER + text.lower().encode("utf-8", "replace") + b"\n"
 
 
-def train(examples: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> LanguageModel:
-    """Fit on a sample of ``examples(text, lang)``: at most ``texts`` of each language.
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each run comes in the texts of each language of a batch."""
+    for batch in batches:
+        for lang, text in zip(*batch.columns):
+            seen, times = np.unique(_runs(np.frombuffer(_encode(text.as_py()), np.uint8)), return_counts=True)
+            yield pa.record_batch([pa.array([lang.as_py()] * len(seen), pa.string()), pa.array(seen, pa.int64()),
+                                   pa.array(times, pa.int64())], names=["lang", "run", "times"])
+
+
+def train(examples: DataFrame, texts: int = SAMPLE_TEXTS) -> LanguageModel:
+    """Fit on whole texts of ``examples(text, lang)``, about ``texts`` of each language.
 
     The sample is chosen by a hash of the text, so it doesn't depend on the order of rows, and a
     text that is repeated often counts once. Rows without text, letters or a language are left out.
     """
-    spread = Window.partitionBy("lang").orderBy("order", "text")
-    labelled = (examples.where("lang is not null and text is not null")
-                .select("lang", F.substring("text", 1, chars).alias("text"))
-                .where(F.col("text").rlike(r"\p{L}")).withColumn("order", F.xxhash64("text")))
-    rows = (labelled.withColumn("nth", F.dense_rank().over(spread)).where(F.col("nth") <= texts)
-            .select("lang", "text").distinct().collect())
-    by_language: dict[str, list[bytes]] = {}
-    for row in rows:
-        by_language.setdefault(row.lang, []).append(_encode(row.text))
-    joined = {lang: np.frombuffer(b"".join(sorted(by_language[lang])), np.uint8) for lang in sorted(by_language)}
-    counts = []
-    for x in joined.values():
-        seen, times = np.unique(_runs(x), return_counts=True)
-        counts.append((seen.tobytes(), times.astype(np.int64).tobytes()))
-    return LanguageModel(tuple(joined), tuple(counts))
+    labelled = examples.where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}")).select(
+        F.col("lang").alias("of"), "text", F.xxhash64("text").alias("order"))
+    sizes = labelled.groupBy(F.col("of").alias("lang")).agg(F.approx_count_distinct("order").alias("texts"))
+    share = F.pmod("order", F.lit(1 << 32)) / (1 << 32)
+    chosen = labelled.join(sizes, F.col("of") == F.col("lang")).where(share * F.col("texts") < texts).dropDuplicates(["lang", "order"])
+    runs = (chosen.select("lang", "text").mapInArrow(_count_runs, "lang string, run long, times long")
+            .groupBy("lang", "run").agg(F.sum("times").alias("times")).toPandas())
+    by_language = {lang: own.sort_values("run") for lang, own in runs.groupby("lang")}
+    return LanguageModel(tuple(by_language), tuple(
+        (own["run"].to_numpy(np.uint32).tobytes(), own["times"].to_numpy(np.int64).tobytes()) for own in by_language.values()))
 
 
 class _ContextTree:
@@ -112,9 +115,9 @@ class _ContextTree:
         return out
 
 
-@lru_cache(maxsize=2)
 def _trees(model: LanguageModel) -> list[_ContextTree]:
-    return [_ContextTree(np.frombuffer(seen, np.uint32), np.frombuffer(times, np.int64)) for seen, times in model.counts]
+    return once_per_process(("languages", hash(model)), lambda: [
+        _ContextTree(np.frombuffer(seen, np.uint32), np.frombuffer(times, np.int64)) for seen, times in model.counts])
 
 
 def _text_bits(texts: list[str], trees: list[_ContextTree], block: int) -> np.ndarray:
@@ -141,7 +144,7 @@ def _text_bits(texts: list[str], trees: list[_ContextTree], block: int) -> np.nd
     return bits
 
 
-def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, block: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, names: tuple[str, str], block: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     trees = _trees(model)
     for batch in batches:
         texts = batch.column(0).to_pylist()
@@ -152,19 +155,22 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, block: in
             languages[k] = model.languages[best]
             scores[k] = float(1 / np.exp2(np.clip(bits[best] - bits, -1000, 0)).sum())
         yield pa.record_batch([pa.array(languages, pa.string()), pa.array(scores, pa.float64()),
-                               *batch.columns[1:]], names=["lang_pred", "score", *batch.schema.names[1:]])
+                               *batch.columns[1:]], names=[*names, *batch.schema.names[1:]])
 
 
-def identify(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ()) -> DataFrame:
+def identify(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] = (),
+             names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
     """``lang_pred`` and ``score`` (0 to 1) of each row's whole ``text``, with the columns ``keep``.
 
+    ``names`` calls the two something else, where ``keep`` has such columns.
+
     The score is the language's share of the probability that all languages give the text. Text
     that is null or has no letter is ``und`` with score 0, as is every text if the model has no
     language.
     """
     fields = {f.name: f.dataType.simpleString() for f in documents.schema.fields}
-    schema = ", ".join(["lang_pred string", "score double", *[f"`{c}` {fields[c]}" for c in keep]])
-    return documents.select("text", *[F.col(f"`{c}`") for c in keep]).mapInArrow(lambda b: _identify(b, model), schema)
+    schema = ", ".join([f"`{names[0]}` string", f"`{names[1]}` double", *[f"`{c}` {fields[c]}" for c in keep]])
+    return documents.select("text", *[F.col(f"`{c}`") for c in keep]).mapInArrow(lambda b: _identify(b, model, names), schema)
 
 
 def held_out() -> Column:

@@ -2,41 +2,50 @@
 
 A line is the set of its character shingles: the ``SHINGLE_CHARS`` characters from each place in it.
 Signatures hold the smallest and largest hash under several permutations; four of them make a band,
-so that lines which merely share common syllables rarely meet. Candidates are confirmed by the exact
-Jaccard similarity of their shingle sets, and links are joined to groups by
+so that lines which merely share common syllables rarely meet. Lines that agree in a band meet in a bucket.
+A sketch of each line, three bits of each signature value, tells nearly all unlike lines of a bucket apart
+without their text. The few pairs that are left are confirmed by the exact Jaccard similarity of their
+shingle sets, and links are joined to groups by
 :func:`outletlens.operators.components.connected_components`.
 
-Lines are known by their hash until a candidate has to be confirmed, so text is not shuffled.
+To keep large buckets from growing into all pairs of their members, each member is first compared
+with the bucket's smallest one. Only members that then lie in different groups are compared with each other.
+Lines are known by their hash until a pair has to be confirmed, so little text is shuffled.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outletlens.llm.common import broadcast_if_small, row_key, unused_name
-from outletlens.llm.similar import similar_groups
+from outletlens.operators.components import connected_components
 from outletlens.session import Workspace
 from outletlens.sources.tables import read_table
 
 SHINGLE_CHARS = 5
+#: Lines are linked if this many hundredths of their shingles are common to both.
+LEAST_PERCENT = 75
 #: Lines are cut in UTF-32, where a character's place follows from its number.
 CHAR_BYTES = 4
 PERMUTATIONS = 10
 #: The signature values of each band: one of each quarter of them, and no two values share two bands.
-#: Lines share a band with probability 0.993 at a similarity of 0.75, 0.998 at 0.8 and 0.9998 at 0.85.
+#: Lines share a band with probability 0.992 at a similarity of 0.75, 0.998 at 0.8 and 0.9996 at 0.85.
 BANDS = [[5 * quarter + (first + quarter * step) % 5 for quarter in range(4)] for first in range(5) for step in range(5)]
 #: Exclusive or with a constant puts evenly spread hashes in another order.
 ORDERS = [int.from_bytes(hashlib.sha256(bytes([k])).digest()[:8], "big", signed=True) for k in range(PERMUTATIONS)]
-#: Shorter lines (headings, brackets, single words) always stay.
-LEAST_CHARS = 10
+#: Bits of each signature value in a sketch, and in how many values the sketches of linked lines may differ. Lines with a
+#: similarity of 0.75 that share a band differ in more with probability 0.001.
+SKETCH_BITS, MOST_DIFFERENT = 3, 10
+#: Buckets lie below this number. A row with a line's sketch has it added, so that one shuffle deals both kinds of rows.
+SKETCHES = 1 << (SKETCH_BITS * 2 * PERMUTATIONS)
 
 
 def _shingle_places(coded: Column) -> Column:
-    """Where the shingles of a line in UTF-32 start, from 1. Lines have ``SHINGLE_CHARS`` characters at least."""
-    return F.sequence(F.lit(1), F.octet_length(coded) - (SHINGLE_CHARS * CHAR_BYTES - 1), F.lit(CHAR_BYTES))
+    """Where the shingles of a line in UTF-32 start, from 1. A line shorter than a shingle is one itself."""
+    return F.sequence(F.lit(1), F.greatest(F.octet_length(coded) - (SHINGLE_CHARS * CHAR_BYTES - 1), F.lit(1)), F.lit(CHAR_BYTES))
 
 
 def _shingle(coded: Column, at: Column) -> Column:
@@ -45,33 +54,86 @@ def _shingle(coded: Column, at: Column) -> Column:
 
 
 def _shingle_set(line: Column) -> Column:
-    """The distinct hashes of a line's shingles, of 32 bits to keep the written sets small."""
+    """The distinct hashes of a line's shingles."""
     # as the element of an array, the line is encoded once and not for each shingle
     return F.get(F.transform(F.array(F.encode(line, "UTF-32")), lambda coded: F.array_distinct(
         F.transform(_shingle_places(coded), lambda at: F.hash(_shingle(coded, at))))), F.lit(0))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``(doc_id, row_key, at, line, node)`` for each line that may be a duplicate."""
+    """``(doc_id, row_key, at, line, node)`` for each line that isn't empty."""
     rows = documents.select("doc_id", row_key("doc_id", "text").alias("row_key"),
                             F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return (rows.withColumn("line", F.trim("line")).where(F.length("line") >= LEAST_CHARS)
-            .withColumn("node", F.xxhash64("line")))
+    return rows.withColumn("line", F.trim("line")).where("line <> ''").withColumn("node", F.xxhash64("line"))
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """Bands and number of occurrences of each distinct line."""
+def _members(lines: DataFrame) -> DataFrame:
+    """``(bucket, node)``: each distinct line in the bucket of each of its bands, and a row with its sketch."""
     coded = lines.select("node", F.encode("line", "UTF-32").alias("coded"))
     hashed = coded.select("node", "coded", F.explode(_shingle_places(F.col("coded"))).alias("at")).select(
-        "node", "at", F.xxhash64(_shingle(F.col("coded"), F.col("at"))).alias("hash"))
+        "node", F.xxhash64(_shingle(F.col("coded"), F.col("at"))).alias("hash"))
     permuted = [F.col("hash").bitwiseXOR(F.lit(order)) for order in ORDERS]
-    values = hashed.groupBy("node").agg(
-        F.sum((F.col("at") == 1).cast("long")).alias("lines"),
-        *[F.min(p).alias(f"low{k}") for k, p in enumerate(permuted)],
-        *[F.max(p).alias(f"high{k}") for k, p in enumerate(permuted)])
     signature = [f"{end}{k}" for end in ("low", "high") for k in range(PERMUTATIONS)]
-    bands = [F.xxhash64(F.lit(n), *[signature[k] for k in band]) for n, band in enumerate(BANDS)]
-    return values.select("node", "lines", F.array(*bands).alias("bands"))
+    values = hashed.groupBy("node").agg(*[F.min(p).alias(f"low{k}") for k, p in enumerate(permuted)],
+                                        *[F.max(p).alias(f"high{k}") for k, p in enumerate(permuted)])
+    bands = [F.xxhash64(F.lit(n), *[signature[k] for k in band]).bitwiseAND(F.lit(SKETCHES - 1)) for n, band in enumerate(BANDS)]
+    sketch = F.lit(SKETCHES)
+    for k, value in enumerate(signature):
+        sketch = sketch.bitwiseOR(F.shiftleft(F.col(value).bitwiseAND(F.lit(2**SKETCH_BITS - 1)), SKETCH_BITS * k))
+    return values.select("node", F.explode(F.array(*bands, sketch)).alias("bucket"))
+
+
+def _may_be_similar(one: str, other: str) -> Column:
+    """Whether two sketches agree in enough values."""
+    different = F.col(one).bitwiseXOR(F.col(other))
+    folded = different.bitwiseOR(F.shiftright(different, 1)).bitwiseOR(F.shiftright(different, 2))
+    return F.bit_count(folded.bitwiseAND(F.lit(sum(1 << (SKETCH_BITS * k) for k in range(2 * PERMUTATIONS))))) <= MOST_DIFFERENT
+
+
+def _linked(pairs: DataFrame, lines: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """The ``pairs(a, b)`` of lines that are similar enough, by their whole shingle sets. ``pairs`` should be a written table."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    found = lines.join(broadcast_if_small(work.save(nodes, f"{name}-nodes")), "node").select("node", "line")
+    texts = work.save(found.dropDuplicates(["node"]), f"{name}-texts")
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b").select(
+        "a", "b", _shingle_set(F.col("line_a")).alias("set_a"), _shingle_set(F.col("line_b")).alias("set_b"))
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    links = work.save(both.select("a", "b", F.size("set_a").alias("size_a"), F.size("set_b").alias("size_b"), common.alias("common"))
+                      .where(f"100 * common >= {LEAST_PERCENT} * (size_a + size_b - common)").select("a", "b"), f"{name}-links")
+    work.drop(f"{name}-nodes", f"{name}-texts")
+    return links
+
+
+def _groups(lines: DataFrame, work: Workspace) -> DataFrame:
+    """``(node, component)`` of all distinct lines that are linked to another one."""
+    bucket = Window.partitionBy("bucket")
+    members = work.save(_members(lines).withColumn("size", F.count("*").over(bucket)).withColumn(
+        "centre", F.min("node").over(bucket)).where((F.col("size") > 1) | (F.col("bucket") >= SKETCHES)).drop("size"), "members")
+    placed = members.where(F.col("bucket") < SKETCHES)
+    sketches = members.where(F.col("bucket") >= SKETCHES).select("node", F.col("bucket").alias("sketch"))
+    met = placed.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    pairs = work.save(met.join(sketches.toDF("a", "sketch"), "a").join(sketches.toDF("b", "other_sketch"), "b")
+                      .where(_may_be_similar("sketch", "other_sketch")).select("a", "b"), "pairs")
+    links = _linked(pairs, lines, work, "near")
+    groups = work.save(connected_components(links, work), "groups")
+
+    rows = placed.join(broadcast_if_small(groups), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    home = F.max(F.when(F.col("node") == F.col("centre"), F.col("component"))).over(bucket)
+    # buckets that are one component have nothing left to compare
+    rows = rows.withColumn("home", home).withColumn("outside", F.max(F.col("component") != F.col("home")).over(bucket))
+    rows = work.save(rows.where("outside and node <> centre").join(sketches, "node").select(
+        "bucket", "node", "sketch", "component", "home"), "mixed")
+    others = rows.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "sketch", "component")])
+    across = rows.where("component <> home").join(others, "bucket").where(
+        (F.col("component") != F.col("other_component")) & _may_be_similar("sketch", "other_sketch")
+        & ((F.col("other_component") == F.col("home")) | (F.col("node") < F.col("other_node"))))
+    more = work.save(across.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct(), "across")
+    work.drop("members", "pairs", "mixed")
+    late = _linked(more, lines, work, "late")
+    if late.isEmpty():
+        return groups
+    again = Workspace(work.spark, "late-groups")
+    return again.save(connected_components(late.union(links), again), "groups")
 
 
 def duplicate_lines(documents: DataFrame) -> DataFrame:
@@ -79,20 +141,14 @@ def duplicate_lines(documents: DataFrame) -> DataFrame:
 
     ``dropped`` holds line numbers from 0; rows that keep all lines are left out. Of similar lines
     the one in the document with the smallest doc_id stays, the first one there. Equal lines
-    are similar, inner and outer documents alike. Rows that agree in doc_id and text count as one
-    document. Null and empty texts have no lines to drop.
+    are similar, however short, inner and outer documents alike. Rows that agree in doc_id and text count as one
+    document. Null and empty texts have no lines to drop, and empty lines always stay.
     """
     work = Workspace(documents.sparkSession, "line-duplicates")
     lines = _lines(documents)
-    nodes = work.save(_signatures(lines), "lines")
-
-    def full_sets(needed: DataFrame) -> DataFrame:
-        found = lines.join(broadcast_if_small(needed), "node").select("node", "line")
-        return found.dropDuplicates(["node"]).select("node", _shingle_set(F.col("line")).alias("items"))
-
-    groups = similar_groups(nodes, full_sets, work)
-    repeated = work.save(nodes.where("lines > 1").select("node").join(groups, "node", "full")
-                         .select("node", F.coalesce("component", "node").alias("component")), "repeated")
+    groups = _groups(lines, work)
+    equal = lines.groupBy("node").agg(F.count("*").alias("lines")).where("lines > 1").select("node")
+    repeated = work.save(equal.join(groups, "node", "full").select("node", F.coalesce("component", "node").alias("component")), "repeated")
     places = work.save(lines.select("doc_id", "row_key", "at", "node").join(broadcast_if_small(repeated), "node")
                        .select("component", "doc_id", "row_key", "at"), "places")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "at")
@@ -101,10 +157,10 @@ def duplicate_lines(documents: DataFrame) -> DataFrame:
             .groupBy("row_key").agg(F.array_sort(F.collect_set("at")).alias("dropped")))
 
 
-def drop_duplicate_lines(documents: DataFrame) -> DataFrame:
+def drop_duplicate_lines(documents: DataFrame, counted: str = "dropped_lines") -> DataFrame:
     """``documents`` without near-duplicate lines; all columns stay, and so do documents left empty.
 
-    A column ``dropped_lines`` (long) counts the lines taken out of each text.
+    A column ``counted`` (long) has the number of lines taken out of each text, in place of one of that name.
     """
     work = Workspace(documents.sparkSession, "dropped-lines")
     key, dropped, lines = (unused_name(documents, n) for n in ("dropped_key", "dropped_at", "text_lines"))
@@ -114,8 +170,8 @@ def drop_duplicate_lines(documents: DataFrame) -> DataFrame:
         F.concat_ws("\n", F.transform(kept, lambda i: F.get(lines, i))))
     joined = documents.join(found.hint("shuffle_hash"), row_key("doc_id", "text") == F.col(key), "left")
     return joined.withColumn(lines, F.when(F.col(dropped).isNotNull(), F.split("text", "\n"))).select(
-        *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "dropped_lines"],
-        F.greatest(F.size(dropped), F.lit(0)).cast("long").alias("dropped_lines"))
+        *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != counted],
+        F.greatest(F.size(dropped), F.lit(0)).cast("long").alias(counted))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -38,7 +38,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Recor
         partition, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for doc_id, text in zip(*batch.columns):
-                ids = np.array([*token_ids(text.as_py(), path), END_OF_DOCUMENT], "<u2")
+                ids = np.array([*token_ids(text.as_py(), path), END_OF_DOCUMENT], "<u4")
                 yield partition, before, doc_id.as_py(), len(ids), ids.tobytes()
                 before += len(ids)
 
@@ -49,7 +49,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
     def rows() -> Iterator[tuple]:
         for batch in batches:
             for doc_id, place, ids in zip(*batch.to_pydict().values()):
-                ids = np.frombuffer(ids, "<u2").astype("<u4")
+                ids = np.frombuffer(ids, "<u4")
                 cuts = [0, *range(length - place % length, len(ids), length), len(ids)]
                 for start, end in zip(cuts, cuts[1:]):
                     sequence, offset = divmod(place + start, length)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
 
 import tiktoken
 from tokenizers import Tokenizer
 
+from outletlens.llm.common import once_per_process
+
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.json"
@@ -29,12 +30,15 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=2)
 def encoding(path: str) -> tiktoken.Encoding:
     """An encoder for a byte-level BPE file whose ids are in merge order.
 
     It gives the ids that the file's own format defines, several times faster.
     """
+    return once_per_process(("byte-level BPE", path), lambda: _load(path))
+
+
+def _load(path: str) -> tiktoken.Encoding:
     with open(path, encoding="utf-8") as f:
         given = json.load(f)
     letters = _byte_letters()

@@ -63,7 +63,7 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def line_shingles(line):
-    return {line[k:k + 5] for k in range(len(line) - 4)}
+    return {line[k:k + 5] for k in range(max(1, len(line) - 4))}
 
 
 def test_line_shingles_start_at_every_character(spark):
@@ -87,7 +87,7 @@ def test_long_runs_of_letters_and_changed_words(spark):
 def test_one_line_of_each_group_stays(spark, root, table):
     rows = table("documents", "doc_id", "text")
     places = sorted((i is None, i or 0, at, line.strip(" ")) for i, text in rows
-                    for at, line in enumerate((text or "").split("\n")) if len(line.strip(" ")) >= line_dedup.LEAST_CHARS)
+                    for at, line in enumerate((text or "").split("\n")) if line.strip(" "))
     lines = sorted({p[3] for p in places})
     sets = [line_shingles(line) for line in lines]
     group = dict(zip(lines, exact_groups(sets)))
@@ -102,8 +102,8 @@ def test_one_line_of_each_group_stays(spark, root, table):
 
 def test_lines_of_odd_documents(spark):
     docs = spark.createDataFrame([(2, "a repeated line of text\nown words here", "x"), (1, "a repeated line of text", "y"),
-                                  (3, None, "z"), (4, "", "z"), (5, "short\nshort", "z")], "doc_id long, text string, dropped string")
+                                  (3, None, "z"), (4, "", "z"), (5, "short\nshort\n\n\n}", "z"), (6, "}", "z"), (6, "}", "z")], "doc_id long, text string, dropped string")
     got = {r.doc_id: (r.text, r.dropped, r.dropped_lines) for r in line_dedup.drop_duplicate_lines(docs).collect()}
     assert got == {2: ("own words here", "x", 1), 1: ("a repeated line of text", "y", 0), 3: (None, "z", 0), 4: ("", "z", 0),
-                   5: ("short\nshort", "z", 0)}
+                   5: ("short\n\n\n}", "z", 1), 6: ("", "z", 1)}
     assert line_dedup.drop_duplicate_lines(docs.limit(0)).count() == 0
