@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outletlens.llm import decontaminate, language, line_dedup, near_duplicates, packing
+from outletlens.llm.common import unused_name
 from outletlens.session import Workspace
 from outletlens.sources.tables import read_table
 
@@ -18,30 +19,38 @@ from outletlens.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null, or no letter in the text.
 
-    Where no document is labelled, no language can be told, and all texts with letters stay.
+    Where no document is labelled, no language can be told, and all texts with letters stay. Repeated rows are
+    judged each.
     """
-    found = language.identify(docs, language.train_on_documents(docs), keep=("text", *[c for c in docs.columns if c != "text"]))
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
+    names = unused_name(docs, "lang_pred"), unused_name(docs, "lang_score")
+    found = language.identify(docs, language.train_on_documents(docs), keep=tuple(docs.columns), names=names)
+    return found.where((F.col(names[0]) != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(
+        *[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take near-duplicate lines out of the texts, and drop documents of which only white space is left."""
-    left = line_dedup.drop_duplicate_lines(docs).where((F.col("dropped_lines") == 0) | F.col("text").rlike(r"(?U)\S"))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Take near-duplicate lines out of the texts, and drop documents of which only white space is left.
+
+    Rows that repeat doc_id and text lose the same lines. Null texts have no lines and stay.
+    """
+    counted = unused_name(docs, "dropped_lines")
+    left = line_dedup.drop_duplicate_lines(docs, counted).where((F.col(counted) == 0) | F.col("text").rlike(r"(?U)\S"))
+    sizes = {"n_chars": F.length("text").cast("long")}
+    return left.select(*[sizes.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, repeated rows included. Texts without words are in no group."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat passages of the benchmark."""
+    """Drop documents that repeat passages of the benchmark. Null and empty texts repeat none, and stay."""
     return decontaminate.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the remaining corpus into token sequences; one row per piece of a document."""
+    """Cut the remaining corpus into token sequences; one row per piece of a document. An empty text is its end mark alone."""
     return packing.pack(docs)
 
 
