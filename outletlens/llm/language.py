@@ -70,7 +70,8 @@ def train(examples: DataFrame, texts: int = SAMPLE_TEXTS) -> LanguageModel:
         F.col("lang").alias("of"), "text", F.xxhash64("text").alias("order"))
     sizes = labelled.groupBy(F.col("of").alias("lang")).agg(F.approx_count_distinct("order").alias("texts"))
     share = F.pmod("order", F.lit(1 << 32)) / (1 << 32)
-    chosen = labelled.join(sizes, F.col("of") == F.col("lang")).where(share * F.col("texts") < texts).dropDuplicates(["lang", "order"])
+    # a row for each language, of which the model holds far more: texts aren't dealt out by language
+    chosen = labelled.join(F.broadcast(sizes), F.col("of") == F.col("lang")).where(share * F.col("texts") < texts).dropDuplicates(["lang", "order"])
     runs = (chosen.select("lang", "text").mapInArrow(_count_runs, "lang string, run long, times long")
             .groupBy("lang", "run").agg(F.sum("times").alias("times")).toPandas())
     by_language = {lang: own.sort_values("run") for lang, own in runs.groupby("lang")}

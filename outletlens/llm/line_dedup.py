@@ -8,8 +8,9 @@ without their text. The few pairs that are left are confirmed by the exact Jacca
 shingle sets, and links are joined to groups by
 :func:`outletlens.operators.components.connected_components`.
 
-To keep large buckets from growing into all pairs of their members, each member is first compared
-with the bucket's smallest one. Only members that then lie in different groups are compared with each other.
+To keep large buckets from growing into all pairs of their members, each member is first compared with
+the bucket's centre, the member that meets the most others in all its buckets: in a group of near copies, the line
+that they were made from. Only members that then lie in different groups are compared with each other.
 Lines are known by their hash until a pair has to be confirmed, so little text is shuffled.
 """
 
@@ -39,6 +40,8 @@ ORDERS = [int.from_bytes(hashlib.sha256(bytes([k])).digest()[:8], "big", signed=
 #: Bits of each signature value in a sketch, and in how many values the sketches of linked lines may differ. Lines with a
 #: similarity of 0.75 that share a band differ in more with probability 0.001.
 SKETCH_BITS, MOST_DIFFERENT = 3, 10
+#: Size of the bit tables that rule out nearly all unlike pairs in crowded buckets; a power of two.
+PARITY_LONGS = 16
 #: Buckets lie below this number. A row with a line's sketch has it added, so that one shuffle deals both kinds of rows.
 SKETCHES = 1 << (SKETCH_BITS * 2 * PERMUTATIONS)
 
@@ -90,46 +93,74 @@ def _may_be_similar(one: str, other: str) -> Column:
     return F.bit_count(folded.bitwiseAND(F.lit(sum(1 << (SKETCH_BITS * k) for k in range(2 * PERMUTATIONS))))) <= MOST_DIFFERENT
 
 
+def _sets(nodes: DataFrame, lines: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """``(node, items)``: the shingle sets of ``nodes(node)``."""
+    wanted = broadcast_if_small(work.save(nodes.distinct(), f"{name}-nodes"))
+    found = lines.join(wanted, "node").select("node", "line").dropDuplicates(["node"])
+    return found.select("node", _shingle_set(F.col("line")).alias("items"))
+
+
+def _parities(sets: DataFrame) -> DataFrame:
+    """``(node, items, bits)``: each set's size and a bit table that each item flips a bit of.
+
+    The tables of two sets differ in no more bits than the sets do in items.
+    """
+    item = sets.select("node", F.explode("items").alias("item"))
+    slot, bit = F.shiftright("item", 6).bitwiseAND(F.lit(PARITY_LONGS - 1)), F.expr("shiftleft(1L, item & 63)")
+    flipped = [F.bit_xor(F.when(slot == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{k}") for k in range(PARITY_LONGS)]
+    return item.groupBy("node").agg(F.count("*").alias("items"), *flipped).select(
+        "node", "items", F.array(*[f"w{k}" for k in range(PARITY_LONGS)]).alias("bits"))
+
+
+def _parities_allow() -> Column:
+    """Whether the bit tables ``bits`` and ``other_bits`` leave room for enough common items."""
+    different = sum((F.bit_count(F.get("bits", F.lit(k)).bitwiseXOR(F.get("other_bits", F.lit(k))))
+                     for k in range(PARITY_LONGS)), F.lit(0))
+    return different * (100 + LEAST_PERCENT) <= (F.col("items") + F.col("other_items")) * (100 - LEAST_PERCENT)
+
+
 def _linked(pairs: DataFrame, lines: DataFrame, work: Workspace, name: str) -> DataFrame:
     """The ``pairs(a, b)`` of lines that are similar enough, by their whole shingle sets. ``pairs`` should be a written table."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    found = lines.join(broadcast_if_small(work.save(nodes, f"{name}-nodes")), "node").select("node", "line")
-    texts = work.save(found.dropDuplicates(["node"]), f"{name}-texts")
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b").select(
-        "a", "b", _shingle_set(F.col("line_a")).alias("set_a"), _shingle_set(F.col("line_b")).alias("set_b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    links = work.save(both.select("a", "b", F.size("set_a").alias("size_a"), F.size("set_b").alias("size_b"), common.alias("common"))
-                      .where(f"100 * common >= {LEAST_PERCENT} * (size_a + size_b - common)").select("a", "b"), f"{name}-links")
-    work.drop(f"{name}-nodes", f"{name}-texts")
-    return links
+    sets = work.save(_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), lines, work, name), f"{name}-sets")
+    both = pairs.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
+    common = F.size(F.array_intersect("items_a", "items_b"))
+    return (both.withColumn("common", common)
+            .where(100 * F.col("common") >= LEAST_PERCENT * (F.size("items_a") + F.size("items_b") - F.col("common"))).select("a", "b"))
 
 
 def _groups(lines: DataFrame, work: Workspace) -> DataFrame:
     """``(node, component)`` of all distinct lines that are linked to another one."""
     bucket = Window.partitionBy("bucket")
-    members = work.save(_members(lines).withColumn("size", F.count("*").over(bucket)).withColumn(
-        "centre", F.min("node").over(bucket)).where((F.col("size") > 1) | (F.col("bucket") >= SKETCHES)).drop("size"), "members")
-    placed = members.where(F.col("bucket") < SKETCHES)
+    members = work.save(_members(lines).withColumn("size", F.count("*").over(bucket))
+                        .where((F.col("size") > 1) | (F.col("bucket") >= SKETCHES)), "members")
+    shared = members.where(F.col("bucket") < SKETCHES)
+    met = shared.groupBy("node").agg(F.sum("size").alias("met"))
+    centre = F.max(F.struct("met", "node")).over(bucket)
+    placed = work.save(shared.join(met, "node").withColumn("centre", centre).select("bucket", "node", "centre.node"
+                                                                                     ).toDF("bucket", "node", "centre"), "placed")
     sketches = members.where(F.col("bucket") >= SKETCHES).select("node", F.col("bucket").alias("sketch"))
     met = placed.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     pairs = work.save(met.join(sketches.toDF("a", "sketch"), "a").join(sketches.toDF("b", "other_sketch"), "b")
                       .where(_may_be_similar("sketch", "other_sketch")).select("a", "b"), "pairs")
-    links = _linked(pairs, lines, work, "near")
+    links = work.save(_linked(pairs, lines, work, "near"), "links")
     groups = work.save(connected_components(links, work), "groups")
 
     rows = placed.join(broadcast_if_small(groups), "node", "left").withColumn("component", F.coalesce("component", "node"))
     home = F.max(F.when(F.col("node") == F.col("centre"), F.col("component"))).over(bucket)
-    # buckets that are one component have nothing left to compare
-    rows = rows.withColumn("home", home).withColumn("outside", F.max(F.col("component") != F.col("home")).over(bucket))
-    rows = work.save(rows.where("outside and node <> centre").join(sketches, "node").select(
-        "bucket", "node", "sketch", "component", "home"), "mixed")
-    others = rows.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "sketch", "component")])
+    # buckets that are one component, or have no two members besides the centre, have nothing left to compare
+    rows = rows.withColumn("home", home).withColumn("outside", F.max(F.col("component") != F.col("home")).over(bucket)).where(
+        "outside and node <> centre").withColumn("left", F.count("*").over(bucket)).where("left > 1")
+    mixed = work.save(rows.select("bucket", "node", "component", "home"), "mixed")
+    work.drop("near-nodes", "near-sets", "placed", "pairs")
+    parities = work.save(_parities(_sets(mixed.select("node"), lines, work, "mixed")), "parities")
+    rows = mixed.join(sketches, "node").join(parities, "node")
+    others = rows.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "sketch", "component", "items", "bits")])
     across = rows.where("component <> home").join(others, "bucket").where(
-        (F.col("component") != F.col("other_component")) & _may_be_similar("sketch", "other_sketch")
+        (F.col("component") != F.col("other_component")) & _may_be_similar("sketch", "other_sketch") & _parities_allow()
         & ((F.col("other_component") == F.col("home")) | (F.col("node") < F.col("other_node"))))
-    more = work.save(across.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct(), "across")
-    work.drop("members", "pairs", "mixed")
-    late = _linked(more, lines, work, "late")
+    more = across.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
+    late = work.save(_linked(work.save(more, "across"), lines, work, "late"), "late-links")
+    work.drop("members", "mixed", "mixed-nodes", "parities", "late-nodes", "late-sets")
     if late.isEmpty():
         return groups
     again = Workspace(work.spark, "late-groups")
