@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 import outletlens
 from outletlens.operators import layouts as L
+from outletlens.session import Workspace
 
 # Ship the package's code with the tasks that parse pages, so executors need no install.
 cloudpickle.register_pickle_by_value(outletlens)
@@ -70,8 +71,13 @@ def _map_pages(df: DataFrame, extra: list[T.StructField], page_fn) -> DataFrame:
 
 def parse_pages(captures: DataFrame, layout_name: str) -> DataFrame:
     """One row per capture: context columns, ``status``, ``has_container``, ``has_next``
-    and ``cards`` (``array<struct<card_pos, ...fields>>``) read with the named layout."""
+    and ``cards`` (``array<struct<card_pos, ...fields>>``) read with the named layout.
+
+    A table from :func:`parse_once` was read already; only the layout's fields are picked from it."""
     layout = L.CARD_LAYOUTS[layout_name]
+    if "cards" in captures.columns:
+        fields = ["card_pos", *layout.fields]
+        return captures.drop("html").withColumn("cards", F.transform("cards", lambda c: F.struct(*[c[f].alias(f) for f in fields])))
     extra = PAGE_RESULT + [T.StructField("cards", T.ArrayType(card_struct(layout_name)))]
     return _map_pages(captures, extra, layout.parse)
 
@@ -162,3 +168,12 @@ def parse_pages_any(captures: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(arrays, names=context + [f.name for f in extra_arrow])
 
     return captures.mapInArrow(run, schema)
+
+
+def parse_once(captures: DataFrame, work: Workspace) -> DataFrame:
+    """``captures`` with every page read by its profile's layout, for jobs that need several profiles.
+
+    The result stands for the capture table wherever pages are parsed with :func:`parse_pages`. Its
+    ``html`` is only null or not, as it says whether a page was fetched."""
+    parsed = parse_pages_any(captures.withColumn("_fetched", F.when(F.col("html").isNotNull(), "")))
+    return work.save(parsed.withColumnRenamed("_fetched", "html"), "parsed-pages")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outletlens.functions.text import strip_label_annotations, strip_text
+from outletlens.functions.text import collapse_whitespace, strip_label_annotations, strip_text
 
 
 def _empty(c: Column) -> Column:
@@ -113,3 +113,21 @@ def slice_states(groups: DataFrame, start: int = 24, stop: int = 36) -> DataFram
     kept = ranked.where((F.col("_rank") >= start) & (F.col("_rank") <= stop))
     return kept.select("capture_seq", "state_pos", "state",
                        F.posexplode("cities").alias("city_pos", "city"))
+
+
+def places_to_search(tree: DataFrame, suggestions: DataFrame, finished: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The places a run still has to search, and the cities for which nothing was suggested.
+
+    ``tree(run_date, state_pos, state, city_pos, city)`` lists a run's cities, ``suggestions(run_date, state, city,
+    attempt, page_seq, place_pos, place)`` the labels of captured suggestion lists, of which a city's first one counts, and
+    ``finished(run_date, place)`` what was searched already. Each place is listed once, with the first city that
+    offers it; blank labels are left out."""
+    city = ["run_date", "state", "city"]
+    page = F.struct("attempt", "page_seq")
+    first = suggestions.groupBy(*city).agg(F.min(page).alias("_first"))
+    lists = suggestions.join(first, city).where(page == F.col("_first")).withColumn("place", collapse_whitespace(F.col("place")))
+    offered = tree.join(lists.select(*city, "place_pos", "place"), city).where("place <> ''")
+    place = F.struct("state_pos", "city_pos", "place_pos", "state", "city")
+    once = offered.groupBy("run_date", "place").agg(F.min(place).alias("_at")).select("run_date", "place", "_at.*")
+    left = once.join(finished.select("run_date", "place").distinct(), ["run_date", "place"], "left_anti")
+    return left, tree.join(first, city, "left_anti")

@@ -98,7 +98,8 @@ def state_from_terms(address: Column, term_list: list[str], unknown: str = UNKNO
     return rank_to_term(state_rank(address, term_list, lowered), term_list, unknown)
 
 
-def _match_by_join(df: DataFrame, terms: DataFrame, address: str, key: str, out: str) -> DataFrame:
+def _term_hits(df: DataFrame, terms: DataFrame, address: str, key: str) -> DataFrame:
+    """``key, priority, term`` of every vocabulary term that occurs in ``address`` as a whole phrase."""
     word_split = r"[^\p{L}\p{N}_]+"
     vocab = terms.select(
         "priority", "term",
@@ -108,9 +109,20 @@ def _match_by_join(df: DataFrame, terms: DataFrame, address: str, key: str, out:
     # terms are looked up by the first word in them; those without any word by the empty string
     found = F.array_union(F.split(F.lower(F.col(address)), word_split), F.array(F.lit("")))
     words = df.select(key, address, F.explode(found).alias("_first"))
-    hits = (words.join(vocab, "_first")
-            .where(F.expr(f"`{address}` rlike _pattern"))
-            .groupBy(key).agg(F.min_by("term", "priority").alias(out)))
+    return words.join(vocab, "_first").where(F.expr(f"`{address}` rlike _pattern")).select(key, "priority", "term")
+
+
+def all_terms(addresses: DataFrame, terms: DataFrame, address: str = "address", out: str = "named_states") -> DataFrame:
+    """``address, out``: all vocabulary terms in each distinct address, each once and by priority; never an empty list.
+
+    The vocabulary is joined by the first word of its terms, so its size hardly matters."""
+    found = F.array_sort(F.collect_set(F.struct("priority", "term")))
+    hits = _term_hits(addresses.select(address, F.col(address).alias("_text")).distinct(), terms, "_text", address)
+    return hits.groupBy(address).agg(F.array_distinct(found["term"]).alias(out))
+
+
+def _match_by_join(df: DataFrame, terms: DataFrame, address: str, key: str, out: str) -> DataFrame:
+    hits = _term_hits(df, terms, address, key).groupBy(key).agg(F.min_by("term", "priority").alias(out))
     return (df.join(hits, key, "left")
             .withColumn(out, F.coalesce(F.col(out), F.lit(UNKNOWN))))
 

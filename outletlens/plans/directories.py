@@ -27,6 +27,8 @@ from outletlens.operators.layouts import FETCH_FAILED, OK
 #: Capture columns a directory job reads; ``html`` is dropped by parsing.
 PAGE_COLUMNS = ["capture_seq", "source", "run_date", "seed_id", "state", "city", "place", "outlet_type",
                 "attempt", "page_no", "html"]
+#: What pages that were parsed before have in addition.
+PARSED_COLUMNS = ["status", "has_container", "has_next", "cards"]
 SEARCH = ["source", "run_date", "seed_id"]
 
 
@@ -58,7 +60,8 @@ def dealer_pages(captures: DataFrame, sources, attempt_one: bool = False, where:
         cond = cond & (F.col("attempt") <= max_attempt)
     if where is not None:
         cond = cond & where
-    return captures.where(cond).select(*PAGE_COLUMNS)
+    parsed = [c for c in PARSED_COLUMNS if c in captures.columns]
+    return captures.where(cond).select(*PAGE_COLUMNS, *parsed)
 
 
 def _failed_status() -> Column:

@@ -20,9 +20,11 @@ from outletlens.plans import profiles, reports
 from outletlens.sources import captures as C
 from outletlens.sources import seed_csv
 from outletlens.sources import tables as tb
-from outletlens.session import checkpoint_root, output_path, scratch_path
+from outletlens.operators.cover import greedy_cover
+from outletlens.operators.ordering import numbered
+from outletlens.session import Workspace, checkpoint_root, output_path, scratch_path
 from outletlens.sinks import csv as sink
-from outletlens.sinks import manifest
+from outletlens.sinks import intake, manifest
 from outletlens.streaming import feeds
 
 DEALER_PAGE = ["capture_seq", "source", "run_date", "seed_id", "state", "city", "place", "outlet_type",
@@ -235,6 +237,37 @@ def slice_states(spark, root):
     return seeds.slice_states(group_children(spark, root))
 
 
+def place_search_plan(spark, root):
+    """The places each run still has to search, numbered in the order of its states, cities and suggestions. Cities
+    without suggestions are written to the ``unsuggested_cities`` output."""
+    work, captures = Workspace(spark, "place-plan"), tb.seed_captures(spark, root)
+    pages = captures.where("html is not null")
+    latest = pages.where("page_kind = 'directory'").groupBy("run_date").agg(F.max("capture_seq").alias("capture_seq"))
+    listed = pages.join(latest.select("capture_seq"), "capture_seq", "left_semi")
+    groups = seeds.group_children(seeds.city_tree(extract.extract_city_tree_raw(listed)))
+    tree = work.save(groups.join(latest, "capture_seq").select(
+        "run_date", "state_pos", "state", F.posexplode("cities").alias("city_pos", "city")), "tree")
+    asked = pages.where("page_kind = 'suggestions' and attempt <= 2")
+    labels = extract.extract_list_items(asked, "suggestions").withColumnsRenamed({"pos": "place_pos", "label": "place"})
+    context = captures.select("capture_seq", "run_date", "state", "city", "attempt", F.col("capture_seq").alias("page_seq"))
+    suggestions = work.save(labels.join(context, "capture_seq"), "suggestions")
+    finished = tb.place_visits(spark, root).where("ok")
+    left, silent = seeds.places_to_search(tree, suggestions, finished)
+    silent.write.mode("overwrite").parquet(output_path(spark, root, "unsuggested_cities"))
+    plan = numbered(left, "run_date", ["state_pos", "city_pos", "place_pos", "place"], "search_order", work)
+    return plan.select("run_date", "search_order", "state", "city", "place")
+
+
+def search_cover_plan(spark, root):
+    """A short list of city searches per profile that together still find every known dealer, those that add
+    most first."""
+    s = dedup.drop_blank_names(_sightings(spark, root, ["source", "search_state", "search_city", "name", "address"]))
+    finds = s.select("source", F.struct("search_state", "search_city").alias("search"), F.md5(F.to_json(F.struct("name", "address"))).alias("dealer"))
+    plan = greedy_cover(finds, "source", "search", "dealer", Workspace(spark, "cover"))
+    return plan.select("source", "step", "search.search_state", "search.search_city", F.col("gain").alias("new_dealers"),
+                       (F.col("found") / F.col("items")).alias("found_share"))
+
+
 def read_seed_csv(spark, root):
     """Seed cities parsed from the seed file's lines, spaces kept; malformed lines are written to
     the ``seed_quarantine`` output with the reason."""
@@ -299,6 +332,26 @@ def ingest_captures(spark, root):
     return checked.select("capture_seq", "source", "page_kind", "usable", "reason")
 
 
+def intake_crawl_inputs(spark, root):
+    """Take in pages, seed lines and dropdown lists: what is usable is written to the ``intake`` output, in one
+    commit with the quarantine, and every rejected input is returned with its reason."""
+    pages, lines, options = C.ingest_captures(tb.read_table(spark, root, "page_captures")), tb.seed_csv_lines(spark, root), tb.menu_options(spark, root)
+    run = [F.lit(None).cast("string").alias("source"), F.lit(None).cast("date").alias("run_date")]
+    seeds_read = seed_csv.read_seed_csv(lines).select("*", *run)
+    bad_pages = pages.where(~F.col("usable")).select(F.lit("page").alias("input"), F.col("capture_seq").alias("id"), "source", "run_date", "reason")
+    reason = F.when(F.col("reason") == "unclosed_quote", "open_quote").otherwise(F.col("reason"))
+    bad_lines = seed_csv.quarantined_seed_lines(lines).select(F.lit("seed_line"), "line_no", *run, reason)
+    first = options.groupBy("list_id").agg(F.min_by(F.struct("source", "run_date"), "option_id").alias("of"))
+    bad_lists = seeds.rejected_option_lists(options).join(first, "list_id").select(
+        F.lit("option_list"), "list_id", "of.source", "of.run_date", F.lit("blank_label"))
+    rejected = bad_pages.union(bad_lines).union(bad_lists)
+    out = output_path(spark, root, "intake")
+    covered = pages.select("source", "run_date").union(options.select("source", "run_date")).union(spark.range(1).select(*run))
+    intake.commit(spark, out, {"pages": pages.where("usable").drop("usable", "reason"), "seeds": seeds_read,
+                               "options": seeds.complete_option_lists(options), "rejected": rejected}, covered)
+    return intake.committed(spark, out, "rejected")
+
+
 # records -----------------------------------------------------------------------------------
 
 def distinct_sightings(spark, root):
@@ -508,8 +561,25 @@ def predict_unknown_states(spark, root):
             .select("seq", "source", "run_date", "search_city", "address", "predicted_state", "probability"))
 
 
+def searched_state_conflicts(spark, root):
+    """Dealers whose address names states, but not the one that was searched."""
+    group = ["source", "run_date", "search_state", "search_city", "name", "address"]
+    dealers = dedup.drop_blank_names(_sightings(spark, root, group)).groupBy(*group).agg(F.count("*").alias("sightings"))
+    named = states.all_terms(dealers, tb.state_terms(spark, root))
+    searched = F.lower(T.strip_text(F.col("search_state")))
+    rows = dealers.join(named, "address").where(~F.exists("named_states", lambda t: F.lower(T.strip_text(t)) == searched))
+    return rows.select(*group, "named_states", "sightings")
+
+
 # exports -----------------------------------------------------------------------------------
 
+def reconcile_exports(spark, root):
+    """Dealers that the rebuilt directories and earlier exports have in common, or not, per profile and run."""
+    return profiles.reconcile_exports(tb.read_table(spark, root, "page_captures"), tb.state_terms(spark, root),
+                                      tb.geocoder_replies(spark, root), tb.directory_exports(spark, root))
+
+
+
 def merge_run_into_master(spark, root):
     """Master directory over all dated exports: latest values per dealer with first and last run
     seen."""

@@ -64,3 +64,8 @@ def directory_exports(spark: SparkSession, root: str) -> DataFrame:
 
 def seed_csv_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "seed_csv_lines", ["line_no", "line"])
+
+
+def seed_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Pages fetched to find what a run has to search, named like other captures."""
+    return spread(read_table(spark, root, "seed_captures").withColumnRenamed("page_seq", "capture_seq"))
