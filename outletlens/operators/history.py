@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outletlens.session import Workspace
+
 KEY = ["showroom_name", "address"]
 VALUES = ["phone", "email", "city", "district", "state"]
 
@@ -122,6 +124,30 @@ def apply_run(spark, master_dir: str, run_exports: DataFrame) -> str:
     return target
 
 
+def read_buckets(spark, master_dir: str) -> DataFrame:
+    """The master directory that :func:`upsert_runs` keeps."""
+    return spark.read.parquet(master_dir).drop("bucket")
+
+
+def upsert_runs(spark, master_dir: str, run_exports: DataFrame, buckets: int = 64) -> int:
+    """Merge export rows into the master directory in place; return how many buckets were rewritten.
+
+    The master is kept in ``buckets`` folders by a hash of the dealer's key. Only those with a dealer of
+    ``run_exports`` are read, merged and replaced, and the merged rows are complete in a table of their own before
+    that. Applying a run again changes nothing. ``buckets`` has to stay the same for one master."""
+    work = Workspace(spark, "master-upsert")
+    bucket = F.pmod(F.xxhash64("source", *KEY), F.lit(buckets)).cast("int")
+    touched = [r.bucket for r in run_exports.select(bucket.alias("bucket")).distinct().collect()]  # at most ``buckets`` numbers
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(master_dir)
+    there = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    current = spark.read.parquet(master_dir).where(F.col("bucket").isin(touched)).drop("bucket") if there else None
+    merged = work.save(merge_into_master(run_exports, current).withColumn("bucket", bucket), "merged")
+    (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+     .parquet(master_dir))
+    return len(touched)
+
+
 def _numbers(changes: DataFrame, exports: DataFrame, change: str, day: str) -> DataFrame:
     """Phone numbers (ten digits) that one dealer alone has among those with ``change``, and that dealer."""
     dealers = changes.where(F.col("change") == change).select("source", "run_date", "previous_run", *KEY)

@@ -42,6 +42,9 @@ class DirectoryRun:
     reports: dict = field(default_factory=dict)
     sources: tuple = ()
     pages: DataFrame | None = None
+    #: The name of each run's file where it isn't dated, and how its lines end.
+    fixed_name: str | None = None
+    line_sep: str = "\n"
 
     def table(self) -> DataFrame:
         """The directory without its ordering column."""
@@ -161,9 +164,11 @@ def directory_paged_context(captures: DataFrame, source: str = "paged") -> Direc
     directory = rows.select("run_date", record_seq().alias("seq"), "name", "address", "phone", "city", "state")
     states_visited = (dealer_pages(captures, source, attempt_one=True)
                       .groupBy("run_date").agg(F.count_distinct("state").alias("states_visited")))
+    rows_written = directory.groupBy("run_date").agg(F.count("*").alias("rows_written"))
     return DirectoryRun(directory, {"name": "Name", "address": "Address", "phone": "Phone", "city": "City",
                                     "state": "State"}, f"{source}_dealers",
-                        {"states_visited": states_visited}, sources=(source,), pages=parsed)
+                        {"states_visited": states_visited, "rows_written": rows_written}, sources=(source,), pages=parsed,
+                        fixed_name=f"{source}_dealers.csv", line_sep="\r\n")
 
 
 def directory_complete_cards_context(captures: DataFrame, source: str = "complete", limit: int = 3) -> DirectoryRun:
@@ -275,10 +280,20 @@ def _file_prefix(run: DirectoryRun) -> Column:
     return F.lit(run.prefix)
 
 
+def _write_reports(run: DirectoryRun, out_dir: str) -> None:
+    for name, report in run.reports.items():
+        # a report of another profile or day stays as it is
+        keys = [c for c in ("source", "run_date") if c in report.columns]
+        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys)
+         .parquet(f"{out_dir}/reports/{name}"))
+
+
 def publish(run: DirectoryRun, captures: DataFrame, out_dir: str) -> list[str]:
     """Write ``run`` as one dated CSV per run date (and profile) under ``out_dir/files`` and
     its reports as Parquet under ``out_dir/reports/<name>``; return the file names written.
 
+    A directory whose file has a fixed name keeps the latest run's rows there, as every crawl replaces it.
+
     Rows are in first-seen order. A rerun of a day replaces only that day's file (dynamic
     partition overwrite). Every run date with dealer pages of the run's profiles gets a file,
     a header-only one when the run produced no rows. The parsed pages and the directory are
@@ -291,6 +306,12 @@ def publish(run: DirectoryRun, captures: DataFrame, out_dir: str) -> list[str]:
     prefix = _file_prefix(run)
     held = [df.persist() for df in (run.pages, run.directory) if df is not None]
     try:
+        if run.fixed_name:
+            latest = captures.where(F.col("source").isin(list(run.sources)) & (F.col("page_kind") == "dealers")).agg(F.max("run_date")).first()[0]
+            sink.write_single_csv(run.directory.where(F.col("run_date").eqNullSafe(F.lit(latest))), f"{files}/{run.fixed_name}", run.header,
+                                  line_sep=run.line_sep)
+            _write_reports(run, out_dir)
+            return [run.fixed_name]
         sink.write_dated_csv(run.directory, files, prefix, run.header)
         written = run.directory.select(sink.dated_file_name(prefix).alias("file_name")).distinct()
         pages = captures.where(F.col("source").isin(list(run.sources)) & (F.col("page_kind") == "dealers"))
@@ -300,11 +321,7 @@ def publish(run: DirectoryRun, captures: DataFrame, out_dir: str) -> list[str]:
         names = sorted(r["file_name"] for r in written.collect())
         for name in empty:
             sink.write_header_only(spark, f"{files}/file_name={name}", run.header)
-        for name, report in run.reports.items():
-            # a report of another profile or day stays as it is
-            keys = [c for c in ("source", "run_date") if c in report.columns]
-            (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys)
-             .parquet(f"{out_dir}/reports/{name}"))
+        _write_reports(run, out_dir)
     finally:
         for df in held:
             df.unpersist()

@@ -46,68 +46,81 @@ def _gazetteer(spark, root):
 
 
 # directories -------------------------------------------------------------------------------
+# Each job writes its dated files and its reports, and returns the directory of all runs.
+
+def _published(spark, root, plan, *sources) -> DataFrame:
+    """The directory that ``plan`` makes of the pages of ``sources``, after writing its files and reports.
+
+    They go to the ``directories`` output, in a folder of the first source. Pages are parsed once for all of it."""
+    pages = tb.read_table(spark, root, "page_captures").where(F.col("source").isin(*sources) & (F.col("page_kind") == "dealers"))
+    parsed = extract.parse_once(tb.spread(pages.select("page_kind", *D.PAGE_COLUMNS)), Workspace(spark, f"directory-{sources[0]}"))
+    run = plan(parsed)
+    D.publish(run, parsed, output_path(spark, root, f"directories/{sources[0]}"))
+    return run.table()
+
 
 def directory_inferred_state(spark: SparkSession, root: str) -> DataFrame:
     """Dealer directory of the nested-card profile per run: first good attempt per search, first of
     equal rows, no blank names, state from the address, then the city's first resolved row, then
     stored replies for the city and the bare postal code."""
-    run = D.directory_inferred_state(_captures(spark, root), tb.state_terms(spark, root),
-                                     tb.geocoder_replies(spark, root))
-    return run.table()
+    terms, replies = tb.state_terms(spark, root), tb.geocoder_replies(spark, root)
+    return _published(spark, root, lambda pages: D.directory_inferred_state(pages, terms, replies), "nested")
 
 
 def directory_geocoded_state(spark: SparkSession, root: str) -> DataFrame:
     """Dealer directory of the carousel profile per run, located by one stored lookup on the postal
     code (else the address); rows carry no search context."""
-    return D.directory_geocoded_state(_captures(spark, root), tb.geocoder_replies(spark, root)).table()
+    replies = tb.geocoder_replies(spark, root)
+    return _published(spark, root, lambda pages: D.directory_geocoded_state(pages, replies), "carousel")
 
 
 def directory_geocoded_admin_areas(spark: SparkSession, root: str) -> DataFrame:
     """Directories of the carousel_v1 and sharded optional profiles with city, district and state
     from one stored lookup per row; shards form one directory."""
-    return D.directory_geocoded_admin_areas(_captures(spark, root), tb.geocoder_replies(spark, root)).table()
+    replies = tb.geocoder_replies(spark, root)
+    return _published(spark, root, lambda pages: D.directory_geocoded_admin_areas(pages, replies), "carousel_v1", "optional_shard")
 
 
 def directory_paged_context(spark: SparkSession, root: str) -> DataFrame:
     """Every dealer card of every result page up to the last, first attempts only, stamped with the
     searched city and state; repeats are kept."""
-    return D.directory_paged_context(_captures(spark, root)).table()
+    return _published(spark, root, D.directory_paged_context, "paged")
 
 
 def directory_complete_cards_context(spark: SparkSession, root: str) -> DataFrame:
     """Complete dealer cards (name, address and phone all present) from all result pages of each
     search's first fetched attempt, with the searched city and state; repeats kept."""
-    return D.directory_complete_cards_context(_captures(spark, root)).table()
+    return _published(spark, root, D.directory_complete_cards_context, "complete")
 
 
 def directory_strict_context(spark: SparkSession, root: str) -> DataFrame:
     """Distinct dealers of the strict profile; a page missing any part yields nothing and is listed
     as failed, other pages are unaffected."""
-    return D.directory_strict_context(_captures(spark, root)).table()
+    return _published(spark, root, D.directory_strict_context, "strict")
 
 
 def directory_banner_context(spark: SparkSession, root: str) -> DataFrame:
     """Distinct dealers of the banner profile; a no-result banner stands for one blank row of the
     searched city."""
-    return D.directory_banner_context(_captures(spark, root)).table()
+    return _published(spark, root, D.directory_banner_context, "banner")
 
 
 def directory_multiline_context(spark: SparkSession, root: str) -> DataFrame:
     """Distinct dealers of the multiline profile: names without badges, three-line addresses, phone
     and e-mail from their links."""
-    return D.directory_multiline_context(_captures(spark, root)).table()
+    return _published(spark, root, D.directory_multiline_context, "multiline")
 
 
 def directory_claimed_places(spark: SparkSession, root: str) -> DataFrame:
     """Distinct dealers of the autocomplete profile, each place owned by the first search that
     succeeded on it."""
-    return D.directory_claimed_places(_captures(spark, root)).table()
+    return _published(spark, root, D.directory_claimed_places, "optional")
 
 
 def directory_sales_outlets(spark: SparkSession, root: str) -> DataFrame:
     """Distinct sales outlets of the icon profile, filtered by outlet type before any page is
     parsed."""
-    return D.directory_sales_outlets(_captures(spark, root)).table()
+    return _published(spark, root, D.directory_sales_outlets, "icon")
 
 
 # extraction --------------------------------------------------------------------------------
@@ -582,9 +595,10 @@ def reconcile_exports(spark, root):
 
 def merge_run_into_master(spark, root):
     """Master directory over all dated exports: latest values per dealer with first and last run
-    seen."""
-    master = history.merge_into_master(tb.directory_exports(spark, root))
-    return master.drop("last_row_id", "run_dates")
+    seen. It is kept in the ``master`` output, where each call merges the exports in; doing so again changes nothing."""
+    folder = output_path(spark, root, "master")
+    history.upsert_runs(spark, folder, tb.directory_exports(spark, root))
+    return history.read_buckets(spark, folder).drop("last_row_id", "run_dates")
 
 
 def export_changes_between_runs(spark, root):

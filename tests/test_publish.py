@@ -4,7 +4,8 @@ import datetime as dt
 import glob
 import os
 
-from outletlens.plans import directories
+from outletlens.plans import directories, jobs
+from outletlens.session import output_path
 from outletlens.sinks import csv
 from outletlens.sources import tables
 
@@ -44,3 +45,21 @@ def test_publish_writes_header_for_empty_run(spark, tmp_path):
     assert directories.publish(run, captures, out) == ["multiline_showrooms_05-01-2026.csv"]
     folder = os.path.join(out, "files", "file_name=multiline_showrooms_05-01-2026.csv")
     assert _part(folder) == b"Showroom Name,Address,Phone,Email,City,State\n"
+
+
+def test_directory_jobs_write_their_files_and_reports(spark, sf001):
+    for _ in range(2):  # a second run leaves the same files
+        rows = jobs.directory_paged_context(spark, sf001)
+        strict = jobs.directory_strict_context(spark, sf001)
+    out = output_path(spark, sf001, "directories/paged").removeprefix("file:")
+    latest = rows.agg({"run_date": "max"}).first()[0]
+    text = _part(f"{out}/files/paged_dealers.csv").decode()
+    assert text.startswith("Name,Address,Phone,City,State\r\n") and text.endswith("\r\n")
+    back = csv.read_csv(spark, f"{out}/files/paged_dealers.csv", ["Name", "Address", "Phone", "City", "State"], line_sep="\r\n")
+    assert back.count() == rows.where(rows.run_date == latest).count()
+    written = spark.read.parquet(f"{out}/reports/rows_written").agg({"rows_written": "sum"}).first()[0]
+    assert written == rows.count() and spark.read.parquet(f"{out}/reports/states_visited").count() > 0
+    out = output_path(spark, sf001, "directories/strict").removeprefix("file:")
+    assert len(os.listdir(f"{out}/reports/exhausted_searches")) and len(os.listdir(f"{out}/reports/failed_captures"))
+    names = [f for f in os.listdir(f"{out}/files") if f.startswith("file_name=")]
+    assert len(names) >= strict.select("run_date").distinct().count()
