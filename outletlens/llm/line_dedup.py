@@ -120,12 +120,21 @@ def _parities_allow() -> Column:
 
 
 def _linked(pairs: DataFrame, lines: DataFrame, work: Workspace, name: str) -> DataFrame:
-    """The ``pairs(a, b)`` of lines that are similar enough, by their whole shingle sets. ``pairs`` should be a written table."""
-    sets = work.save(_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), lines, work, name), f"{name}-sets")
-    both = pairs.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
+    """The ``pairs(a, b)`` of lines that are similar enough, by their whole shingle sets. ``pairs`` should be a written table.
+
+    Only sets of pairs that their parity tables allow are written: a set takes ten times the space of a table.
+    """
+    ends = F.explode(F.array("a", "b")).alias("node")
+    parities = work.save(_parities(_sets(pairs.select(ends), lines, work, name)), f"{name}-parities")
+    likely = work.save(pairs.join(parities.toDF("a", "items", "bits"), "a").join(parities.toDF("b", "other_items", "other_bits"), "b")
+                       .where(_parities_allow()).select("a", "b"), f"{name}-likely")
+    sets = work.save(_sets(likely.select(ends), lines, work, f"{name}-likely"), f"{name}-sets")
+    both = likely.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
     common = F.size(F.array_intersect("items_a", "items_b"))
-    return (both.withColumn("common", common)
-            .where(100 * F.col("common") >= LEAST_PERCENT * (F.size("items_a") + F.size("items_b") - F.col("common"))).select("a", "b"))
+    links = work.save(both.withColumn("common", common).where(100 * F.col("common") >= LEAST_PERCENT * (
+        F.size("items_a") + F.size("items_b") - F.col("common"))).select("a", "b"), f"{name}-links")
+    work.drop(*[f"{name}-{table}" for table in ("nodes", "parities", "likely-nodes", "likely", "sets")])
+    return links
 
 
 def _groups(lines: DataFrame, work: Workspace) -> DataFrame:
@@ -142,7 +151,7 @@ def _groups(lines: DataFrame, work: Workspace) -> DataFrame:
     met = placed.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     pairs = work.save(met.join(sketches.toDF("a", "sketch"), "a").join(sketches.toDF("b", "other_sketch"), "b")
                       .where(_may_be_similar("sketch", "other_sketch")).select("a", "b"), "pairs")
-    links = work.save(_linked(pairs, lines, work, "near"), "links")
+    links = _linked(pairs, lines, work, "near")
     groups = work.save(connected_components(links, work), "groups")
 
     rows = placed.join(broadcast_if_small(groups), "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -151,7 +160,7 @@ def _groups(lines: DataFrame, work: Workspace) -> DataFrame:
     rows = rows.withColumn("home", home).withColumn("outside", F.max(F.col("component") != F.col("home")).over(bucket)).where(
         "outside and node <> centre").withColumn("left", F.count("*").over(bucket)).where("left > 1")
     mixed = work.save(rows.select("bucket", "node", "component", "home"), "mixed")
-    work.drop("near-nodes", "near-sets", "placed", "pairs")
+    work.drop("placed", "pairs")
     parities = work.save(_parities(_sets(mixed.select("node"), lines, work, "mixed")), "parities")
     rows = mixed.join(sketches, "node").join(parities, "node")
     others = rows.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "sketch", "component", "items", "bits")])
@@ -159,8 +168,8 @@ def _groups(lines: DataFrame, work: Workspace) -> DataFrame:
         (F.col("component") != F.col("other_component")) & _may_be_similar("sketch", "other_sketch") & _parities_allow()
         & ((F.col("other_component") == F.col("home")) | (F.col("node") < F.col("other_node"))))
     more = across.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
-    late = work.save(_linked(work.save(more, "across"), lines, work, "late"), "late-links")
-    work.drop("members", "mixed", "mixed-nodes", "parities", "late-nodes", "late-sets")
+    late = _linked(work.save(more, "across"), lines, work, "late")
+    work.drop("members", "mixed", "mixed-nodes", "parities", "across")
     if late.isEmpty():
         return groups
     again = Workspace(work.spark, "late-groups")
