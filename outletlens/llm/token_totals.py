@@ -10,6 +10,7 @@ replaces its own rows and changes nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ def apply_batch(ledger: str, batch_id: str, changes: DataFrame, vocabulary: str
     """Commit ``changes(text, source, lang, sign)`` to the ledger folder as batch ``batch_id``.
 
     Null and empty texts count as documents without tokens. A null source or language is a group
-    of its own. Other columns are ignored. An empty batch commits nothing.
+    of its own. Other columns are ignored. Committing a batch again replaces all it had, also if it is empty now.
     """
     path = vocabulary or vocabulary_path()
     counted = changes.select("text", F.octet_length("text").cast("long").alias("bytes"), "source", "lang",
@@ -55,9 +56,8 @@ def apply_batch(ledger: str, batch_id: str, changes: DataFrame, vocabulary: str
         F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"),
         F.sum(F.col("sign") * F.coalesce("bytes", F.lit(0))).alias("bytes"))
     # the folder of a batch and tokenizer is replaced as a whole: committing again is idempotent
-    (sums.select("source", "lang", "documents", "tokens", "bytes", F.lit(batch_id).alias("batch"),
-                 F.lit(tokenizer).alias("tokenizer"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "tokenizer").parquet(ledger))
+    folder = "/".join(f"{column}={quote(value, safe='')}" for column, value in (("batch", batch_id), ("tokenizer", tokenizer)))
+    sums.select("source", "lang", "documents", "tokens", "bytes").write.mode("overwrite").parquet(f"{ledger}/{folder}")
 
 
 def totals(spark: SparkSession, ledger: str) -> DataFrame:

@@ -96,3 +96,13 @@ def test_signed_batches_update_totals_once(spark, tmp_path):
         token_totals.apply_batch(ledger, "two", token_totals.signed_changes(before, after))
     got = {(r.source, r.lang): (r.documents, r.tokens, r.bytes) for r in token_totals.totals(spark, ledger).collect()}
     assert got == {("s", "en"): (1, 4, 7), ("t", "en"): (1, 0, 0)}
+
+
+def test_an_emptied_batch_leaves_the_totals(spark, tmp_path):
+    docs = spark.createDataFrame([("a b", "s", "en", 1), (None, "s", "en", 1), ("a b", "s", "en", 1)], "text string, source string, lang string, sign int")
+    ledger = f"{tmp_path}/ledger"
+    token_totals.apply_batch(ledger, "one/2=x", docs)
+    token_totals.apply_batch(ledger, "two", docs)
+    assert [(r.documents, r.tokens, r.bytes) for r in token_totals.totals(spark, ledger).collect()] == [(6, 8, 12)]
+    token_totals.apply_batch(ledger, "one/2=x", docs.limit(0))
+    assert [(r.documents, r.tokens) for r in token_totals.totals(spark, ledger).collect()] == [(3, 4)]
