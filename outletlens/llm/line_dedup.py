@@ -161,13 +161,15 @@ def _groups(lines: DataFrame, work: Workspace) -> DataFrame:
         "outside and node <> centre").withColumn("left", F.count("*").over(bucket)).where("left > 1")
     mixed = work.save(rows.select("bucket", "node", "component", "home"), "mixed")
     work.drop("placed", "pairs")
-    parities = work.save(_parities(_sets(mixed.select("node"), lines, work, "mixed")), "parities")
+    own = mixed.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))  # one for each band at most
+    parities = work.save(_parities(_sets(mixed.select("node"), lines, work, "mixed")).join(own, "node"), "parities")
     rows = mixed.join(sketches, "node").join(parities, "node")
-    others = rows.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "sketch", "component", "items", "bits")])
+    others = rows.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "sketch", "component", "items", "bits", "buckets")])
     across = rows.where("component <> home").join(others, "bucket").where(
         (F.col("component") != F.col("other_component")) & _may_be_similar("sketch", "other_sketch") & _parities_allow()
-        & ((F.col("other_component") == F.col("home")) | (F.col("node") < F.col("other_node"))))
-    more = across.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
+        & ((F.col("other_component") == F.col("home")) | (F.col("node") < F.col("other_node")))
+        & (F.array_min(F.array_intersect("buckets", "other_buckets")) == F.col("bucket")))  # once, not in each bucket they share
+    more = across.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b"))
     late = _linked(work.save(more, "across"), lines, work, "late")
     work.drop("members", "mixed", "mixed-nodes", "parities", "across")
     if late.isEmpty():
