@@ -4,7 +4,7 @@ lookups keep the row count and never change a known state."""
 from pyspark.sql import functions as F
 
 from outletlens.operators import dedup, geocode
-from outletlens.plans import jobs
+from outletlens.plans import directories, jobs
 from outletlens.sources import tables
 
 
@@ -48,15 +48,13 @@ def test_directory_independent_of_partitioning(spark, sf001):
 def test_each_page_parsed_at_most_once(spark, sf001, monkeypatch):
     from outletlens.operators import extract
     counter = spark.sparkContext.accumulator(0)
-    original = extract._map_pages
+    original = extract._parse_by_source
 
-    def counted(df, extra, page_fn):
-        def fn(html):
-            counter.add(1)
-            return page_fn(html)
-        return original(df, extra, fn)
+    def counted(source, html):
+        counter.add(1)
+        return original(source, html)
 
-    monkeypatch.setattr(extract, "_map_pages", counted)
+    monkeypatch.setattr(extract, "_parse_by_source", counted)
     pages = tables.page_captures(spark, sf001).where("page_kind = 'dealers'")
     for name, source in [("directory_inferred_state", "nested"), ("directory_claimed_places", "optional"),
                          ("directory_banner_context", "banner")]:
@@ -71,7 +69,7 @@ def _plan(df):
 
 
 def test_filters_reach_the_scan_and_html_stays_in_the_parse(spark, sf001):
-    plan = _plan(jobs.directory_strict_context(spark, sf001))
+    plan = _plan(directories.directory_strict_context(tables.page_captures(spark, sf001)).table())
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("EqualTo(source,strict)" in p and "EqualTo(page_kind,dealers)" in p for p in pushed)
     sections = plan.split("\n\n")
