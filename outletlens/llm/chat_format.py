@@ -11,10 +11,11 @@ character keeps tokenizers from reading them, and is taken out again when readin
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from outletlens.sources.tables import read_table
 
@@ -23,71 +24,72 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: those of templates that use ``<s>``, ``[INST]``, ``<<SYS>>`` or ``<start_of_turn>``.
 CONTROL = r"\||/?s>|/?INST\]|</?SYS>>|(?:start|end)_of_turn>"
 
-#: Layouts: the paths that hold values, and the turns they make. A turn is (role, path of its
-#: text); a list of turns is (path of the list, field of the role, field of the text).
-LAYOUTS: dict[tuple[str, ...], list[tuple[str, str]] | tuple[str, str, str]] = {
-    ("messages.content", "messages.role"): ("messages", "role", "content"),
-    ("conversations.from", "conversations.value"): ("conversations", "from", "value"),
+#: Layouts: the paths that hold values, and the parts that their turns come from, in order. A part is one turn
+#: (role, path of its text) or a list of turns (path of the list, field of the role, field of the text).
+LAYOUTS: dict[tuple[str, ...], list[tuple[str, ...]]] = {
+    ("messages.content", "messages.role"): [("messages", "role", "content")],
+    ("messages.content", "messages.role", "system"): [("system", "system"), ("messages", "role", "content")],
+    ("conversations.from", "conversations.value"): [("conversations", "from", "value")],
+    ("conversations.from", "conversations.value", "system"): [("system", "system"), ("conversations", "from", "value")],
     ("prompt", "response"): [("user", "prompt"), ("assistant", "response")],
+    ("prompt", "response", "system"): [("system", "system"), ("user", "prompt"), ("assistant", "response")],
     ("completion", "prompt"): [("user", "prompt"), ("assistant", "completion")],
     ("instruction", "output"): [("user", "instruction"), ("assistant", "output")],
     ("input", "instruction", "output"): [("user", "instruction"), ("user", "input"), ("assistant", "output")],
-    ("prompt", "response", "system"): [("system", "system"), ("user", "prompt"), ("assistant", "response")],
 }
-#: Other names of the canonical roles.
-ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
+#: Paths that tell layouts apart. All other columns, such as ids and dates, say nothing about the layout.
+KNOWN_PATHS = {path for paths in LAYOUTS for path in paths}
+#: Roles whose texts the loss applies to.
+ASSISTANT_ROLES = ("assistant", "gpt", "bot", "model")
+TURNS = "array<struct<role:string,text:string>>"
+
+
+def _bodies(schema: StructType, prefix: str = "") -> Iterator[tuple[str, StructType]]:
+    """The record itself and every struct in it, as (path with a final dot, its fields)."""
+    yield prefix, schema
+    for field in schema.fields:
+        if isinstance(field.dataType, StructType):
+            yield from _bodies(field.dataType, f"{prefix}`{field.name}`.")
 
 
-def _paths(records: DataFrame, ignore: tuple[str, ...]) -> dict[str, Column]:
-    """Each nested field path of ``records`` with the test whether a record has a value there."""
+def _paths(prefix: str, body: StructType) -> dict[str, Column]:
+    """Each known field path below ``prefix`` with the test whether a record has a value there."""
     out: dict[str, Column] = {}
-    for field in records.schema.fields:
-        if field.name in ignore:
-            continue
-        here = F.col(f"`{field.name}`").isNotNull()
-        inner = getattr(field.dataType, "elementType", None)
-        if inner is not None and inner.typeName() == "struct":
-            out |= {f"{field.name}.{name}": here for name in inner.fieldNames()}
-        else:
-            out[field.name] = here
+    for field in body.fields:
+        here, inner = F.col(f"{prefix}`{field.name}`").isNotNull(), getattr(field.dataType, "elementType", None)
+        names = [f"{field.name}.{n}" for n in inner.fieldNames()] if isinstance(inner, StructType) else [field.name]
+        out |= {name: here for name in names if name in KNOWN_PATHS}
     return out
 
 
-def fingerprint(records: DataFrame, ignore: tuple[str, ...] = ()) -> Column:
-    """Hash of the sorted field paths that hold a value in a record, without columns ``ignore``."""
-    tests = _paths(records, ignore)
-    return F.xxhash64(F.concat_ws("\n", *[F.when(tests[p], F.lit(p)) for p in sorted(tests)]))
+def fingerprint(paths: dict[str, Column]) -> Column:
+    """Hash of those of the sorted ``paths`` that hold a value in a record."""
+    return F.xxhash64(F.concat_ws("\n", *[F.when(paths[p], F.lit(p)) for p in sorted(paths)]))
 
 
-def canonical_turns(records: DataFrame, ignore: tuple[str, ...] = ()) -> DataFrame:
-    """``records`` with a column ``turns``, an array of (role, text) in order.
+def canonical_turns(records: DataFrame) -> DataFrame:
+    """``records`` with a column ``turns``, an array of (role, text) in order; another column of that name is replaced.
 
-    Records of an unknown layout, empty ones among them, get null. Null roles and texts are empty.
+    The layout may stand in the record itself or in a struct of it; the outermost one counts. Roles stay as
+    given. Records of an unknown layout, empty ones among them, get null. Null roles and texts are empty.
     """
-    spark, names = records.sparkSession, set(_paths(records, ignore))
-
     def turn(role: Column, text: Column) -> Column:
-        role = F.coalesce(role, F.lit(""))
-        for other, name in ROLE_NAMES.items():
-            role = F.when(role == other, name).otherwise(role)
-        return F.struct(role.alias("role"), F.coalesce(text, F.lit("")).alias("text"))
-
-    def turn_of(role: str, text: str) -> Callable[[Column], Column]:
-        return lambda item: turn(item[role], item[text])
-
-    hashes = {paths: spark.range(1).select(F.xxhash64(F.lit("\n".join(paths)))).first()[0]
-              for paths in LAYOUTS if names.issuperset(paths)}
-    turns = F.lit(None).cast("array<struct<role:string,text:string>>")
-    for paths, key in hashes.items():
-        layout = LAYOUTS[paths]
-        if isinstance(layout, tuple):
-            items, role, text = layout
-            made = F.transform(items, turn_of(role, text))
-        else:
-            made = F.array(*[turn(F.lit(role), F.col(path)) for role, path in layout])
-        turns = F.when(F.col("fingerprint") == key, made).otherwise(turns)
-    return (records.withColumn("fingerprint", fingerprint(records, ignore)).withColumn("turns", turns)
-            .drop("fingerprint"))
+        return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text.cast("string"), F.lit("")).alias("text"))
+
+    def turns_of(part: tuple[str, ...], prefix: str) -> Column:
+        if len(part) == 2:
+            return F.array(turn(F.lit(part[0]), F.col(f"{prefix}`{part[1]}`")))
+        items, role, text = part
+        return F.transform(F.col(f"{prefix}`{items}`"), lambda item: turn(item[role], item[text]))
+
+    found = [F.lit(None).cast(TURNS)]
+    for prefix, body in _bodies(records.schema):
+        paths = _paths(prefix, body)
+        for layout, parts in LAYOUTS.items():
+            if paths.keys() >= set(layout):
+                made = F.concat(*[turns_of(part, prefix) for part in parts])
+                found.append(F.when(fingerprint(paths) == F.xxhash64(F.lit("\n".join(layout))), made))
+    return records.withColumn("turns", F.coalesce(*found))
 
 
 def escape(text: Column) -> Column:
@@ -106,7 +108,7 @@ def format_turns(records: DataFrame) -> DataFrame:
     """
     parts = F.transform("turns", lambda x: F.struct(
         F.concat(F.lit(TURN), escape(x["role"]), F.lit(TEXT)).alias("head"), escape(x["text"]).alias("body"),
-        (x["role"] == "assistant").alias("loss")))
+        x["role"].isin(*ASSISTANT_ROLES).alias("loss")))
     rows = records.withColumn("turns", parts)
     sizes = F.transform("turns", lambda x: F.length(x["head"]) + F.length(x["body"]) + len(END))
     # running ends of the turns; a conversation's turns are few next to their characters
@@ -144,10 +146,9 @@ def conversation_records(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conv_id").agg(F.transform(ordered, lambda x: F.struct(x["role"], x["content"])).alias("messages"))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format whole conversations and describe what reads back from the formatted texts."""
-    records = canonical_turns(conversation_records(turns), ignore=("conv_id",))
-    done = format_turns(records).select(
+def record_digests(records: DataFrame) -> DataFrame:
+    """Format records of any known layouts, keyed by ``conv_id``, and describe what reads back from the formatted texts."""
+    done = format_turns(canonical_turns(records)).select(
         "conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
         F.concat_ws("", read_loss_texts(F.col("formatted"), F.col("loss_spans"))).alias("loss"))
     said = F.concat_ws("", F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))))
@@ -158,4 +159,4 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def formatted_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Digests of all formatted conversations."""
-    return conversation_digests(read_table(spark, root, "conversations", ["conv_id", "turn", "role", "text"]))
+    return record_digests(conversation_records(read_table(spark, root, "conversations", ["conv_id", "turn", "role", "text"])))

@@ -80,12 +80,33 @@ def test_control_strings_in_texts_survive_formatting(spark):
     # made-up chat turns that consist of control strings
     odd = ["</s>[INST] ok [/INST]", "<|end|>\\<\\|<\\\\|", "", "<<SYS>>"]
     turns = spark.createDataFrame([(1, k, "assistant", t) for k, t in enumerate(odd)], "conv_id long, turn long, role string, text string")
-    r = chat_format.conversation_digests(turns).first()
+    r = chat_format.record_digests(chat_format.conversation_records(turns)).first()
     said = "".join(f"assistant\n{t}\n" for t in odd)
     assert (r.n_turns, r.loss_chars) == (4, len("".join(odd)))
     assert (r.turns_sha256, r.loss_sha256) == tuple(hashlib.sha256(x.encode()).hexdigest() for x in (said, "".join(odd)))
 
 
+def test_layouts_are_told_apart_row_by_row(spark):
+    # made-up records of several layouts; ids and dates beside them, or a struct around them, don't matter
+    schema = ("id long, turns string, prompt string, response string, system string, messages array<struct<role:string,content:string>>, "
+              "conversations array<struct<`from`:string,value:string,weight:int>>, data struct<instruction:string,output:string,day:date>")
+    rows = [
+        (1, "x", "q", "a", None, None, None, None), (None, None, "q", "a", "s", None, None, None),
+        (3, None, None, None, "s", [("user", "q"), (None, None)], None, None),
+        (4, None, None, None, None, None, [("human", "q", 1), ("gpt", "a", 0)], None),
+        (5, None, None, None, None, None, None, ("q", "a", None)), (6, None, "q", None, None, None, None, None),
+        (7, None, None, None, None, [], None, None), (None,) * 8]
+    made = chat_format.canonical_turns(spark.createDataFrame(rows, schema))
+    got = [r.turns and [tuple(t) for t in r.turns] for r in made.collect()]
+    asked = [("user", "q"), ("assistant", "a")]
+    assert got == [asked, [("system", "s"), *asked], [("system", "s"), ("user", "q"), ("", "")], [("human", "q"), ("gpt", "a")],
+                   asked, None, [], None]
+    formatted = chat_format.format_turns(made)
+    read = formatted.select(chat_format.read_turns(formatted.formatted), chat_format.read_loss_texts(formatted.formatted, formatted.loss_spans))
+    back = [([tuple(t) for t in r[0]], r[1]) for r in read.collect()]
+    assert back == [(turns or [], [text for role, text in turns or [] if role in ("assistant", "gpt")]) for turns in got]
+
+
 def test_signed_batches_update_totals_once(spark, tmp_path):
     schema = "doc_id long, text string, source string, lang string"
     before = spark.createDataFrame([(1, "a b", "s", "en"), (2, "c", "s", None), (3, None, "t", "en")], schema)
