@@ -25,7 +25,7 @@ from outletlens.operators.ordering import numbered
 from outletlens.session import Workspace, checkpoint_root, output_path, scratch_path
 from outletlens.sinks import csv as sink
 from outletlens.sinks import intake, manifest
-from outletlens.streaming import feeds
+from outletlens.streaming import claims, feeds
 
 DEALER_PAGE = ["capture_seq", "source", "run_date", "seed_id", "state", "city", "place", "outlet_type",
                "attempt", "page_no", "html"]
@@ -685,3 +685,9 @@ def stream_sightings_directory(spark, root, state_dir: str | None = None):
     out = feeds.run_sightings_directory(spark, tb.table_path(root, "dealer_sightings"),
                                         tb.state_terms(spark, root), tb.geocoder_replies(spark, root), state_dir)
     return out.select("seq", "search_city", "state", "stage")
+
+
+def live_place_claims(spark, root, state_dir: str | None = None):
+    """Which places of a running crawl are claimed, by which city, and which are still open, from the stream of visits."""
+    state_dir = state_dir or scratch_path(spark, "place-claims")
+    return claims.run_place_claims(spark, tb.table_path(root, "place_visits"), state_dir)

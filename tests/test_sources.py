@@ -28,6 +28,16 @@ def test_read_capture_files(spark, tmp_path):
     assert status == {2: "ok", 3: "fetch_failed"}
 
 
+def test_file_names_may_repeat_between_folders(spark, tmp_path):
+    for run in ("mon", "tue"):
+        (tmp_path / run).mkdir()
+        (tmp_path / run / "1.html").write_text(run)
+    listed = spark.createDataFrame([(1, "mon/1.html"), (2, "tue/1.html"), (3, "1.html")], "capture_seq long, file_name string")
+    for pattern in (str(tmp_path), f"{tmp_path}/*/*.html"):
+        got = C.read_capture_files(spark, pattern, listed).select("capture_seq", "html").collect()
+        assert sorted(map(tuple, got)) == [(1, "mon"), (2, "tue"), (3, None)]
+
+
 def test_seed_lines_parse_and_quarantine(spark):
     # Made-up seed file lines, including malformed ones.
     lines = spark.createDataFrame([
