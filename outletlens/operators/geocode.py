@@ -35,15 +35,11 @@ def is_json_array(body: Column) -> Column:
     return F.coalesce(body.rlike(r"^\s*\["), F.lit(False))
 
 
-def decode_geocoder_replies(replies: DataFrame, country_code: str = COUNTRY_CODE) -> DataFrame:
-    """Gazetteer: per query, ``city, district, state`` from its first reply's first hit.
+def decode_each_reply(replies: DataFrame, country_code: str = COUNTRY_CODE) -> DataFrame:
+    """``query, response_seq, city, district, state`` of each reply's first hit.
 
-    Only the reply with the lowest ``response_seq`` counts, even if it failed. An error,
-    a body that is not a JSON array, no hits, a first hit of another country or without
-    an address give ``'Unknown'`` for all three; a missing key gives it for that field.
-
-    Every reply is decoded where it is read and only the three decoded fields travel through
-    the shuffle that picks each query's first reply, not the reply bodies."""
+    An error, a body that is not a JSON array, no hits, a first hit of another country or without
+    an address give ``'Unknown'`` for all three; a missing key gives it for that field."""
     hit = F.get(F.from_json(F.col("body"), HITS_SCHEMA), 0)
     address = hit.getField("address")
     ok = (reply_ok(F.col("http_status")) & is_json_array(F.col("body"))
@@ -52,10 +48,19 @@ def decode_geocoder_replies(replies: DataFrame, country_code: str = COUNTRY_CODE
     def field(name):
         return F.when(ok, F.coalesce(address.getField(name), F.lit(UNKNOWN))).otherwise(F.lit(UNKNOWN))
 
-    decoded = replies.select("query", "response_seq", field("county").alias("city"),
-                             field("state_district").alias("district"), field("state").alias("state"))
+    return replies.select("query", "response_seq", field("county").alias("city"),
+                          field("state_district").alias("district"), field("state").alias("state"))
+
+
+def decode_geocoder_replies(replies: DataFrame, country_code: str = COUNTRY_CODE) -> DataFrame:
+    """Gazetteer: per query, ``city, district, state`` from its first reply's first hit.
+
+    Only the reply with the lowest ``response_seq`` counts, even if it failed.
+
+    Every reply is decoded where it is read and only the three decoded fields travel through
+    the shuffle that picks each query's first reply, not the reply bodies."""
     first = F.min_by(F.struct("city", "district", "state", "response_seq"), F.col("response_seq"))
-    return (decoded.groupBy("query").agg(first.alias("r"))
+    return (decode_each_reply(replies, country_code).groupBy("query").agg(first.alias("r"))
             .select("query", "r.city", "r.district", "r.state", "r.response_seq"))
 
 

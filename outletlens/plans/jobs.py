@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outletlens.functions import text as T
-from outletlens.operators import analytics, attempts, dedup, extract, geocode, history, seeds, states
+from outletlens.operators import analytics, attempts, dedup, extract, geocode, history, repair, seeds, states
 from outletlens.plans import directories as D
 from outletlens.plans import profiles, reports
 from outletlens.sources import captures as C
@@ -691,3 +691,18 @@ def live_place_claims(spark, root, state_dir: str | None = None):
     """Which places of a running crawl are claimed, by which city, and which are still open, from the stream of visits."""
     state_dir = state_dir or scratch_path(spark, "place-claims")
     return claims.run_place_claims(spark, tb.table_path(root, "place_visits"), state_dir)
+
+
+def repair_unknown_exports(spark, root, out_dir: str | None = None):
+    """The state of every exported row that was left open, settled by later runs and replies where they know it.
+
+    Files with a settled row are written anew, with all their rows, to the ``repaired_exports`` output; there are none of
+    the other files."""
+    exports, out_dir = tb.directory_exports(spark, root), out_dir or output_path(spark, root, "repaired_exports")
+    done = Workspace(spark, "repair").save(repair.repair_states(exports, tb.state_terms(spark, root), tb.geocoder_replies(spark, root)), "rows")
+    files = repair.repaired_files(exports, done)
+    labels = {"showroom_name": "Showroom Name", "address": "Address", "phone": "Phone", "email": "Email", "city": "City"}
+    for has_district, more in ((True, {"district": "District"}), (False, {})):
+        sink.write_dated_csv(files.where(F.col("has_district") == has_district), out_dir, F.concat("source", F.lit("_showrooms")),
+                             labels | more | {"state": "State"}, order="place")
+    return done.select("row_id", "source", "run_date", "file_name", "new_state", "found_by")
