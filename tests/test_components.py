@@ -45,3 +45,12 @@ def test_long_chain_takes_few_rounds(spark):
 
 def test_no_links(spark):
     assert run(spark, [])[0] == {}
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    def files():
+        return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").count("shuffle_")
+
+    before = files()
+    Workspace(spark, "shuffle-test").save(spark.range(1000).groupBy("id").count().repartition(3), "counts")
+    assert files() <= before
