@@ -17,6 +17,7 @@ Lines are known by their hash until a pair has to be confirmed, so little text i
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,8 +43,9 @@ ORDERS = [int.from_bytes(hashlib.sha256(bytes([k])).digest()[:8], "big", signed=
 SKETCH_BITS, MOST_DIFFERENT = 3, 10
 #: Size of the bit tables that rule out nearly all unlike pairs in crowded buckets; a power of two.
 PARITY_LONGS = 16
-#: Buckets lie below this number. A row with a line's sketch has it added, so that one shuffle deals both kinds of rows.
-SKETCHES = 1 << (SKETCH_BITS * 2 * PERMUTATIONS)
+#: Columns of a signature, and how many of its bands are put in buckets at a time.
+SIGNATURE = [f"{end}{k}" for end in ("low", "high") for k in range(PERMUTATIONS)]
+BANDS_AT_ONCE = 5
 
 
 def _shingle_places(coded: Column) -> Column:
@@ -70,20 +72,41 @@ def _lines(documents: DataFrame) -> DataFrame:
     return rows.withColumn("line", F.trim("line")).where("line <> ''").withColumn("node", F.xxhash64("line"))
 
 
-def _members(lines: DataFrame) -> DataFrame:
-    """``(bucket, node)``: each distinct line in the bucket of each of its bands, and a row with its sketch."""
+def _signatures(lines: DataFrame) -> DataFrame:
+    """``(node, low0, ..., high0, ...)``: the signature of each distinct line, in 31 bits a value."""
     coded = lines.select("node", F.encode("line", "UTF-32").alias("coded"))
     hashed = coded.select("node", "coded", F.explode(_shingle_places(F.col("coded"))).alias("at")).select(
         "node", F.xxhash64(_shingle(F.col("coded"), F.col("at"))).alias("hash"))
     permuted = [F.col("hash").bitwiseXOR(F.lit(order)) for order in ORDERS]
-    signature = [f"{end}{k}" for end in ("low", "high") for k in range(PERMUTATIONS)]
     values = hashed.groupBy("node").agg(*[F.min(p).alias(f"low{k}") for k, p in enumerate(permuted)],
                                         *[F.max(p).alias(f"high{k}") for k, p in enumerate(permuted)])
-    bands = [F.xxhash64(F.lit(n), *[signature[k] for k in band]).bitwiseAND(F.lit(SKETCHES - 1)) for n, band in enumerate(BANDS)]
-    sketch = F.lit(SKETCHES)
-    for k, value in enumerate(signature):
-        sketch = sketch.bitwiseOR(F.shiftleft(F.col(value).bitwiseAND(F.lit(2**SKETCH_BITS - 1)), SKETCH_BITS * k))
-    return values.select("node", F.explode(F.array(*bands, sketch)).alias("bucket"))
+    return values.select("node", *[F.col(v).bitwiseAND(F.lit(2**31 - 1)).cast("int").alias(v) for v in SIGNATURE])
+
+
+def _shared_buckets(signatures: DataFrame, work: Workspace) -> DataFrame:
+    """``(bucket, node)``: each line in those buckets of its bands where it meets one with a similar sketch.
+
+    A few bands at a time, since the rows for all bands take twice the space of the text. The more lines there are, the
+    more of them meet unlike ones by chance; those go here.
+    """
+    found = []
+    for first in range(0, len(BANDS), BANDS_AT_ONCE):
+        bands = [F.xxhash64(F.lit(n), *[SIGNATURE[k] for k in BANDS[n]]) for n in range(first, min(first + BANDS_AT_ONCE, len(BANDS)))]
+        members = signatures.select("node", _sketch().alias("sketch"), F.explode(F.array(*bands)).alias("bucket"))
+        met = work.save(members.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1").drop("size"),
+                        f"met-{first}")
+        others = met.toDF("other_node", "other_sketch", "other_bucket")
+        similar = met.join(others, (F.col("bucket") == F.col("other_bucket")) & (F.col("node") != F.col("other_node"))
+                           & _may_be_similar("sketch", "other_sketch"), "left_semi")
+        found.append(work.save(similar.select("bucket", "node"), f"members-{first}"))
+        work.drop(f"met-{first}")
+    return reduce(DataFrame.union, found)
+
+
+def _sketch() -> Column:
+    """The lowest bits of each signature value in one number."""
+    return reduce(Column.bitwiseOR, [F.shiftleft(F.col(value).bitwiseAND(F.lit(2**SKETCH_BITS - 1)).cast("long"), SKETCH_BITS * k)
+                                     for k, value in enumerate(SIGNATURE)])
 
 
 def _may_be_similar(one: str, other: str) -> Column:
@@ -137,17 +160,47 @@ def _linked(pairs: DataFrame, lines: DataFrame, work: Workspace, name: str) -> D
     return links
 
 
+def _across(mixed: DataFrame, lines: DataFrame, work: Workspace) -> DataFrame:
+    """Pairs ``(a, b)`` that meet in a bucket of ``mixed(node, bucket, component, home, sketch)``, lie in different components
+    and may be similar.
+
+    Most lines meet only unlike ones, by chance. Sketches tell which lines have a partner at all, and only those are read again.
+    """
+    def other(rows: DataFrame) -> DataFrame:
+        return rows.select("bucket", *[F.col(c).alias(f"other_{c}") for c in rows.columns if c != "bucket"])
+
+    fits = (F.col("component") != F.col("other_component")) & _may_be_similar("sketch", "other_sketch")
+
+    def with_partner(rows: DataFrame, partners: DataFrame) -> DataFrame:
+        partners = other(partners).withColumnRenamed("bucket", "other_bucket")
+        return rows.join(partners, (F.col("bucket") == F.col("other_bucket")) & fits, "left_semi")
+
+    # of two components in a bucket, one at least is not that of its centre
+    outside = work.save(with_partner(mixed.where("component <> home"), mixed), "outside")
+    partners = work.save(with_partner(mixed, outside), "partners")
+    own = outside.union(partners).groupBy("node").agg(F.collect_set("bucket").alias("buckets"))  # one for each band at most
+    parities = work.save(_parities(_sets(own.select("node"), lines, work, "mixed")).join(own, "node"), "parities")
+    across = outside.join(parities, "node").join(other(partners.join(parities, "node")), "bucket").where(
+        fits & _parities_allow() & ((F.col("other_component") == F.col("home")) | (F.col("node") < F.col("other_node")))
+        & (F.array_min(F.array_intersect("buckets", "other_buckets")) == F.col("bucket")))  # once, not in each bucket they share
+    pairs = work.save(across.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")), "across")
+    work.drop("outside", "partners", "mixed-nodes", "parities")
+    return pairs
+
+
 def _groups(lines: DataFrame, work: Workspace) -> DataFrame:
     """``(node, component)`` of all distinct lines that are linked to another one."""
     bucket = Window.partitionBy("bucket")
-    members = work.save(_members(lines).withColumn("size", F.count("*").over(bucket))
-                        .where((F.col("size") > 1) | (F.col("bucket") >= SKETCHES)), "members")
-    shared = members.where(F.col("bucket") < SKETCHES)
+    signatures = work.save(_signatures(lines), "signatures")
+    shared = _shared_buckets(signatures, work)
+    sketches = work.save(signatures.select("node", _sketch().alias("sketch")), "sketches")
+    work.drop("signatures")
+    shared = shared.withColumn("size", F.count("*").over(bucket))
     met = shared.groupBy("node").agg(F.sum("size").alias("met"))
     centre = F.max(F.struct("met", "node")).over(bucket)
     placed = work.save(shared.join(met, "node").withColumn("centre", centre).select("bucket", "node", "centre.node"
                                                                                      ).toDF("bucket", "node", "centre"), "placed")
-    sketches = members.where(F.col("bucket") >= SKETCHES).select("node", F.col("bucket").alias("sketch"))
+    work.drop(*[f"members-{first}" for first in range(0, len(BANDS), BANDS_AT_ONCE)])
     met = placed.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     pairs = work.save(met.join(sketches.toDF("a", "sketch"), "a").join(sketches.toDF("b", "other_sketch"), "b")
                       .where(_may_be_similar("sketch", "other_sketch")).select("a", "b"), "pairs")
@@ -159,19 +212,10 @@ def _groups(lines: DataFrame, work: Workspace) -> DataFrame:
     # buckets that are one component, or have no two members besides the centre, have nothing left to compare
     rows = rows.withColumn("home", home).withColumn("outside", F.max(F.col("component") != F.col("home")).over(bucket)).where(
         "outside and node <> centre").withColumn("left", F.count("*").over(bucket)).where("left > 1")
-    mixed = work.save(rows.select("bucket", "node", "component", "home"), "mixed")
-    work.drop("placed", "pairs")
-    own = mixed.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))  # one for each band at most
-    parities = work.save(_parities(_sets(mixed.select("node"), lines, work, "mixed")).join(own, "node"), "parities")
-    rows = mixed.join(sketches, "node").join(parities, "node")
-    others = rows.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "sketch", "component", "items", "bits", "buckets")])
-    across = rows.where("component <> home").join(others, "bucket").where(
-        (F.col("component") != F.col("other_component")) & _may_be_similar("sketch", "other_sketch") & _parities_allow()
-        & ((F.col("other_component") == F.col("home")) | (F.col("node") < F.col("other_node")))
-        & (F.array_min(F.array_intersect("buckets", "other_buckets")) == F.col("bucket")))  # once, not in each bucket they share
-    more = across.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b"))
-    late = _linked(work.save(more, "across"), lines, work, "late")
-    work.drop("members", "mixed", "mixed-nodes", "parities", "across")
+    mixed = work.save(rows.select("bucket", "node", "component", "home").join(sketches, "node"), "mixed")
+    work.drop("placed", "pairs", "sketches")
+    late = _linked(_across(mixed, lines, work), lines, work, "late")
+    work.drop("mixed", "across")
     if late.isEmpty():
         return groups
     again = Workspace(work.spark, "late-groups")

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 from outletlens.llm import line_dedup, near_duplicates
+from outletlens.session import Workspace
 
 
 def exact_groups(sets):
@@ -107,3 +108,13 @@ def test_lines_of_odd_documents(spark):
     assert got == {2: ("own words here", "x", 1), 1: ("a repeated line of text", "y", 0), 3: (None, "z", 0), 4: ("", "z", 0),
                    5: ("short\n\n\n}", "z", 1), 6: ("", "z", 1)}
     assert line_dedup.drop_duplicate_lines(docs.limit(0)).count() == 0
+
+
+def test_unlike_lines_that_meet_by_chance_are_left_out(spark):
+    # made-up signatures: 1 and 2 agree in one band only, 3 and 4 in all values
+    width = len(line_dedup.SIGNATURE)
+    shared = line_dedup.BANDS[0]
+    rows = [(1, *range(width)), (2, *[k if k in shared else k + 1 for k in range(width)]), (3, *[9] * width), (4, *[9] * width)]
+    signatures = spark.createDataFrame(rows, ", ".join(["node long", *[f"{v} int" for v in line_dedup.SIGNATURE]]))
+    found = line_dedup._shared_buckets(signatures, Workspace(spark, "test-buckets"))
+    assert {r.node: r["count"] for r in found.groupBy("node").count().collect()} == {3: 25, 4: 25}
