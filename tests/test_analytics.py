@@ -121,3 +121,12 @@ def test_near_duplicates_long_texts(spark):
     df = spark.createDataFrame([("C", a), ("C", b), ("C", "short one")], "search_city string, address string")
     out = analytics.near_duplicates(df, "search_city", "address").collect()
     assert len(out) == 1 and abs(out[0].similarity - 2999 / 3001) < 1e-12
+
+
+def test_near_duplicates_make_no_rows_for_unlike_pairs(spark):
+    # made-up addresses: one rare word in common, all else different
+    texts = [(f"C{k % 2}", f"landmark{k % 2} " + " ".join(f"w{k}x{i}" for i in range(9))) for k in range(200)]
+    out = analytics.near_duplicates(spark.createDataFrame(texts, "search_city string, address string"), "search_city", "address")
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "array_intersect(_words" in next(line for line in plan.splitlines() if "Join" in line)
+    assert out.count() == 0
