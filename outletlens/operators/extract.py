@@ -12,6 +12,7 @@ Parquet scan prunes rows and columns; Catalyst cannot see through ``mapInArrow``
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 
 import pyarrow as pa
@@ -28,6 +29,9 @@ from outletlens.session import Workspace
 # Ship the package's code with the tasks that parse pages, so executors need no install.
 cloudpickle.register_pickle_by_value(outletlens)
 
+#: Pages whose records are in a task's memory at once, however many a session puts in an Arrow batch.
+PAGES_AT_ONCE = 100
+
 PAGE_RESULT = [
     T.StructField("status", T.StringType()),
     T.StructField("has_container", T.BooleanType()),
@@ -50,6 +54,13 @@ def _arrow_fields(fields: list[T.StructField]) -> list[pa.Field]:
     return [pa.field(f.name, to_arrow_type(f.dataType)) for f in fields]
 
 
+def _in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most :data:`PAGES_AT_ONCE`."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield batch.slice(at, PAGES_AT_ONCE)
+
+
 def _map_pages(df: DataFrame, extra: list[T.StructField], page_fn) -> DataFrame:
     """Run ``page_fn(html) -> tuple of extra values`` over every page, keeping context columns."""
     schema = _result_schema(df, extra)
@@ -57,7 +68,7 @@ def _map_pages(df: DataFrame, extra: list[T.StructField], page_fn) -> DataFrame:
     extra_arrow = _arrow_fields(extra)
 
     def run(batches):
-        for batch in batches:
+        for batch in _in_parts(batches):
             htmls = batch.column("html").to_pylist()
             results = [page_fn(h) for h in htmls]
             arrays = [batch.column(c) for c in context]
@@ -158,7 +169,7 @@ def parse_pages_any(captures: DataFrame) -> DataFrame:
     extra_arrow = _arrow_fields(extra)
 
     def run(batches):
-        for batch in batches:
+        for batch in _in_parts(batches):
             sources = batch.column("source").to_pylist()
             htmls = batch.column("html").to_pylist()
             results = [_parse_by_source(s, h) for s, h in zip(sources, htmls)]
