@@ -153,3 +153,11 @@ def test_place_plan_covers_each_open_place_once(spark, root):
         assert {p for p in reachable if p and (run, p) not in done} == set(places)
     silent = spark.read.parquet(output_path(spark, root, "unsuggested_cities"))
     assert silent.where(F.col("city").isNull()).count() == 0
+
+
+def test_items_found_alike_go_through_the_rounds_once(spark):
+    rows = [("S", search, f"{found}{k}") for found in ("a", "ab", "b") for search in found for k in range(100)]
+    work = Workspace(spark, "cover-alike")
+    got = greedy_cover(spark.createDataFrame(rows, "source string, search string, item string"), "source", "search", "item", work)
+    assert [(r.search, r.gain, r.found, r["items"]) for r in got.orderBy("step").collect()] == [("a", 200, 200, 300), ("b", 100, 300, 300)]
+    assert spark.read.parquet(f"{work.root}/alike").count() == 3
