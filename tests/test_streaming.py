@@ -6,6 +6,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from outletlens.operators import attempts
 from outletlens.plans import jobs
@@ -93,6 +94,25 @@ def test_place_claims_whatever_the_order_and_after_a_restart(spark, sf001, tmp_p
     assert _bag(got.where("claimed").select(owners.columns)) == _bag(owners)
 
 
+def test_page_files_read_the_manifest_equally_often_however_many_batches(spark, tmp_path):
+    paths = [f"{k}/page.html" for k in range(5)]
+    for path in paths:
+        (tmp_path / "pages" / path).parent.mkdir(parents=True)
+        (tmp_path / "pages" / path).write_text("made-up page")
+
+    def rows_read(files_a_batch):
+        read = spark.sparkContext.accumulator(0)
+
+        def seen(path):
+            read.add(1)
+            return path
+        listed = spark.createDataFrame([(p,) for p in paths], "path string").select(F.udf(seen, "string").asNondeterministic()("path").alias("path"))
+        state = str(tmp_path / f"state-{files_a_batch}")
+        assert page_files.load_page_files(spark, str(tmp_path / "pages"), listed, state, files_a_batch).where("status = 'loaded'").count() == 5
+        return read.value
+    assert rows_read(1) == rows_read(5)
+
+
 def test_page_files_are_loaded_once_and_missing_ones_reported(spark, tmp_path):
     folder, state = tmp_path / "my pages", str(tmp_path / "state")
     # Made-up pages: equal names in two folders, an empty file, bytes that are no UTF-8, and a file that nothing lists.
