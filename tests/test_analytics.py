@@ -123,6 +123,12 @@ def test_near_duplicates_long_texts(spark):
     assert len(out) == 1 and abs(out[0].similarity - 2999 / 3001) < 1e-12
 
 
+def test_near_duplicates_send_no_texts_through_the_driver(spark):
+    df = spark.createDataFrame([("C", "one made-up address"), ("C", "another made-up address")], "search_city string, address string")
+    plan = analytics.near_duplicates(df, "search_city", "address")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_make_no_rows_for_unlike_pairs(spark):
     # made-up addresses: one rare word in common, all else different
     texts = [(f"C{k % 2}", f"landmark{k % 2} " + " ".join(f"w{k}x{i}" for i in range(9))) for k in range(200)]
