@@ -150,8 +150,8 @@ def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
     def rows() -> Iterator[tuple]:
         for batch in batches:
             for doc_id, ids in zip(*batch.columns):
-                ids = ids.as_py()
-                yield doc_id.as_py(), ids, library.decode(ids) if ids else ""
+                ids = ids.values and ids.values.to_numpy()  # a number at a time, lists take longer to unpack than to decode
+                yield doc_id.as_py(), ids, library.decode(ids.tolist()) if ids is not None and len(ids) else ""
 
     return record_batches(rows(), DECODED)
 
