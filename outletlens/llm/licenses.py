@@ -128,8 +128,9 @@ def scan_licences(documents: DataFrame, notices: tuple[Notice, ...] = NOTICES) -
         return (at >= 0) & (F.slice("w", F.greatest(at, F.lit(0)) + 1, F.size("phrase")) == F.col("phrase"))
 
     shifted = reduce(or_, [phrase(shift) for shift in range(-SHIFT, SHIFT + 1)])
-    matched = F.coalesce(F.when(F.col("name"), (F.col("nth") == 0) & phrase(0))
-                         .otherwise((agreeing >= RARE_WORDS_IN_PLACE) & shifted), F.lit(False))
+    # nearly all words are in no notice, and nothing is looked up around those
+    matched = F.col("notice").isNotNull() & F.coalesce(
+        F.when(F.col("name"), (F.col("nth") == 0) & phrase(0)).otherwise((agreeing >= RARE_WORDS_IN_PLACE) & shifted), F.lit(False))
     share = F.size(F.filter(F.sequence(F.lit(0), F.size("tokens") - 1),
                             lambda i: F.array_contains(_near(F.col("start") + i), F.get("tokens", i)))) / F.size("tokens")
     found = (texts.select("doc_id", F.monotonically_increasing_id().alias("row"), "w")
