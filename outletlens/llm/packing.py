@@ -4,8 +4,8 @@ The first pass tokenizes each document once, writes the ids and counts the token
 partition. Prefix sums over the partition totals give each partition, and with it each document,
 its place in the whole corpus. The second pass cuts at every multiple of the sequence length, so
 a document becomes one piece per sequence that it touches. Only the last sequence is
-not full. No task holds more than a batch of documents, and the driver sees one number
-per partition.
+not full. That pass needs no Python, so token ids are never held in batches of whole documents. The driver sees one
+number per partition.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outletlens.llm.common import record_batches
@@ -29,8 +29,8 @@ END_OF_DOCUMENT = 1
 
 TOKENS = pa.schema({"partition": pa.int32(), "before": pa.int64(), "doc_id": pa.int64(), "doc_tokens": pa.int64(),
                     "ids": pa.binary()})
-PIECES = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(),
-                    "sequence_id": pa.int64(), "offset": pa.int64(), "ids": pa.binary()})
+#: Bytes of a token id.
+ID_BYTES = 4
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
@@ -45,17 +45,20 @@ def _tokenize(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Recor
     return record_batches(rows(), TOKENS)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple]:
-        for batch in batches:
-            for doc_id, place, ids in zip(*batch.to_pydict().values()):
-                ids = np.frombuffer(ids, "<u4")
-                cuts = [0, *range(length - place % length, len(ids), length), len(ids)]
-                for start, end in zip(cuts, cuts[1:]):
-                    sequence, offset = divmod(place + start, length)
-                    yield doc_id, start, end - start, len(ids), sequence, offset, ids[start:end].tobytes()
+def _whole(number: Column, by: int) -> Column:
+    """Whole-number division, exact for any long."""
+    return F.call_function("div", number, F.lit(by))
+
 
-    return record_batches(rows(), PIECES)
+def _cut(placed: DataFrame, length: int) -> DataFrame:
+    """The pieces of ``placed(doc_id, doc_tokens, place, ids)``: one for each sequence that a document touches."""
+    first, last = _whole(F.col("place"), length), _whole(F.col("place") + F.col("doc_tokens") - 1, length)
+    pieces = placed.withColumn("sequence_id", F.explode(F.sequence(first, last)))
+    before = F.col("sequence_id") * length - F.col("place")  # tokens of the document before this sequence; negative if it starts here
+    pieces = pieces.withColumns({"start": F.greatest(before, F.lit(0).cast("long")), "end": F.least(before + length, "doc_tokens")})
+    ids = F.substr("ids", (F.col("start") * ID_BYTES + 1).cast("int"), ((F.col("end") - F.col("start")) * ID_BYTES).cast("int"))
+    return pieces.select("doc_id", "start", (F.col("end") - F.col("start")).alias("length"), "doc_tokens", "sequence_id",
+                         (F.col("start") - before).alias("offset"), ids.alias("ids"))
 
 
 def pack(documents: DataFrame, vocabulary: str | None = None, length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -74,9 +77,8 @@ def pack(documents: DataFrame, vocabulary: str | None = None, length: int = SEQU
     earlier = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)  # a row per partition
     bases = totals.select("partition", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base"))
     placed = tokens.join(F.broadcast(bases), "partition").select(
-        "doc_id", (F.col("base") + F.col("before")).alias("place"), "ids")
-    return placed.mapInArrow(lambda b: _cut(b, length), "doc_id long, start long, length long, doc_tokens long, "
-                                                        "sequence_id long, offset long, ids binary")
+        "doc_id", "doc_tokens", (F.col("base") + F.col("before")).alias("place"), "ids")
+    return _cut(placed, length)
 
 
 def sequences(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:

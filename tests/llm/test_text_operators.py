@@ -24,6 +24,16 @@ def test_pieces_hold_every_token_once(spark, data_dir):
     assert sum(n for _, n in places) == sum(map(len, want.values()))
 
 
+def test_token_ids_are_cut_without_python(spark):
+    # made-up texts: an empty one, and some that are cut several times
+    docs = spark.createDataFrame([(1, "one two three four five six seven"), (2, None), (3, "eight nine ten " * 5)], "doc_id long, text string")
+    pieces = packing.pack(docs, length=4)
+    assert "InArrow" not in pieces._jdf.queryExecution().executedPlan().toString()
+    rows = pieces.orderBy("sequence_id", "offset").collect()
+    assert all(len(r.ids) == 4 * r.length and r.offset + r.length <= 4 for r in rows)
+    assert sum(r.length for r in rows) == 4 * rows[-1].sequence_id + rows[-1].offset + rows[-1].length
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     labels = {r.doc_id: r.lang for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang").collect()}
