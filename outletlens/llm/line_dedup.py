@@ -3,8 +3,9 @@
 A line is the set of its character shingles: the ``SHINGLE_CHARS`` characters from each place in it.
 Signatures hold the smallest and largest hash under several permutations; four of them make a band,
 so that lines which merely share common syllables rarely meet. Lines that agree in a band meet in a bucket.
-A sketch of each line, three bits of each signature value, tells nearly all unlike lines of a bucket apart
-without their text. The few pairs that are left are confirmed by the exact Jaccard similarity of their
+A sketch of each line, six bits of each signature value, tells nearly all unlike lines of a bucket apart
+without their text: lines that differ in a value agree in its bits once in 64 times, so that chance meetings, which grow
+with the square of the number of lines, don't become candidates. The few pairs that are left are confirmed by the exact Jaccard similarity of their
 shingle sets, and links are joined to groups by
 :func:`outletlens.operators.components.connected_components`.
 
@@ -39,12 +40,15 @@ BANDS = [[5 * quarter + (first + quarter * step) % 5 for quarter in range(4)] fo
 #: Exclusive or with a constant puts evenly spread hashes in another order.
 ORDERS = [int.from_bytes(hashlib.sha256(bytes([k])).digest()[:8], "big", signed=True) for k in range(PERMUTATIONS)]
 #: Bits of each signature value in a sketch, and in how many values the sketches of linked lines may differ. Lines with a
-#: similarity of 0.75 that share a band differ in more with probability 0.001.
-SKETCH_BITS, MOST_DIFFERENT = 3, 10
+#: similarity of 0.75 that share a band differ in more with probability 0.0001.
+SKETCH_BITS, MOST_DIFFERENT = 6, 11
 #: Size of the bit tables that rule out nearly all unlike pairs in crowded buckets; a power of two.
 PARITY_LONGS = 16
 #: Columns of a signature, and how many of its bands are put in buckets at a time.
 SIGNATURE = [f"{end}{k}" for end in ("low", "high") for k in range(PERMUTATIONS)]
+#: Columns of a sketch: one number for the smallest hashes and one for the largest.
+SKETCH = ["sketch_low", "sketch_high"]
+OTHER_SKETCH = [f"other_{c}" for c in SKETCH]
 BANDS_AT_ONCE = 5
 
 
@@ -92,43 +96,48 @@ def _shared_buckets(signatures: DataFrame, work: Workspace) -> DataFrame:
     found = []
     for first in range(0, len(BANDS), BANDS_AT_ONCE):
         bands = [F.xxhash64(F.lit(n), *[SIGNATURE[k] for k in BANDS[n]]) for n in range(first, min(first + BANDS_AT_ONCE, len(BANDS)))]
-        members = signatures.select("node", _sketch().alias("sketch"), F.explode(F.array(*bands)).alias("bucket"))
+        members = signatures.select("node", *_sketch(), F.explode(F.array(*bands)).alias("bucket"))
         met = work.save(members.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1").drop("size"),
                         f"met-{first}")
-        others = met.toDF("other_node", "other_sketch", "other_bucket")
+        others = met.toDF("other_node", *OTHER_SKETCH, "other_bucket")
         similar = met.join(others, (F.col("bucket") == F.col("other_bucket")) & (F.col("node") != F.col("other_node"))
-                           & _may_be_similar("sketch", "other_sketch"), "left_semi")
+                           & _may_be_similar(), "left_semi")
         found.append(work.save(similar.select("bucket", "node"), f"members-{first}"))
         work.drop(f"met-{first}")
     return reduce(DataFrame.union, found)
 
 
-def _sketch() -> Column:
-    """The lowest bits of each signature value in one number."""
-    return reduce(Column.bitwiseOR, [F.shiftleft(F.col(value).bitwiseAND(F.lit(2**SKETCH_BITS - 1)).cast("long"), SKETCH_BITS * k)
-                                     for k, value in enumerate(SIGNATURE)])
+def _sketch() -> list[Column]:
+    """The lowest bits of each signature value, in the columns :data:`SKETCH`."""
+    return [reduce(Column.bitwiseOR, [F.shiftleft(F.col(value).bitwiseAND(F.lit(2**SKETCH_BITS - 1)).cast("long"), SKETCH_BITS * k)
+                                      for k, value in enumerate(SIGNATURE[first:first + PERMUTATIONS])]).alias(name)
+            for name, first in zip(SKETCH, (0, PERMUTATIONS))]
 
 
-def _may_be_similar(one: str, other: str) -> Column:
-    """Whether two sketches agree in enough values."""
-    different = F.col(one).bitwiseXOR(F.col(other))
-    folded = different.bitwiseOR(F.shiftright(different, 1)).bitwiseOR(F.shiftright(different, 2))
-    return F.bit_count(folded.bitwiseAND(F.lit(sum(1 << (SKETCH_BITS * k) for k in range(2 * PERMUTATIONS))))) <= MOST_DIFFERENT
+def _may_be_similar() -> Column:
+    """Whether a sketch and the other one agree in enough values."""
+    def differences(one: str, other: str) -> Column:
+        bits, width = F.col(one).bitwiseXOR(F.col(other)), 1
+        while width < SKETCH_BITS:  # the lowest bit of each value collects the others
+            step = min(width, SKETCH_BITS - width)
+            bits, width = bits.bitwiseOR(F.shiftright(bits, step)), width + step
+        return F.bit_count(bits.bitwiseAND(F.lit(sum(1 << (SKETCH_BITS * k) for k in range(PERMUTATIONS)))))
 
+    return differences(SKETCH[0], OTHER_SKETCH[0]) + differences(SKETCH[1], OTHER_SKETCH[1]) <= MOST_DIFFERENT
 
-def _sets(nodes: DataFrame, lines: DataFrame, work: Workspace, name: str) -> DataFrame:
-    """``(node, items)``: the shingle sets of ``nodes(node)``."""
-    wanted = broadcast_if_small(work.save(nodes.distinct(), f"{name}-nodes"))
-    found = lines.join(wanted, "node").select("node", "line").dropDuplicates(["node"])
-    return found.select("node", _shingle_set(F.col("line")).alias("items"))
 
+def _texts(nodes: DataFrame, lines: DataFrame, work: Workspace) -> DataFrame:
+    """``(node, line)``: the text of each line in ``nodes(node)``, once."""
+    wanted = broadcast_if_small(work.save(nodes.distinct(), "nodes"))
+    return lines.join(wanted, "node").select("node", "line").dropDuplicates(["node"])
 
-def _parities(sets: DataFrame) -> DataFrame:
-    """``(node, items, bits)``: each set's size and a bit table that each item flips a bit of.
+
+def _parities(texts: DataFrame) -> DataFrame:
+    """``(node, items, bits)``: the size of each line's shingle set and a bit table that each item flips a bit of.
 
     The tables of two sets differ in no more bits than the sets do in items.
     """
-    item = sets.select("node", F.explode("items").alias("item"))
+    item = texts.select("node", F.explode(_shingle_set(F.col("line"))).alias("item"))
     slot, bit = F.shiftright("item", 6).bitwiseAND(F.lit(PARITY_LONGS - 1)), F.expr("shiftleft(1L, item & 63)")
     flipped = [F.bit_xor(F.when(slot == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{k}") for k in range(PARITY_LONGS)]
     return item.groupBy("node").agg(F.count("*").alias("items"), *flipped).select(
@@ -142,34 +151,27 @@ def _parities_allow() -> Column:
     return different * (100 + LEAST_PERCENT) <= (F.col("items") + F.col("other_items")) * (100 - LEAST_PERCENT)
 
 
-def _linked(pairs: DataFrame, lines: DataFrame, work: Workspace, name: str) -> DataFrame:
-    """The ``pairs(a, b)`` of lines that are similar enough, by their whole shingle sets. ``pairs`` should be a written table.
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs(a, b, items)`` of lines that are similar enough, by their whole shingle sets.
 
-    Only sets of pairs that their parity tables allow are written: a set takes ten times the space of a table.
+    ``items`` is the size of both sets together. They are made from the texts where they are compared: a set takes several
+    times the space of its line.
     """
-    ends = F.explode(F.array("a", "b")).alias("node")
-    parities = work.save(_parities(_sets(pairs.select(ends), lines, work, name)), f"{name}-parities")
-    likely = work.save(pairs.join(parities.toDF("a", "items", "bits"), "a").join(parities.toDF("b", "other_items", "other_bits"), "b")
-                       .where(_parities_allow()).select("a", "b"), f"{name}-likely")
-    sets = work.save(_sets(likely.select(ends), lines, work, f"{name}-likely"), f"{name}-sets")
-    both = likely.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
-    common = F.size(F.array_intersect("items_a", "items_b"))
-    links = work.save(both.withColumn("common", common).where(100 * F.col("common") >= LEAST_PERCENT * (
-        F.size("items_a") + F.size("items_b") - F.col("common"))).select("a", "b"), f"{name}-links")
-    work.drop(*[f"{name}-{table}" for table in ("nodes", "parities", "likely-nodes", "likely", "sets")])
-    return links
-
-
-def _across(mixed: DataFrame, lines: DataFrame, work: Workspace) -> DataFrame:
-    """Pairs ``(a, b)`` that meet in a bucket of ``mixed(node, bucket, component, home, sketch)``, lie in different components
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    common = F.size(F.array_intersect(_shingle_set(F.col("line_a")), _shingle_set(F.col("line_b"))))
+    return both.where((100 + LEAST_PERCENT) * common >= LEAST_PERCENT * F.col("items")).select("a", "b")
+
+
+def _across(mixed: DataFrame, parities: DataFrame, work: Workspace) -> DataFrame:
+    """Pairs ``(a, b, items)`` that meet in a bucket of ``mixed(node, bucket, component, home)`` with sketches, lie in different components
     and may be similar.
 
-    Most lines meet only unlike ones, by chance. Sketches tell which lines have a partner at all, and only those are read again.
+    Most lines meet only unlike ones, by chance. Sketches tell which lines have a partner at all, and only those are compared by their bit tables.
     """
     def other(rows: DataFrame) -> DataFrame:
         return rows.select("bucket", *[F.col(c).alias(f"other_{c}") for c in rows.columns if c != "bucket"])
 
-    fits = (F.col("component") != F.col("other_component")) & _may_be_similar("sketch", "other_sketch")
+    fits = (F.col("component") != F.col("other_component")) & _may_be_similar()
 
     def with_partner(rows: DataFrame, partners: DataFrame) -> DataFrame:
         partners = other(partners).withColumnRenamed("bucket", "other_bucket")
@@ -179,12 +181,13 @@ def _across(mixed: DataFrame, lines: DataFrame, work: Workspace) -> DataFrame:
     outside = work.save(with_partner(mixed.where("component <> home"), mixed), "outside")
     partners = work.save(with_partner(mixed, outside), "partners")
     own = outside.union(partners).groupBy("node").agg(F.collect_set("bucket").alias("buckets"))  # one for each band at most
-    parities = work.save(_parities(_sets(own.select("node"), lines, work, "mixed")).join(own, "node"), "parities")
+    parities = work.save(parities.join(own, "node"), "partner-parities")
     across = outside.join(parities, "node").join(other(partners.join(parities, "node")), "bucket").where(
         fits & _parities_allow() & ((F.col("other_component") == F.col("home")) | (F.col("node") < F.col("other_node")))
         & (F.array_min(F.array_intersect("buckets", "other_buckets")) == F.col("bucket")))  # once, not in each bucket they share
-    pairs = work.save(across.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")), "across")
-    work.drop("outside", "partners", "mixed-nodes", "parities")
+    pairs = work.save(across.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b"),
+                                     (F.col("items") + F.col("other_items")).alias("items")), "across")
+    work.drop("outside", "partners", "partner-parities")
     return pairs
 
 
@@ -193,7 +196,7 @@ def _groups(lines: DataFrame, work: Workspace) -> DataFrame:
     bucket = Window.partitionBy("bucket")
     signatures = work.save(_signatures(lines), "signatures")
     shared = _shared_buckets(signatures, work)
-    sketches = work.save(signatures.select("node", _sketch().alias("sketch")), "sketches")
+    sketches = work.save(signatures.select("node", *_sketch()), "sketches")
     work.drop("signatures")
     shared = shared.withColumn("size", F.count("*").over(bucket))
     met = shared.groupBy("node").agg(F.sum("size").alias("met"))
@@ -202,9 +205,13 @@ def _groups(lines: DataFrame, work: Workspace) -> DataFrame:
                                                                                      ).toDF("bucket", "node", "centre"), "placed")
     work.drop(*[f"members-{first}" for first in range(0, len(BANDS), BANDS_AT_ONCE)])
     met = placed.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
-    pairs = work.save(met.join(sketches.toDF("a", "sketch"), "a").join(sketches.toDF("b", "other_sketch"), "b")
-                      .where(_may_be_similar("sketch", "other_sketch")).select("a", "b"), "pairs")
-    links = _linked(pairs, lines, work, "near")
+    pairs = work.save(met.join(sketches.toDF("a", *SKETCH), "a").join(sketches.toDF("b", *OTHER_SKETCH), "b")
+                      .where(_may_be_similar()).select("a", "b"), "pairs")
+    texts = work.save(_texts(placed.select("node"), lines, work), "texts")
+    parities = work.save(_parities(texts), "parities")
+    likely = pairs.join(parities.toDF("a", "items", "bits"), "a").join(parities.toDF("b", "other_items", "other_bits"), "b").where(
+        _parities_allow()).select("a", "b", (F.col("items") + F.col("other_items")).alias("items"))
+    links = work.save(_linked(work.save(likely, "likely"), texts), "near-links")
     groups = work.save(connected_components(links, work), "groups")
 
     rows = placed.join(broadcast_if_small(groups), "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -213,9 +220,9 @@ def _groups(lines: DataFrame, work: Workspace) -> DataFrame:
     rows = rows.withColumn("home", home).withColumn("outside", F.max(F.col("component") != F.col("home")).over(bucket)).where(
         "outside and node <> centre").withColumn("left", F.count("*").over(bucket)).where("left > 1")
     mixed = work.save(rows.select("bucket", "node", "component", "home").join(sketches, "node"), "mixed")
-    work.drop("placed", "pairs", "sketches")
-    late = _linked(_across(mixed, lines, work), lines, work, "late")
-    work.drop("mixed", "across")
+    work.drop("placed", "nodes", "pairs", "likely", "sketches")
+    late = work.save(_linked(_across(mixed, parities, work), texts), "late-links")
+    work.drop("mixed", "across", "texts", "parities")
     if late.isEmpty():
         return groups
     again = Workspace(work.spark, "late-groups")

@@ -118,3 +118,12 @@ def test_unlike_lines_that_meet_by_chance_are_left_out(spark):
     signatures = spark.createDataFrame(rows, ", ".join(["node long", *[f"{v} int" for v in line_dedup.SIGNATURE]]))
     found = line_dedup._shared_buckets(signatures, Workspace(spark, "test-buckets"))
     assert {r.node: r["count"] for r in found.groupBy("node").count().collect()} == {3: 25, 4: 25}
+
+
+def test_lines_that_agree_in_a_few_bits_are_unlike(spark):
+    # made-up signatures: outside one shared band, all values differ, though not in their lowest three bits
+    width = len(line_dedup.SIGNATURE)
+    shared = line_dedup.BANDS[0]
+    rows = [(1, *range(width)), (2, *[k if k in shared else k + 8 for k in range(width)])]
+    signatures = spark.createDataFrame(rows, ", ".join(["node long", *[f"{v} int" for v in line_dedup.SIGNATURE]]))
+    assert line_dedup._shared_buckets(signatures, Workspace(spark, "test-buckets")).isEmpty()
