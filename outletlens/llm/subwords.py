@@ -9,7 +9,8 @@ The ids are then read backwards from the end. A long run without spaces takes ti
 to its length, where merging a list takes more.
 
 Pieces of most models never span a space that follows another character. Then texts are cut
-there, and the ids of frequent parts are kept.
+there, and the ids of frequent parts are kept: the parts seen last, in a newer and an older half. When the newer
+half is full, the older one goes, so that a frequent part never has to be encoded again.
 """
 
 from __future__ import annotations
@@ -55,8 +56,11 @@ class PrefixEncoder:
         self.order = {self.pieces[i]: -self.library.get_score(i) for i in usual}
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if self.library.is_byte(i)}
         self.unknown = self.library.unk_id()
+        self.lengths = [len(p) for p in self.pieces]
+        self.shift = len(self.pieces).bit_length()  # both ids of a pair in one small number
         self.pairs: dict[int, bool] = {}  # by both ids
         self.parts: dict[str, tuple[int, ...]] = {}
+        self.older_parts: dict[str, tuple[int, ...]] = {}
         self.automaton = ahocorasick.Automaton()
         for i in usual:  # pieces that merging never makes can't end a prefix
             if self._merge(self.pieces[i]) == [self.pieces[i]]:
@@ -87,7 +91,7 @@ class PrefixEncoder:
         if len(self.pairs) >= KEPT_PAIRS:
             self.pairs.clear()
         a, b = self.pieces[left], self.pieces[right]
-        known = self.pairs[left << 32 | right] = self._merge(a + b) == [a, b]
+        known = self.pairs[left << self.shift | right] = self._merge(a + b) == [a, b]
         return known
 
     def _fallback(self, char: str) -> list[int]:
@@ -96,23 +100,25 @@ class PrefixEncoder:
         return [self.bytes[b] for b in coded] if self.bytes else [self.unknown]
 
     def _encode_part(self, part: str) -> tuple[int, ...]:
-        last, pairs = [-1] * (len(part) + 1), self.pairs  # the last piece of each prefix; -1: its last character is no piece
+        last = [-1] * (len(part) + 1)  # the last piece of each prefix; -1: its last character is no piece
+        known_pair, shift, lengths = self.pairs.get, self.shift, self.lengths
         for end, (length, piece) in self.automaton.iter(part):
             if last[end + 1] < 0:
                 left = last[end + 1 - length]  # any piece can follow the start, or a character that is no piece
-                known = True if left < 0 else pairs.get(left << 32 | piece)
+                known = True if left < 0 else known_pair(left << shift | piece)
                 if self._compatible(left, piece) if known is None else known:
                     last[end + 1] = piece
         ids: list[int] = []
         at = len(part)
         while at:
-            if last[at] < 0:
+            piece = last[at]
+            if piece < 0:
                 ids += reversed(self._fallback(part[at - 1]))
                 at -= 1
             else:
-                ids.append(last[at])
-                at -= len(self.pieces[last[at]])
-        return tuple(reversed(ids))
+                ids.append(piece)
+                at -= lengths[piece]
+        return tuple(ids[::-1])
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
@@ -120,10 +126,11 @@ class PrefixEncoder:
         for part in self.cut.findall(self.library.normalize(text)):
             found = known.get(part)
             if found is None:
-                found = self._encode_part(part)
+                found = self.older_parts.get(part) or self._encode_part(part)
                 if len(part) <= KEPT_CHARS:
-                    if len(known) >= KEPT_PARTS:
-                        known.clear()
+                    if len(known) >= KEPT_PARTS // 2:
+                        self.older_parts, self.parts = known, {}
+                        known = self.parts
                     known[part] = found
             ids += found
         return ids

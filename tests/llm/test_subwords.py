@@ -43,3 +43,14 @@ def test_odd_texts(spark, library):
 @given(st.text(st.one_of(st.sampled_from("etaoinshr  \n\t▁.,"), st.characters(codec="utf-8")), max_size=60))
 def test_any_text_gets_the_ids_of_merging(library, text):
     assert subwords.encoder(subwords.model_path()).encode(text) == library.encode(text)
+
+
+def test_frequent_parts_are_encoded_once(library, monkeypatch):
+    monkeypatch.setattr(subwords, "KEPT_PARTS", 8)
+    encoder, seen = subwords.PrefixEncoder(subwords.model_path()), Counter()
+    encode_part = encoder._encode_part
+    monkeypatch.setattr(encoder, "_encode_part", lambda part: seen.update([part]) or encode_part(part))
+    for k in range(50):  # many other words pass between
+        text = f"the word{k}"
+        assert encoder.encode(text) == library.encode(text)
+    assert seen["▁the"] == 1 and len(encoder.parts) + len(encoder.older_parts) <= 8
